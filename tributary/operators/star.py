@@ -219,3 +219,24 @@ FROM listen_events e
 JOIN song_catalog s ON e.artist = s.artist_name AND e.length = s.duration
 WHERE e.page = 'NextSong'
 """
+
+
+def latest_user_dimension(events: DataFrame) -> DataFrame:
+    """One row per user id from its most recent play: greatest ts, then
+    greatest src_file, then greatest itemInSession."""
+    from tributary.operators.dedup import pick_one_per_key
+
+    plays = song_plays(events).where(F.col("userId").isNotNull())
+    picked = pick_one_per_key(
+        plays.select("userId", "firstName", "lastName", "gender", "level", "ts", "src_file", "itemInSession"),
+        ["userId"],
+        [("ts", "desc"), ("src_file", "desc"), ("itemInSession", "desc")],
+        values=["firstName", "lastName", "gender", "level"],
+    )
+    return picked.select(
+        F.col("userId").alias("user_id"),
+        F.col("firstName").alias("first_name"),
+        F.col("lastName").alias("last_name"),
+        "gender",
+        "level",
+    )
