@@ -70,18 +70,29 @@ def scan_json_lines(
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
 
 
-def load_json_by_name(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def load_json_by_name(
+    spark: SparkSession, path: str, schema: StructType, epoch_millis: Sequence[str] = ()
+) -> DataFrame:
     """Bulk-load JSON lines into ``schema``, matching keys to column names.
 
     Unknown keys are ignored and absent keys give NULL; a line that is not a
-    JSON object fails the load.
+    JSON object fails the load.  Columns named in ``epoch_millis`` hold epoch
+    milliseconds and are loaded as ``TIMESTAMP_NTZ`` (epoch plus exactly that
+    many milliseconds, no zone applied).
     """
-    return (
+    df = (
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .json(path)
     )
+    if epoch_millis:
+        from tributary.functions.time import epoch_millis_to_timestamp
+
+        df = df.select(
+            *[epoch_millis_to_timestamp(c).alias(c) if c in epoch_millis else F.col(c) for c in df.columns]
+        )
+    return df
 
 
 _SIMPLE_PATH = re.compile(r"^\$(?:\['((?:[^'\\]|\\.)*)'\]|\.([A-Za-z_][A-Za-z0-9_]*))$")
