@@ -140,8 +140,10 @@ def external_json_table(spark: SparkSession, table: str, path: str, schema: Stru
 
     The folder is registered as a text table ``<table>_lines``; ``table`` is a
     view parsing each line into a map with lower-cased keys and casting the
-    declared columns from it.  Absent keys give NULL; a malformed line makes
-    any query of the table fail instead of returning partial rows.
+    declared columns from it.  Absent keys give NULL; blank lines are
+    skipped; a malformed line makes any query of the table fail instead of
+    returning partial rows.  Files landing after registration are seen
+    after ``REFRESH TABLE <table>_lines``.
     """
     raw = f"{table}_lines"
     quoted_path = path.replace("'", "\\'")
@@ -160,7 +162,8 @@ FROM (
   SELECT transform_keys(
            from_json(value, 'map<string,string>', map('mode', 'FAILFAST')),
            (k, v) -> lower(k)) AS m
-  FROM {raw})"""
+  FROM {raw}
+  WHERE trim(value) <> '')"""
     )
     return spark.table(table)
 
