@@ -30,11 +30,13 @@ def train_step_distance_model(spark: SparkSession, pairs: DataFrame, test_percen
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    data = pairs.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
-                        F.col(LABEL).cast("double").alias("label")).where(
-        F.col("label").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
-    )
-    train, test = split_pairs(data, test_percent)
+    def prepare(df: DataFrame) -> DataFrame:
+        return df.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
+                         F.col(LABEL).cast("double").alias("label")).where(
+            F.col("label").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
+        )
+
+    train, test = (prepare(part) for part in split_pairs(pairs, test_percent))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     model = LinearRegression(solver="normal", regParam=0.0, featuresCol="features").fit(
         assembler.transform(train)
