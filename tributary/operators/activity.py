@@ -49,32 +49,20 @@ def play_counts_by_song(events: DataFrame) -> DataFrame:
 def top_songs_by_plays(events: DataFrame, k: int = 10) -> DataFrame:
     """Songs ranked by plays with rank <= k, ties at the cut included.
 
-    rank = 1 + the number of songs with strictly more plays.  No global
-    window over all songs: the k-th largest count comes from a distributed
-    top-k (``orderBy().limit()``), songs at or above it are kept, and ranks
-    are read from a table of the at most k distinct counts involved.
+    rank = 1 + the number of songs with strictly more plays.  Ranks are
+    computed on the histogram of play counts (one row per distinct count,
+    at most sqrt(2 * plays) rows), not on the songs; the at most k counts
+    with rank <= k are broadcast back to the song counts by an equi-join.
     """
     counts = play_counts_by_song(events)
-    threshold = (
-        counts.select("play_count").orderBy(F.desc("play_count")).limit(k)
-        .agg(F.min("play_count").alias("_cut"))
+    histogram = counts.groupBy("play_count").agg(F.count(F.lit(1)).alias("_songs"))
+    higher = F.sum("_songs").over(
+        Window.orderBy(F.desc("play_count")).rowsBetween(Window.unboundedPreceding, -1)
     )
-    # One row, so this is a broadcast filter, not a data-sized product.
-    kept = counts.join(F.broadcast(threshold), F.col("play_count") >= F.col("_cut")).drop("_cut")
-    per_count = kept.groupBy("play_count").agg(F.count(F.lit(1)).alias("_n"))
-    ranks = per_count.select(
-        "play_count",
-        (
-            F.lit(1)
-            + F.coalesce(
-                F.sum("_n").over(
-                    Window.orderBy(F.desc("play_count")).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0),
-            )
-        ).cast("int").alias("rank"),
-    )
-    return kept.join(F.broadcast(ranks), "play_count").select("artist", "song", "play_count", "rank")
+    ranks = histogram.select(
+        "play_count", (F.lit(1) + F.coalesce(higher, F.lit(0))).cast("int").alias("rank")
+    ).where(F.col("rank") <= F.lit(k))
+    return counts.join(F.broadcast(ranks), "play_count").select("artist", "song", "play_count", "rank")
 
 
 def plays_by_hour_of_day(events: DataFrame) -> DataFrame:
@@ -132,55 +120,58 @@ def user_level_history(events: DataFrame, chunk_ms: int = 3_600_000) -> DataFram
     """Periods during which each user stayed on one level (gaps and islands).
 
     A per-user window over all of a user's rows would put a very active user
-    in a single task.  Instead rows are cut into (user, time chunk) groups:
-    level changes are found inside each chunk with a window over that chunk
-    only, and chunks are stitched through a small per-chunk summary (first
-    and last level of each chunk), whose size grows with the time span, not
-    with the number of rows.
+    in a single task.  Rows are instead cut into (user, time chunk) groups
+    and ordered by (ts, level) inside each group with one window pass, which
+    also records each chunk's first and last level and first internal
+    change.  A per-chunk summary (its size grows with users times time span,
+    not with rows) stitches neighbouring chunks: whether a chunk's first row
+    starts a new period, and where the last period of a chunk ends.
     """
     rows = events.where(F.col("userId").isNotNull() & F.col("level").isNotNull()).select(
         F.col("userId").alias("user_id"), "level", "ts",
         F.floor(F.col("ts") / F.lit(chunk_ms)).cast("long").alias("_chunk"),
     )
-    in_chunk = Window.partitionBy("user_id", "_chunk").orderBy("ts", "level")
-    marked = rows.withColumn("_prev", F.lag("level").over(in_chunk)).withColumn(
-        "_first", F.row_number().over(in_chunk) == 1
-    )
-    # Per (user, chunk): level of its first and last row.
-    summary = marked.groupBy("user_id", "_chunk").agg(
-        F.min_by("level", F.struct("ts", "level")).alias("_first_level"),
-        F.max_by("level", F.struct("ts", "level")).alias("_last_level"),
+    keys = ["user_id", "_chunk"]
+    ordered = Window.partitionBy(*keys).orderBy("ts", "level")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    prev = F.lag("level").over(ordered)
+    changed = prev.isNotNull() & (prev != F.col("level"))
+    marked = rows.select(
+        *keys, "level", "ts",
+        changed.alias("_changed"),
+        (F.row_number().over(ordered) == 1).alias("_first"),
+        F.first("level").over(whole).alias("_first_level"),
+        F.last("level").over(whole).alias("_last_level"),
+        F.first("ts").over(whole).alias("_first_ts"),
+    )
+    summary = marked.groupBy(*keys).agg(
+        F.first("_first_level").alias("_first_level"),
+        F.first("_last_level").alias("_last_level"),
+        F.first("_first_ts").alias("_first_ts"),
+        F.min(F.when(F.col("_changed"), F.col("ts"))).alias("_first_change"),
     )
     by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
-    carried = summary.select(
-        "user_id", "_chunk",
-        F.lag("_last_level").over(by_chunk).alias("_carry"),
+    carry = F.lag("_last_level").over(by_chunk)
+    opens = carry.isNull() | (carry != F.col("_first_level"))
+    stitched = summary.select(
+        *keys,
+        opens.alias("_opens"),
+        F.when(opens, F.col("_first_ts")).otherwise(F.col("_first_change")).alias("_chunk_start"),
+    ).select(
+        *keys, "_opens",
+        F.min("_chunk_start").over(by_chunk.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
     )
     starts = (
-        marked.join(carried, ["user_id", "_chunk"])
-        .where(
-            (~F.col("_first") & (F.col("level") != F.col("_prev")))
-            | (F.col("_first") & (F.col("_carry").isNull() | (F.col("_carry") != F.col("level"))))
-        )
-        .select("user_id", "level", "ts", "_chunk")
+        marked.join(stitched, keys)
+        .where(F.col("_changed") | (F.col("_first") & F.col("_opens")))
+        .select(*keys, "level", "ts", "_later")
     )
-    # The next start: within the chunk if any, else the first start of a later chunk.
-    next_in_chunk = F.lead("ts").over(Window.partitionBy("user_id", "_chunk").orderBy("ts", "level"))
-    first_start = starts.groupBy("user_id", "_chunk").agg(F.min("ts").alias("_chunk_first"))
-    later = first_start.select(
-        "user_id", "_chunk",
-        F.min("_chunk_first").over(by_chunk.rowsBetween(1, Window.unboundedFollowing)).alias("_later"),
-    )
-    periods = (
-        starts.withColumn("_next", next_in_chunk)
-        .join(later, ["user_id", "_chunk"])
-        .select(
-            "user_id", "level",
-            epoch_millis_to_timestamp("ts").alias("valid_from"),
-            epoch_millis_to_timestamp(F.coalesce("_next", "_later")).alias("valid_to"),
-        )
+    next_start = F.lead("ts").over(Window.partitionBy(*keys).orderBy("ts", "level"))
+    return starts.select(
+        "user_id", "level",
+        epoch_millis_to_timestamp("ts").alias("valid_from"),
+        epoch_millis_to_timestamp(F.coalesce(next_start, F.col("_later"))).alias("valid_to"),
     )
-    return periods
 
 
 _DAY_SQL = "CAST(make_timestamp(ts * 1000) AS DATE)"
