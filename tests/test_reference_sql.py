@@ -64,6 +64,9 @@ CASES = {
     "conform_to_starter_schema": (warehouse.conform_to_starter_schema, warehouse.CONFORM_TO_STARTER_SCHEMA_SQL),
     "customer_identity_clusters": (estimates.customer_identity_clusters,
                                    identity_sql.CUSTOMER_IDENTITY_CLUSTERS_SQL),
+    "artist_dimension_resolved": (star.artist_dimension_resolved, star_sql.ARTIST_DIMENSION_RESOLVED_SQL),
+    "plays_per_user_per_day": (activity.plays_per_user_per_day, activity_sql.PLAYS_PER_USER_PER_DAY_SQL),
+    "level_change_submissions": (activity.level_change_submissions, activity_sql.LEVEL_CHANGE_SUBMISSIONS_SQL),
 }
 
 # Keyed tables on the odd copy have keys whose rows tie on (src_file, ts)

@@ -74,3 +74,13 @@ def latest_user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tributary.operators.star import latest_user_dimension as build
 
     return build(_events(spark, tables_dir))
+
+
+def plays_per_user_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Actions, plays, sessions and distinct songs per listener and day."""
+    return activity.plays_per_user_per_day(_events(spark, tables_dir))
+
+
+def level_change_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Confirmed upgrades and downgrades per day."""
+    return activity.level_change_submissions(_events(spark, tables_dir))

@@ -49,3 +49,8 @@ def dim_time_all_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_time_from_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time dimension taken row for row from the play fact."""
     return star.dim_time_from_fact(fact_plays(spark, tables_dir))
+
+
+def artist_dimension_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist dimension with one row per artist id (most common variant)."""
+    return star.artist_dimension_resolved(_songs(spark, tables_dir))

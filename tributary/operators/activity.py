@@ -238,3 +238,52 @@ SELECT user_id, level, make_timestamp(ts * 1000) AS valid_from,
        make_timestamp(lead(ts) OVER (PARTITION BY user_id ORDER BY ts, level) * 1000) AS valid_to
 FROM s
 """
+
+
+def plays_per_user_per_day(events: DataFrame) -> DataFrame:
+    """Per (listener, day) over distinct events: actions, plays, sessions
+    and distinct (artist, song) pairs played.  Engagement input for churn
+    and retention reporting; logged-out rows (no user id) are left out."""
+    ev = distinct_events(events).where(F.col("userId").isNotNull())
+    played = F.when(
+        _is_play() & F.col("artist").isNotNull() & F.col("song").isNotNull(), F.struct("artist", "song")
+    )
+    return ev.groupBy(F.col("userId").alias("user_id"), epoch_ms_to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(_is_play()).alias("plays"),
+        F.count_distinct("sessionId").alias("sessions"),
+        F.count_distinct(played).alias("distinct_songs"),
+    )
+
+
+# Pages on which a listener confirms a level change.
+LEVEL_CHANGE_PAGES = ["Submit Upgrade", "Submit Downgrade"]
+
+
+def level_change_submissions(events: DataFrame) -> DataFrame:
+    """Per day and confirmed level change (upgrade or downgrade): distinct
+    submissions and distinct listeners, from distinct events."""
+    ev = distinct_events(events).where(F.col("page").isin(*LEVEL_CHANGE_PAGES))
+    change = F.when(F.col("page") == F.lit("Submit Upgrade"), F.lit("upgrade")).otherwise(F.lit("downgrade"))
+    return ev.groupBy(epoch_ms_to_date("ts").alias("day"), change.alias("change")).agg(
+        F.count(F.lit(1)).alias("submissions"),
+        F.count_distinct("userId").alias("listeners"),
+    )
+
+
+PLAYS_PER_USER_PER_DAY_SQL = f"""
+SELECT userId AS user_id, {_DAY_SQL} AS day, count(*) AS actions,
+       count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionId) AS sessions,
+       count(DISTINCT CASE WHEN page = 'NextSong' AND artist IS NOT NULL AND song IS NOT NULL
+                           THEN (artist, song) END) AS distinct_songs
+FROM {_DISTINCT_EVENTS_SQL} WHERE userId IS NOT NULL
+GROUP BY 1, 2
+"""
+
+LEVEL_CHANGE_SUBMISSIONS_SQL = f"""
+SELECT {_DAY_SQL} AS day, CASE WHEN page = 'Submit Upgrade' THEN 'upgrade' ELSE 'downgrade' END AS change,
+       count(*) AS submissions, count(DISTINCT userId) AS listeners
+FROM {_DISTINCT_EVENTS_SQL} WHERE page IN ('Submit Upgrade', 'Submit Downgrade')
+GROUP BY 1, 2
+"""

@@ -240,3 +240,46 @@ def latest_user_dimension(events: DataFrame) -> DataFrame:
         "gender",
         "level",
     )
+
+
+def artist_dimension_resolved(songs: DataFrame) -> DataFrame:
+    """One row per artist id: the attribute variant (name, location,
+    coordinates) carried by the most catalog rows.  Ties go to the variant
+    with both coordinates present, then the smallest name, then the smallest
+    location (NULL lowest).
+
+    The catalog repeats artists with drifting locations, so the plain
+    artist dimension repeats its key; this one can serve as a keyed lookup.
+    Variant counts are a grouped count; the pick is a ``max_by`` per artist.
+    """
+    variants = songs.where(F.col("artist_id").isNotNull()).groupBy(
+        "artist_id",
+        F.col("artist_name").alias("name"),
+        F.col("artist_location").alias("location"),
+        F.col("artist_latitude").alias("latitude"),
+        F.col("artist_longitude").alias("longitude"),
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    from tributary.operators.dedup import pick_one_per_key
+
+    ranked = variants.withColumn(
+        "_located", (F.col("latitude").isNotNull() & F.col("longitude").isNotNull()).cast("int")
+    ).withColumn("_neg_rows", -F.col("_rows")).withColumn("_neg_located", -F.col("_located"))
+    picked = pick_one_per_key(
+        ranked,
+        ["artist_id"],
+        [("_neg_rows", "asc"), ("_neg_located", "asc"), ("name", "asc"), ("location", "asc")],
+        values=["name", "location", "latitude", "longitude"],
+    )
+    return picked.select("artist_id", "name", "location", "latitude", "longitude")
+
+
+ARTIST_DIMENSION_RESOLVED_SQL = """
+SELECT artist_id, name, location, latitude, longitude
+FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY n DESC,
+              (latitude IS NOT NULL AND longitude IS NOT NULL) DESC,
+              name ASC NULLS FIRST, location ASC NULLS FIRST) AS rn
+      FROM (SELECT artist_id, artist_name AS name, artist_location AS location,
+                   artist_latitude AS latitude, artist_longitude AS longitude, count(*) AS n
+            FROM song_catalog WHERE artist_id IS NOT NULL GROUP BY ALL))
+WHERE rn = 1
+"""
