@@ -81,3 +81,19 @@ def test_session_summary_counts(spark):
     assert (r.session_id, r.user_id, r.actions, r.plays, r.distinct_songs) == (9, 4, 3, 2, 1)
     assert r.ended_at.second == 4 and r.started_at.second == 1
     assert Row is not None
+
+
+def test_sessions_do_not_depend_on_chunk_size(spark):
+    events = read_table(spark, data_dir("sf0.01"), "listen_events")
+    small = as_multiset(activity.sessions_by_inactivity_gap(events, chunk_ms=300_000).collect())
+    large = as_multiset(activity.sessions_by_inactivity_gap(events, chunk_ms=86_400_000 * 40).collect())
+    assert small == large
+
+
+def test_session_gap_across_chunk_boundaries(spark):
+    minute = 60_000
+    times = [0, 10 * minute, 50 * minute, 55 * minute, 61 * minute, 200 * minute]
+    rows = [dict(userId=1, ts=t, page="NextSong", sessionId=1, src_file="f") for t in times]
+    got = sorted((r.actions, r.session_start.minute + 60 * r.session_start.hour)
+                 for r in activity.sessions_by_inactivity_gap(_events(spark, rows), chunk_ms=20 * minute).collect())
+    assert got == [(1, 200), (2, 0), (3, 50)]

@@ -67,6 +67,8 @@ CASES = {
     "artist_dimension_resolved": (star.artist_dimension_resolved, star_sql.ARTIST_DIMENSION_RESOLVED_SQL),
     "plays_per_user_per_day": (activity.plays_per_user_per_day, activity_sql.PLAYS_PER_USER_PER_DAY_SQL),
     "level_change_submissions": (activity.level_change_submissions, activity_sql.LEVEL_CHANGE_SUBMISSIONS_SQL),
+    "sessions_by_inactivity_gap": (activity.sessions_by_inactivity_gap,
+                                   activity_sql.SESSIONS_BY_INACTIVITY_GAP_SQL),
 }
 
 # Keyed tables on the odd copy have keys whose rows tie on (src_file, ts)

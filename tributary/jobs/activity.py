@@ -84,3 +84,8 @@ def plays_per_user_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def level_change_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Confirmed upgrades and downgrades per day."""
     return activity.level_change_submissions(_events(spark, tables_dir))
+
+
+def sessions_by_inactivity_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions rebuilt from a 30-minute inactivity gap per listener."""
+    return activity.sessions_by_inactivity_gap(_events(spark, tables_dir))

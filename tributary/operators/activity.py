@@ -287,3 +287,75 @@ SELECT {_DAY_SQL} AS day, CASE WHEN page = 'Submit Upgrade' THEN 'upgrade' ELSE
 FROM {_DISTINCT_EVENTS_SQL} WHERE page IN ('Submit Upgrade', 'Submit Downgrade')
 GROUP BY 1, 2
 """
+
+
+def sessions_by_inactivity_gap(
+    events: DataFrame, gap_ms: int = 30 * 60 * 1000, chunk_ms: int = 3_600_000
+) -> DataFrame:
+    """Listening sessions rebuilt from each listener's distinct actions: a new
+    session starts when more than ``gap_ms`` passed since the listener's
+    previous action.  One row per session: start and end time, actions,
+    plays, and how many logged session ids it spans.
+
+    As in ``user_level_history`` the per-user order is cut into (user, time
+    chunk) groups: session starts inside a chunk come from a window over the
+    chunk, the gap across a chunk boundary from a per-chunk summary (first
+    and last action time), and each action's session is the latest start at
+    or before it, carried across chunks through that summary.  Counting per
+    session is a grouped aggregate with map-side combining.
+    """
+    rows = distinct_events(events).where(F.col("userId").isNotNull()).select(
+        F.col("userId").alias("user_id"), "ts", "page", "sessionId",
+        F.floor(F.col("ts") / F.lit(chunk_ms)).cast("long").alias("_chunk"),
+    )
+    keys = ["user_id", "_chunk"]
+    ordered = Window.partitionBy(*keys).orderBy("ts")
+    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gap_before = F.col("ts") - F.lag("ts").over(ordered)
+    marked = rows.select(
+        "user_id", "_chunk", "ts", "page", "sessionId",
+        (gap_before > F.lit(gap_ms)).alias("_gap"),
+        F.min("ts").over(whole).alias("_chunk_first"),
+    ).withColumn("_first", F.col("ts") == F.col("_chunk_first"))
+    summary = marked.groupBy(*keys).agg(
+        F.first("_chunk_first").alias("_chunk_first"),
+        F.max("ts").alias("_chunk_last"),
+        F.max(F.when(F.col("_gap"), F.col("ts"))).alias("_last_gap_start"),
+    )
+    by_chunk = Window.partitionBy("user_id").orderBy("_chunk")
+    previous_last = F.lag("_chunk_last").over(by_chunk)
+    opens = previous_last.isNull() | ((F.col("_chunk_first") - previous_last) > F.lit(gap_ms))
+    stitched = summary.select(*keys, "_chunk_first", "_last_gap_start", opens.alias("_opens")).select(
+        *keys, "_opens",
+        F.last(F.greatest(F.when(F.col("_opens"), F.col("_chunk_first")), F.col("_last_gap_start")),
+               ignorenulls=True)
+        .over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_carried_start"),
+    )
+    starts_here = F.when(F.col("_gap") | (F.col("_first") & F.col("_opens")), F.col("ts"))
+    # A RANGE frame includes every action at the same time, so actions sharing
+    # a millisecond always land in the same session.
+    running = F.max(starts_here).over(ordered.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    assigned = marked.join(stitched, keys).select(
+        "user_id", "ts", "page", "sessionId",
+        F.coalesce(running, F.col("_carried_start")).alias("_start"),
+    )
+    return assigned.groupBy("user_id", "_start").agg(
+        epoch_millis_to_timestamp(F.min("ts")).alias("session_start"),
+        epoch_millis_to_timestamp(F.max("ts")).alias("session_end"),
+        F.count(F.lit(1)).alias("actions"),
+        F.count_if(_is_play()).alias("plays"),
+        F.count_distinct("sessionId").alias("logged_sessions"),
+    ).drop("_start")
+
+
+SESSIONS_BY_INACTIVITY_GAP_SQL = f"""
+WITH e AS (SELECT userId AS user_id, ts, page, sessionId FROM {_DISTINCT_EVENTS_SQL} WHERE userId IS NOT NULL),
+g AS (SELECT *, CASE WHEN lag(ts) OVER (PARTITION BY user_id ORDER BY ts) IS NULL
+                       OR ts - lag(ts) OVER (PARTITION BY user_id ORDER BY ts) > 1800000 THEN 1 ELSE 0 END AS s
+      FROM e),
+n AS (SELECT *, sum(s) OVER (PARTITION BY user_id ORDER BY ts ROWS UNBOUNDED PRECEDING) AS k FROM g)
+SELECT user_id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(max(ts) * 1000) AS session_end,
+       count(*) AS actions, count(*) FILTER (WHERE page = 'NextSong') AS plays,
+       count(DISTINCT sessionId) AS logged_sessions
+FROM n GROUP BY user_id, k
+"""
