@@ -3,8 +3,6 @@ periods across time chunks, session summaries and repeated deliveries."""
 
 from __future__ import annotations
 
-from pyspark.sql import Row
-
 from tests.conftest import as_multiset, data_dir, duck
 from tributary.operators import activity
 from tributary.schemas import LISTEN_EVENTS
@@ -52,7 +50,10 @@ def test_level_periods_cross_chunks_and_ignore_repeats(spark):
         for r in activity.user_level_history(_events(spark, rows), chunk_ms=hour).collect()
     )
     import datetime as dt
-    t = lambda ms: dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+
+    def t(ms):
+        return dt.datetime(1970, 1, 1) + dt.timedelta(milliseconds=ms)
+
     assert got == [
         (1, "free", t(0), t(2 * hour)),
         (1, "free", t(5 * hour + 1), None),
@@ -80,7 +81,6 @@ def test_session_summary_counts(spark):
     (r,) = activity.session_summary(_events(spark, rows)).collect()
     assert (r.session_id, r.user_id, r.actions, r.plays, r.distinct_songs) == (9, 4, 3, 2, 1)
     assert r.ended_at.second == 4 and r.started_at.second == 1
-    assert Row is not None
 
 
 def test_sessions_do_not_depend_on_chunk_size(spark):

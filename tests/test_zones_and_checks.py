@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from tributary.operators import quality, zones
@@ -126,4 +125,3 @@ def test_consent_report_flags_violations(spark, landing):
     report = {r.zone: (r.row_count, r.without_consent) for r in quality.consent_report(
         {"landing": customers}, {"raw_readings": accel}, zones.customer_trusted(customers)).collect()}
     assert report == {"landing": (6, 2), "raw_readings": (4, 2)}
-    assert F is not None
