@@ -69,6 +69,8 @@ CASES = {
     "level_change_submissions": (activity.level_change_submissions, activity_sql.LEVEL_CHANGE_SUBMISSIONS_SQL),
     "sessions_by_inactivity_gap": (activity.sessions_by_inactivity_gap,
                                    activity_sql.SESSIONS_BY_INACTIVITY_GAP_SQL),
+    "song_dimension_resolved": (star.song_dimension_resolved, star_sql.SONG_DIMENSION_RESOLVED_SQL),
+    "consent_timeline": (zones.consent_timeline, zones_sql.CONSENT_TIMELINE_SQL),
 }
 
 # Keyed tables on the odd copy have keys whose rows tie on (src_file, ts)

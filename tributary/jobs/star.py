@@ -54,3 +54,8 @@ def dim_time_from_fact(spark: SparkSession, tables_dir: str) -> DataFrame:
 def artist_dimension_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Artist dimension with one row per artist id (most common variant)."""
     return star.artist_dimension_resolved(_songs(spark, tables_dir))
+
+
+def song_dimension_resolved(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Song dimension with one row per song id (most common variant)."""
+    return star.song_dimension_resolved(_songs(spark, tables_dir))

@@ -124,3 +124,9 @@ def duplicate_reading_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 def readings_without_owner(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed: readings whose owner key matches no customer."""
     return profiling.readings_without_owner(*_landing(spark, tables_dir))
+
+
+def consent_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per email: registrations, serials and first consent grants."""
+    customers, _, _ = _landing(spark, tables_dir)
+    return zones.consent_timeline(customers)

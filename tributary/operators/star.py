@@ -283,3 +283,35 @@ FROM (SELECT *, row_number() OVER (PARTITION BY artist_id ORDER BY n DESC,
             FROM song_catalog WHERE artist_id IS NOT NULL GROUP BY ALL))
 WHERE rn = 1
 """
+
+
+def song_dimension_resolved(songs: DataFrame) -> DataFrame:
+    """One row per song id: the (title, artist id, year, duration) variant
+    carried by the most catalog rows; ties go to a known year (non-zero),
+    then the smallest title, then the smallest duration (NULL lowest)."""
+    from tributary.operators.dedup import pick_one_per_key
+
+    variants = (
+        songs.where(F.col("song_id").isNotNull())
+        .groupBy("song_id", "title", "artist_id", "year", "duration")
+        .agg(F.count(F.lit(1)).alias("_rows"))
+        .withColumn("_neg_rows", -F.col("_rows"))
+        .withColumn("_unknown_year", (F.coalesce(F.col("year"), F.lit(0)) == 0).cast("int"))
+    )
+    picked = pick_one_per_key(
+        variants,
+        ["song_id"],
+        [("_neg_rows", "asc"), ("_unknown_year", "asc"), ("title", "asc"), ("duration", "asc")],
+        values=["title", "artist_id", "year", "duration"],
+    )
+    return picked.select("song_id", "title", "artist_id", "year", "duration")
+
+
+SONG_DIMENSION_RESOLVED_SQL = """
+SELECT song_id, title, artist_id, year, duration
+FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY n DESC,
+              (coalesce(year, 0) = 0) ASC, title ASC NULLS FIRST, duration ASC NULLS FIRST) AS rn
+      FROM (SELECT song_id, title, artist_id, year, duration, count(*) AS n
+            FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL))
+WHERE rn = 1
+"""

@@ -189,7 +189,7 @@ WHERE a.user IN (SELECT email FROM {_TRUSTED_CUSTOMERS_SQL})
 """
 
 # Curated rows: the key columns are fixed, the other seven come from one
-# qualifying row, so the reference states the keys only.
+# qualifying row, so this SQL states the keys only.
 CUSTOMER_CURATED_KEYS_SQL = f"""
 SELECT DISTINCT c.email, c.serialNumber, c.registrationDate
 FROM {_TRUSTED_CUSTOMERS_SQL} c
@@ -240,3 +240,36 @@ FROM ({LATEST_CUSTOMER_PER_EMAIL_SQL}) c
 JOIN accelerometer_records a ON c.email = a.user
 JOIN step_trainer_records s ON c.serialNumber = s.serialNumber AND a.timeStamp = s.sensorReadingTime
 """
+
+
+def consent_timeline(customers: DataFrame) -> DataFrame:
+    """Per customer email: registrations, first and latest registration, the
+    number of serial numbers held, and when research, public and friends
+    sharing were first granted across all registrations (NULL if never; a
+    0 date means not granted).  Times are epoch-millisecond wall clocks."""
+    from tributary.functions.time import epoch_millis_to_timestamp
+
+    def first_grant(column: str) -> Column:
+        return epoch_millis_to_timestamp(F.min(F.when(has_consent(column), F.col(column))))
+
+    return customers.where(F.col("email").isNotNull()).groupBy("email").agg(
+        F.count(F.lit(1)).alias("registrations"),
+        epoch_millis_to_timestamp(F.min("registrationDate")).alias("first_registration"),
+        epoch_millis_to_timestamp(F.max("registrationDate")).alias("latest_registration"),
+        F.count_distinct("serialNumber").alias("serial_numbers"),
+        first_grant("shareWithResearchAsOfDate").alias("research_since"),
+        first_grant("shareWithPublicAsOfDate").alias("public_since"),
+        first_grant("shareWithFriendsAsOfDate").alias("friends_since"),
+    )
+
+
+CONSENT_TIMELINE_SQL = """
+SELECT email, count(*) AS registrations,
+       make_timestamp(min(registrationDate) * 1000) AS first_registration,
+       make_timestamp(max(registrationDate) * 1000) AS latest_registration,
+       count(DISTINCT serialNumber) AS serial_numbers,
+       make_timestamp(min(shareWithResearchAsOfDate) FILTER (WHERE shareWithResearchAsOfDate <> 0) * 1000) AS research_since,
+       make_timestamp(min(shareWithPublicAsOfDate) FILTER (WHERE shareWithPublicAsOfDate <> 0) * 1000) AS public_since,
+       make_timestamp(min(shareWithFriendsAsOfDate) FILTER (WHERE shareWithFriendsAsOfDate <> 0) * 1000) AS friends_since
+FROM customer_records WHERE email IS NOT NULL GROUP BY email
+"""
