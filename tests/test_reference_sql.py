@@ -71,6 +71,7 @@ CASES = {
                                    activity_sql.SESSIONS_BY_INACTIVITY_GAP_SQL),
     "song_dimension_resolved": (star.song_dimension_resolved, star_sql.SONG_DIMENSION_RESOLVED_SQL),
     "consent_timeline": (zones.consent_timeline, zones_sql.CONSENT_TIMELINE_SQL),
+    "recording_merge_map": (activity.recording_merge_map, profiling_sql.RECORDING_MERGE_MAP_SQL),
 }
 
 # Keyed tables on the odd copy have keys whose rows tie on (src_file, ts)

@@ -89,3 +89,8 @@ def level_change_submissions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sessions_by_inactivity_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sessions rebuilt from a 30-minute inactivity gap per listener."""
     return activity.sessions_by_inactivity_gap(_events(spark, tables_dir))
+
+
+def recording_merge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Duplicate song ids of one recording mapped to the id kept for it."""
+    return profiling.recording_merge_map(read_table(spark, tables_dir, "song_catalog"))

@@ -186,3 +186,30 @@ JOIN accelerometer_records a ON c.email = a.user
 JOIN step_trainer_records s ON c.serialNumber = s.serialNumber AND a.timeStamp = s.sensorReadingTime
 WHERE c.shareWithResearchAsOfDate IS NOT NULL
 """
+
+
+def recording_merge_map(songs: DataFrame) -> DataFrame:
+    """For recordings (artist, title, duration; NULL a value) listed under
+    several song ids: each song id with the id kept for its recording (the
+    smallest), so facts matched to a duplicate id can be re-keyed."""
+    recording = ["artist_name", "title", "duration"]
+    ids = songs.where(F.col("song_id").isNotNull()).select(*recording, "song_id").distinct()
+    kept = (
+        ids.groupBy(*[F.col(c).alias(f"_k_{c}") for c in recording])
+        .agg(F.min("song_id").alias("kept_song_id"), F.count(F.lit(1)).alias("_ids"))
+        .where(F.col("_ids") >= 2)
+    )
+    same = [F.col(c).eqNullSafe(F.col(f"_k_{c}")) for c in recording]
+    return ids.join(kept, same[0] & same[1] & same[2]).select(
+        "song_id", "kept_song_id", *recording
+    )
+
+
+RECORDING_MERGE_MAP_SQL = """
+WITH ids AS (SELECT DISTINCT artist_name, title, duration, song_id FROM song_catalog WHERE song_id IS NOT NULL),
+kept AS (SELECT artist_name, title, duration, min(song_id) AS kept_song_id FROM ids
+         GROUP BY artist_name, title, duration HAVING count(*) >= 2)
+SELECT i.song_id, k.kept_song_id, i.artist_name, i.title, i.duration
+FROM ids i JOIN kept k ON i.artist_name IS NOT DISTINCT FROM k.artist_name
+  AND i.title IS NOT DISTINCT FROM k.title AND i.duration IS NOT DISTINCT FROM k.duration
+"""
