@@ -22,11 +22,18 @@ def work_root(spark: SparkSession) -> str:
     On a cluster an absent setting is an error: a machine-local folder would
     not be visible to the executors.
     """
-    sc = spark.sparkContext
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        # Remote (Spark Connect) sessions have no local context; the
+        # setting is the only source.
+        if conf_dir:
+            return conf_dir
+        raise RuntimeError("spark.checkpoint.dir is not set on this remote session") from None
     root = sc.getCheckpointDir()
     if root:
         return root
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
         sc.setCheckpointDir(conf_dir)
         return sc.getCheckpointDir() or conf_dir
