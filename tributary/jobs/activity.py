@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators import activity, dedup, profiling
+from tributary.operators import activity, dedup, profiling, star
 from tributary.sources.tables import read_table
 
 
@@ -71,9 +71,7 @@ def user_attribute_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def latest_user_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per user from the user's most recent play."""
-    from tributary.operators.star import latest_user_dimension as build
-
-    return build(_events(spark, tables_dir))
+    return star.latest_user_dimension(_events(spark, tables_dir))
 
 
 def plays_per_user_per_day(spark: SparkSession, tables_dir: str) -> DataFrame:
