@@ -58,6 +58,7 @@ CASES = {
     "listeners_by_song": (keyed.listeners_by_song, plays_sql.LISTENERS_BY_SONG_SQL),
     "check_not_empty": (warehouse.check_not_empty, warehouse.CHECK_NOT_EMPTY_SQL),
     "check_star_constraints": (warehouse.check_star_constraints, warehouse.CHECK_STAR_CONSTRAINTS_SQL),
+    "check_expected_values": (warehouse.check_expected_values, warehouse.CHECK_EXPECTED_VALUES_SQL),
     "check_consent": (warehouse.check_consent, warehouse.CHECK_CONSENT_SQL),
     "load_truncate_insert": (warehouse.load_truncate_insert, warehouse.LOAD_TRUNCATE_INSERT_SQL),
     "load_fact_append": (warehouse.load_fact_append, warehouse.LOAD_FACT_APPEND_SQL),
@@ -92,3 +93,15 @@ def test_matches_reference_odd(spark, name):
     job, sql = CASES[name]
     folder = data_dir("odd")
     assert_same_rows(job(spark, folder), duck(folder), sql)
+
+
+def test_expected_values_gate_on_odd_tables(spark):
+    """The odd copy has plays without a user id, so the user-key case fails
+    the run, naming the case, exactly when the SQL finds such rows."""
+    folder = data_dir("odd")
+    failing = [r[0] for r in duck(folder).execute(warehouse.CHECK_EXPECTED_VALUES_SQL).fetchall() if not r[3]]
+    if failing:
+        with pytest.raises(Exception, match=failing[0]):
+            warehouse.check_expected_values(spark, folder)
+    else:
+        assert warehouse.check_expected_values(spark, folder).count() == 5

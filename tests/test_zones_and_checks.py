@@ -101,13 +101,13 @@ def test_not_empty_reports_all_then_names_first_empty(spark):
 
 
 def test_expected_values_fail_names_case(spark):
-    spark.range(5).createOrReplaceTempView("five_rows")
-    cases = [("five", "SELECT count(*) FROM five_rows", 5), ("none", "SELECT count(*) FROM five_rows", 0),
+    tables = {"five_rows": spark.range(5)}
+    cases = [("five", "SELECT count(*) FROM {five_rows}", 5), ("none", "SELECT count(*) FROM {five_rows}", 0),
              ("nulls", "SELECT CAST(NULL AS BIGINT)", None)]
-    report = quality.expected_values_report(spark, cases)
+    report = quality.expected_values_report(spark, cases, tables)
     assert [r.passed for r in report.orderBy("check_name").collect()] == [True, False, True]
     with pytest.raises(quality.DataQualityError, match="none"):
-        quality.check_expected_values(spark, cases)
+        quality.check_expected_values(spark, cases, tables)
 
 
 def test_constraints_count_key_duplicates_and_block_nulls(spark):

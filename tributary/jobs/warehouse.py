@@ -42,20 +42,19 @@ def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Expected-value cases run against the loaded star: (name, SQL, expected).
+# Braced names are the star tables, passed to the SQL as DataFrames.
 EXPECTED_VALUE_CASES = [
-    ("songplay_null_start_time", "SELECT count(*) FROM songplay_table WHERE start_time IS NULL", 0),
-    ("user_null_user_id", "SELECT count(*) FROM user_table WHERE user_id IS NULL", 0),
-    ("song_null_song_id", "SELECT count(*) FROM song_table WHERE song_id IS NULL", 0),
-    ("artist_null_artist_id", "SELECT count(*) FROM artist_table WHERE artist_id IS NULL", 0),
-    ("time_null_start_time", "SELECT count(*) FROM time_table WHERE start_time IS NULL", 0),
+    ("songplay_null_start_time", "SELECT count(*) FROM {songplay_table} WHERE start_time IS NULL", 0),
+    ("user_null_user_id", "SELECT count(*) FROM {user_table} WHERE user_id IS NULL", 0),
+    ("song_null_song_id", "SELECT count(*) FROM {song_table} WHERE song_id IS NULL", 0),
+    ("artist_null_artist_id", "SELECT count(*) FROM {artist_table} WHERE artist_id IS NULL", 0),
+    ("time_null_start_time", "SELECT count(*) FROM {time_table} WHERE start_time IS NULL", 0),
 ]
 
 
 def check_expected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the expected-value cases over the star; fail on any mismatch."""
-    for name, df in star_tables(spark, tables_dir).items():
-        df.createOrReplaceTempView(name)
-    return quality.check_expected_values(spark, EXPECTED_VALUE_CASES)
+    return quality.check_expected_values(spark, EXPECTED_VALUE_CASES, star_tables(spark, tables_dir))
 
 
 STAR_CONSTRAINTS = [
