@@ -117,3 +117,24 @@ def test_hot_partition_key_is_split_over_several_files(spark, scratch):
     for f in glob.glob(f"{scratch}/bucket=*/*.parquet"):
         ids = [(r.song, r.user_id) for r in spark.read.parquet(f).collect()]
         assert ids == sorted(ids)
+
+
+def test_keyed_table_on_odd_rows_matches_sql_outside_open_ties(spark):
+    from tests.conftest import data_dir, duck
+    from tributary.jobs import keyed as keyed_jobs
+
+    folder = data_dir("odd")
+    con = duck(folder)
+    # Keys whose latest (src_file, ts) is shared by rows with different values:
+    # which of those rows wins is open.
+    tied = set(con.execute("""
+        WITH r AS (SELECT sessionId, itemInSession, artist, song, CAST(length AS FLOAT) AS l,
+                          src_file, ts, max((src_file, ts)) OVER (PARTITION BY sessionId, itemInSession) AS top
+                   FROM listen_events WHERE artist IS NOT NULL AND artist <> ''
+                     AND sessionId IS NOT NULL AND itemInSession IS NOT NULL)
+        SELECT sessionId, itemInSession FROM r WHERE (src_file, ts) = top
+        GROUP BY 1, 2 HAVING count(DISTINCT (artist, song, l)) > 1""").fetchall())
+    expected = {(r[0], r[1]): r for r in con.execute(plays.PLAYS_BY_SESSION_ITEM_SQL).fetchall()}
+    got = {(r[0], r[1]): tuple(r) for r in keyed_jobs.plays_by_session_item(spark, folder).collect()}
+    assert set(got) == set(expected)
+    assert all(got[k] == expected[k] for k in expected if k not in tied)
