@@ -125,3 +125,24 @@ def test_consent_report_flags_violations(spark, landing):
     report = {r.zone: (r.row_count, r.without_consent) for r in quality.consent_report(
         {"landing": customers}, {"raw_readings": accel}, zones.customer_trusted(customers)).collect()}
     assert report == {"landing": (6, 2), "raw_readings": (4, 2)}
+
+
+def test_left_joined_fact_loses_no_play(spark):
+    from pyspark.sql import functions as F
+
+    from tributary.functions.time import epoch_ms_to_second
+    from tributary.operators import star
+
+    folder = data_dir("odd")
+    events = read_table(spark, folder, "listen_events")
+    fact = star.fact_plays(events, read_table(spark, folder, "song_catalog"))
+    plays = star.song_plays(events)
+    assert fact.count() >= plays.count()
+    # Every play shows up under its session, second and user (NULL equal to NULL).
+    play_keys = plays.select(F.col("sessionId").alias("s"), epoch_ms_to_second("ts").alias("t"),
+                             F.col("userId").alias("u"))
+    fact_keys = fact.select(F.col("session_id").alias("fs"), F.col("start_time").alias("ft"),
+                            F.col("user_id").alias("fu")).distinct()
+    same = (F.col("s").eqNullSafe(F.col("fs")) & F.col("t").eqNullSafe(F.col("ft"))
+            & F.col("u").eqNullSafe(F.col("fu")))
+    assert play_keys.join(fact_keys, same, "left_anti").count() == 0
