@@ -17,41 +17,50 @@ FEATURES = ["x", "y", "z"]
 LABEL = "distanceFromObject"
 
 
+def _is_test(pairs: DataFrame, test_percent: int):
+    return F.pmod(F.xxhash64(*[F.col(c) for c in pairs.columns]), F.lit(100)) < F.lit(test_percent)
+
+
 def split_pairs(pairs: DataFrame, test_percent: int = 20) -> tuple[DataFrame, DataFrame]:
     """(train, test) by a hash of each row's values."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in pairs.columns]), F.lit(100))
-    return pairs.where(bucket >= test_percent), pairs.where(bucket < test_percent)
+    held_out = _is_test(pairs, test_percent)
+    return pairs.where(~held_out), pairs.where(held_out)
 
 
 def train_step_distance_model(spark: SparkSession, pairs: DataFrame, test_percent: int = 20) -> DataFrame:
     """Fit the model and report it: rows used, held-out RMSE and R^2, the
-    RMSE of always predicting the training mean, and the coefficients."""
-    from pyspark.ml.evaluation import RegressionEvaluator
+    RMSE of always predicting the training mean, and the coefficients.
+
+    The prepared pairs are persisted while the model is fitted and scored,
+    so the joins producing them run once; held-out metrics are one
+    aggregate over the scored rows.
+    """
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
     def prepare(df: DataFrame) -> DataFrame:
         return df.select(*[F.col(c).cast("double").alias(c) for c in FEATURES],
-                         F.col(LABEL).cast("double").alias("label")).where(
+                         F.col(LABEL).cast("double").alias("label"), "_test").where(
             F.col("label").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
         )
 
-    train, test = (prepare(part) for part in split_pairs(pairs, test_percent))
-    assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LinearRegression(solver="normal", regParam=0.0, featuresCol="features").fit(
-        assembler.transform(train)
-    )
-    scored = model.transform(assembler.transform(test))
-    evaluator = RegressionEvaluator(labelCol="label", predictionCol="prediction")
-    stats = train.agg(F.count(F.lit(1)), F.avg("label")).first()
-    test_stats = test.agg(
-        F.count(F.lit(1)), F.sqrt(F.avg((F.col("label") - F.lit(stats[1] or 0.0)) ** 2))
-    ).first()
+    data = prepare(pairs.withColumn("_test", _is_test(pairs, test_percent))).persist()
+    try:
+        train = data.where(~F.col("_test"))
+        n_train, mean = train.agg(F.count(F.lit(1)), F.avg("label")).first()
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        model = LinearRegression(solver="normal", regParam=0.0, featuresCol="features").fit(
+            assembler.transform(train)
+        )
+        scored = model.transform(assembler.transform(data.where(F.col("_test"))))
+        n_test, sse, sst, base = _held_out_metrics(scored, mean if mean is not None else 0.0)
+    finally:
+        data.unpersist()
     row = (
-        "linear_regression", int(stats[0]), int(test_stats[0]),
-        float(evaluator.evaluate(scored, {evaluator.metricName: "rmse"})) if test_stats[0] else None,
-        float(evaluator.evaluate(scored, {evaluator.metricName: "r2"})) if test_stats[0] else None,
-        float(test_stats[1]) if test_stats[1] is not None else None,
+        "linear_regression", int(n_train), int(n_test),
+        (sse / n_test) ** 0.5 if n_test else None,
+        1.0 - sse / sst if n_test and sst else None,
+        base,
         float(model.intercept), *[float(c) for c in model.coefficients],
     )
     return spark.createDataFrame(
@@ -59,3 +68,16 @@ def train_step_distance_model(spark: SparkSession, pairs: DataFrame, test_percen
         "model string, train_rows bigint, test_rows bigint, test_rmse double, test_r2 double, "
         "baseline_rmse double, intercept double, coef_x double, coef_y double, coef_z double",
     )
+
+
+def _held_out_metrics(scored: DataFrame, train_mean: float) -> tuple[int, float, float, float | None]:
+    """(rows, squared error, total sum of squares about the held-out mean,
+    RMSE of predicting the training mean), from one aggregate of sums."""
+    y, err = F.col("label"), F.col("label") - F.col("prediction")
+    n, sse, sy, syy, sbase = scored.agg(
+        F.count(F.lit(1)), F.sum(err * err), F.sum(y), F.sum(y * y),
+        F.sum((y - F.lit(train_mean)) * (y - F.lit(train_mean))),
+    ).first()
+    if not n:
+        return 0, 0.0, 0.0, None
+    return int(n), float(sse), float(syy - sy * sy / n), (float(sbase) / n) ** 0.5
