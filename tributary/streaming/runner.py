@@ -2,13 +2,40 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
+
+
+@contextlib.contextmanager
+def state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
+    """Start streams inside this block with state store ``provider``.
+
+    A query keeps the provider it was first started with (the checkpoint
+    records it), so this only chooses the store of new checkpoints.  The
+    session setting is restored afterwards.
+    """
+    if provider is None:
+        yield
+        return
+    previous = spark.conf.get(_STATE_STORE_KEY, None)
+    spark.conf.set(_STATE_STORE_KEY, provider)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_STATE_STORE_KEY)
+        else:
+            spark.conf.set(_STATE_STORE_KEY, previous)
+
+
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
