@@ -138,3 +138,14 @@ def test_keyed_table_on_odd_rows_matches_sql_outside_open_ties(spark):
     got = {(r[0], r[1]): tuple(r) for r in keyed_jobs.plays_by_session_item(spark, folder).collect()}
     assert set(got) == set(expected)
     assert all(got[k] == expected[k] for k in expected if k not in tied)
+
+
+def test_lookups_return_rows_in_clustering_order(spark):
+    from tests.conftest import data_dir
+    from tributary.jobs import keyed as keyed_jobs
+
+    folder = data_dir("sf0.01")
+    items = [r.itemInSession for r in keyed_jobs.lookup_user_session(spark, folder).collect()]
+    assert len(items) > 1 and items == sorted(items)
+    users = [r.user_id for r in keyed_jobs.lookup_song_listeners(spark, folder).collect()]
+    assert len(users) > 1 and users == sorted(users)

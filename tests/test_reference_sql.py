@@ -23,6 +23,9 @@ CASES = {
     "dim_artists": (star.dim_artists, star_sql.DIM_ARTISTS_SQL),
     "dim_time_all_events": (star.dim_time_all_events, star_sql.DIM_TIME_ALL_EVENTS_SQL),
     "dim_time_from_fact": (star.dim_time_from_fact, star_sql.DIM_TIME_FROM_FACT_SQL),
+    "latest_user_dimension": (activity.latest_user_dimension, star_sql.LATEST_USER_DIMENSION_SQL),
+    "customer_trusted_to_curated": (zones.customer_trusted_to_curated,
+                                    zones_sql.CUSTOMER_TRUSTED_TO_CURATED_SQL),
     "dedup_listen_events": (activity.dedup_listen_events, dedup_sql.DEDUP_LISTEN_EVENTS_SQL),
     "late_arrival_report": (activity.late_arrival_report, activity_sql.LATE_ARRIVAL_REPORT_SQL),
     "session_summary": (activity.session_summary, activity_sql.SESSION_SUMMARY_SQL),
@@ -56,6 +59,9 @@ CASES = {
     "plays_by_session_item": (keyed.plays_by_session_item, plays_sql.PLAYS_BY_SESSION_ITEM_SQL),
     "plays_by_user_session": (keyed.plays_by_user_session, plays_sql.PLAYS_BY_USER_SESSION_SQL),
     "listeners_by_song": (keyed.listeners_by_song, plays_sql.LISTENERS_BY_SONG_SQL),
+    "lookup_session_item": (keyed.lookup_session_item, keyed.LOOKUP_SESSION_ITEM_SQL),
+    "lookup_user_session": (keyed.lookup_user_session, keyed.LOOKUP_USER_SESSION_SQL),
+    "lookup_song_listeners": (keyed.lookup_song_listeners, keyed.LOOKUP_SONG_LISTENERS_SQL),
     "check_not_empty": (warehouse.check_not_empty, warehouse.CHECK_NOT_EMPTY_SQL),
     "check_star_constraints": (warehouse.check_star_constraints, warehouse.CHECK_STAR_CONSTRAINTS_SQL),
     "check_expected_values": (warehouse.check_expected_values, warehouse.CHECK_EXPECTED_VALUES_SQL),
@@ -75,10 +81,6 @@ CASES = {
     "recording_merge_map": (activity.recording_merge_map, profiling_sql.RECORDING_MERGE_MAP_SQL),
 }
 
-# Keyed tables on the odd copy have keys whose rows tie on (src_file, ts)
-# with different values; the winner among those is free, so they are
-# compared on the tie-free folder only.
-TIE_SENSITIVE = {"plays_by_session_item", "plays_by_user_session", "listeners_by_song"}
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
@@ -88,7 +90,7 @@ def test_matches_reference_sf001(spark, name):
     assert_same_rows(job(spark, folder), duck(folder), sql)
 
 
-@pytest.mark.parametrize("name", sorted(set(CASES) - TIE_SENSITIVE - {"check_expected_values"}))
+@pytest.mark.parametrize("name", sorted(set(CASES) - {"check_expected_values"}))
 def test_matches_reference_odd(spark, name):
     job, sql = CASES[name]
     folder = data_dir("odd")

@@ -131,3 +131,24 @@ def lookup_song_listeners(spark: SparkSession, tables_dir: str, title: str | Non
         .orderBy("user_id")
         .select("user_id", "first_name", "last_name")
     )
+
+
+# What the lookups return with their default arguments (DuckDB).
+LOOKUP_SESSION_ITEM_SQL = f"""
+SELECT artist, song, song_length FROM ({plays.PLAYS_BY_SESSION_ITEM_SQL})
+ORDER BY sessionId, itemInSession LIMIT 1
+"""
+
+LOOKUP_USER_SESSION_SQL = f"""
+WITH t AS ({plays.PLAYS_BY_USER_SESSION_SQL}),
+top AS (SELECT userId, sessionId FROM t GROUP BY userId, sessionId
+        ORDER BY count(*) DESC, userId, sessionId LIMIT 1)
+SELECT itemInSession, artist, song, firstName, lastName
+FROM t JOIN top USING (userId, sessionId)
+"""
+
+LOOKUP_SONG_LISTENERS_SQL = f"""
+WITH t AS ({plays.LISTENERS_BY_SONG_SQL}),
+top AS (SELECT song FROM t GROUP BY song ORDER BY count(*) DESC, song LIMIT 1)
+SELECT user_id, first_name, last_name FROM t JOIN top USING (song)
+"""

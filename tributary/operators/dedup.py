@@ -51,7 +51,8 @@ def pick_one_per_key(
 ) -> DataFrame:
     """One row per ``keys``: the first row in ``order`` ((column, 'asc'|'desc')
     pairs, NULL ranking below every value).  The chosen row's ``values``
-    (default: all other columns) are taken together, NULLs included.
+    (default: all other columns) are taken together, NULLs included.  Rows
+    tied on ``order`` are decided by their values, deterministically.
 
     When every component is descending the choice is a ``max_by`` over the
     order columns themselves, which also orders text; mixed orders negate the
@@ -59,11 +60,13 @@ def pick_one_per_key(
     """
     values = [c for c in (values or df.columns) if c not in keys]
     payload = F.struct(*[F.col(c) for c in values])
+    # The row's own values close the sort key, so ties are broken the same way
+    # however the rows are partitioned and whenever a task is retried.
     if all(d == "desc" for _, d in order):
-        rank = F.struct(*[F.struct(F.col(c).isNotNull(), F.col(c)) for c, _ in order])
+        rank = F.struct(*[F.struct(F.col(c).isNotNull(), F.col(c)) for c, _ in order], payload)
         picked = F.max_by(payload, rank)
     else:
-        rank = F.struct(*[_rank_component(df, c, d) for c, d in order])
+        rank = F.struct(*[_rank_component(df, c, d) for c, d in order], payload)
         picked = F.min_by(payload, rank)
     return df.groupBy(*keys).agg(picked.alias("_row")).select(
         *keys, *[F.col(f"_row.{c}").alias(c) for c in values]

@@ -310,3 +310,13 @@ FROM (SELECT *, row_number() OVER (PARTITION BY song_id ORDER BY n DESC,
             FROM song_catalog WHERE song_id IS NOT NULL GROUP BY ALL))
 WHERE rn = 1
 """
+
+
+LATEST_USER_DIMENSION_SQL = """
+SELECT userId AS user_id, firstName AS first_name, lastName AS last_name, gender, level
+FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC, src_file DESC,
+              itemInSession DESC, firstName DESC NULLS LAST, lastName DESC NULLS LAST,
+              gender DESC NULLS LAST, level DESC NULLS LAST) AS rn
+      FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL)
+WHERE rn = 1
+"""

@@ -78,7 +78,8 @@ def customer_curated(trusted: DataFrame, trusted_readings: DataFrame) -> DataFra
     qualifying = trusted.join(users, "email", "left_semi")
     keys = ["email", "serialNumber", "registrationDate"]
     others = [c for c in CUSTOMER_COLUMNS if c not in keys]
-    picked = qualifying.groupBy(*keys).agg(F.any_value(F.struct(*others)).alias("_row"))
+    # The smallest of the group's rows: any one is valid, this one is reproducible.
+    picked = qualifying.groupBy(*keys).agg(F.min(F.struct(*others)).alias("_row"))
     return picked.select(*[F.col(c) if c in keys else F.col(f"_row.{c}").alias(c) for c in CUSTOMER_COLUMNS])
 
 
@@ -272,3 +273,18 @@ SELECT email, count(*) AS registrations,
        make_timestamp(min(shareWithFriendsAsOfDate) FILTER (WHERE shareWithFriendsAsOfDate <> 0) * 1000) AS friends_since
 FROM customer_records WHERE email IS NOT NULL GROUP BY email
 """
+
+
+# Curated customers: among a key's qualifying rows the smallest by the other
+# seven columns (NULL lowest), as ``customer_curated`` picks it.
+CUSTOMER_TRUSTED_TO_CURATED_SQL = f"""
+SELECT customerName, email, phone, birthday, serialNumber, registrationDate, lastUpdateDate,
+       shareWithResearchAsOfDate, shareWithPublicAsOfDate, shareWithFriendsAsOfDate
+FROM (SELECT c.*, row_number() OVER (PARTITION BY c.email, c.serialNumber, c.registrationDate
+        ORDER BY c.customerName NULLS FIRST, c.phone NULLS FIRST, c.birthday NULLS FIRST,
+                 c.lastUpdateDate NULLS FIRST, c.shareWithResearchAsOfDate NULLS FIRST,
+                 c.shareWithPublicAsOfDate NULLS FIRST, c.shareWithFriendsAsOfDate NULLS FIRST) AS rn
+      FROM {_TRUSTED_CUSTOMERS_SQL} c
+      WHERE c.email IN (SELECT user FROM {_ACCEL_TRUSTED_SQL}))
+WHERE rn = 1
+"""
