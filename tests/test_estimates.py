@@ -94,3 +94,30 @@ def test_model_matches_least_squares(spark):
     coef, *_ = np.linalg.lstsq(np.c_[np.ones(len(t)), t[:, :3]], t[:, 3], rcond=None)
     assert np.allclose([report.intercept, report.coef_x, report.coef_y, report.coef_z], coef, atol=1e-6)
     assert report.train_rows + report.test_rows == 400 and report.test_rmse < report.baseline_rmse
+
+
+def test_reading_cadence_profile_against_exact_intervals(spark):
+    from tributary.operators import zones
+
+    folder = data_dir("sf0.01")
+    con = duck(folder)
+    gaps = {}
+    for user, gap in con.execute(zones.EXACT_READING_INTERVALS_SQL).fetchall():
+        if gap is not None:
+            gaps.setdefault(user, []).append(gap)
+    counts = {r[0]: r[1:] for r in con.execute(zones.EXACT_READING_COUNTS_SQL).fetchall()}
+    tables = [read_table(spark, folder, t) for t in ("customer_records", "accelerometer_records",
+                                                      "step_trainer_records")]
+    # A small chunk size forces many chunk boundaries.
+    got = {r.user: r for r in zones.reading_cadence_profile(*tables, chunk_ms=60_000).collect()}
+    assert set(got) == set(counts)
+    for user, (readings, distinct_times, paired) in counts.items():
+        r = got[user]
+        assert (r.readings, r.distinct_times, r.paired_times) == (readings, distinct_times, paired)
+        if user not in gaps:
+            assert r.median_interval_ms is None
+            continue
+        g = sorted(gaps[user])
+        n = len(g)
+        lo, hi = g[max(0, math.ceil(0.49 * n) - 1)], g[min(n - 1, math.ceil(0.51 * n) - 1)]
+        assert lo <= r.median_interval_ms <= hi

@@ -130,3 +130,9 @@ def consent_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per email: registrations, serials and first consent grants."""
     customers, _, _ = _landing(spark, tables_dir)
     return zones.consent_timeline(customers)
+
+
+def reading_cadence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per accelerometer user: reading counts, median interval and owned
+    step-trainer matches."""
+    return zones.reading_cadence_profile(*_landing(spark, tables_dir))

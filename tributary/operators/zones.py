@@ -14,7 +14,7 @@ set of keys and a shared email or serial costs no extra shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tributary.functions.time import epoch_millis_to_timestamp
@@ -288,3 +288,82 @@ FROM (SELECT c.*, row_number() OVER (PARTITION BY c.email, c.serialNumber, c.reg
       WHERE c.email IN (SELECT user FROM {_ACCEL_TRUSTED_SQL}))
 WHERE rn = 1
 """
+
+
+def reading_cadence_profile(
+    customers: DataFrame,
+    accel: DataFrame,
+    steps: DataFrame,
+    chunk_ms: int = 3_600_000,
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Per accelerometer user: readings, distinct reading times, the median
+    interval between consecutive distinct reading times (estimated, rank
+    error about 1/accuracy; NULL with fewer than two times), and how many
+    reading times meet a step-trainer reading at the same millisecond from
+    a serial number that a customer row with this email holds.
+
+    Intervals are found per (user, time chunk) with a window over the chunk;
+    the first interval of a chunk reaches back to the previous chunk's last
+    time through a per-chunk summary.  The median is a mergeable quantile
+    sketch per user, so a user with very many readings is not one task.
+    """
+    times = accel.where(F.col("user").isNotNull() & F.col("timeStamp").isNotNull()).select(
+        "user", F.col("timeStamp").alias("t")
+    ).distinct().withColumn("_chunk", F.floor(F.col("t") / F.lit(chunk_ms)).cast("long"))
+    keys = ["user", "_chunk"]
+    in_chunk = Window.partitionBy(*keys).orderBy("t")
+    local_gap = F.col("t") - F.lag("t").over(in_chunk)
+    marked = times.select(*keys, "t", local_gap.alias("_gap"))
+    bounds = marked.groupBy(*keys).agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
+    back = bounds.select(
+        *keys, "_first",
+        F.lag("_last").over(Window.partitionBy("user").orderBy("_chunk")).alias("_prev_last"),
+    )
+    gaps = marked.where(F.col("_gap").isNotNull()).select("user", "_gap").unionByName(
+        back.where(F.col("_prev_last").isNotNull()).select(
+            "user", (F.col("_first") - F.col("_prev_last")).alias("_gap")
+        )
+    )
+    cadence = gaps.groupBy("user").agg(
+        F.percentile_approx("_gap", 0.5, accuracy).cast("double").alias("median_interval_ms")
+    )
+    owned_times = (
+        customers.where(F.col("email").isNotNull() & F.col("serialNumber").isNotNull())
+        .select(F.col("email").alias("user"), "serialNumber").distinct()
+        .join(steps.select("serialNumber", F.col("sensorReadingTime").alias("t")).distinct(), "serialNumber")
+        .select("user", "t").distinct()
+    )
+    paired = times.join(owned_times, ["user", "t"], "left_semi").groupBy("user").agg(
+        F.count(F.lit(1)).alias("paired_times")
+    )
+    counts = accel.where(F.col("user").isNotNull()).groupBy("user").agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count_distinct("timeStamp").alias("distinct_times"),
+    )
+    return (
+        counts.join(cadence, "user", "left")
+        .join(paired, "user", "left")
+        .select("user", "readings", "distinct_times", "median_interval_ms",
+                F.coalesce("paired_times", F.lit(0)).alias("paired_times"))
+    )
+
+
+# Exact per-user intervals and counts the profile is judged against (DuckDB).
+EXACT_READING_INTERVALS_SQL = """
+SELECT user, t - lag(t) OVER (PARTITION BY user ORDER BY t) AS gap
+FROM (SELECT DISTINCT user, timeStamp AS t FROM accelerometer_records
+      WHERE user IS NOT NULL AND timeStamp IS NOT NULL)
+"""
+
+EXACT_READING_COUNTS_SQL = """
+WITH owned AS (SELECT DISTINCT c.email AS user, s.sensorReadingTime AS t
+               FROM (SELECT DISTINCT email, serialNumber FROM customer_records
+                     WHERE email IS NOT NULL AND serialNumber IS NOT NULL) c
+               JOIN step_trainer_records s ON c.serialNumber = s.serialNumber),
+times AS (SELECT DISTINCT user, timeStamp AS t FROM accelerometer_records
+          WHERE user IS NOT NULL AND timeStamp IS NOT NULL)
+SELECT a.user, count(*) AS readings, count(DISTINCT a.timeStamp) AS distinct_times,
+       (SELECT count(*) FROM times JOIN owned USING (user, t) WHERE times.user = a.user) AS paired_times
+FROM accelerometer_records a WHERE a.user IS NOT NULL GROUP BY a.user
+"""
