@@ -82,7 +82,6 @@ CASES = {
 }
 
 
-
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sf001(spark, name):
     job, sql = CASES[name]

@@ -12,12 +12,11 @@ from pyspark.sql import functions as F
 
 from tributary.functions.time import epoch_millis_to_timestamp, epoch_ms_to_date, epoch_ms_to_second
 from tributary.operators.dedup import distinct_events
-from tributary.operators.star import song_plays
-
+from tributary.operators.star import PLAY_PAGE, song_plays
 
 
 def _is_play():
-    return F.col("page") == F.lit("NextSong")
+    return F.col("page") == F.lit(PLAY_PAGE)
 
 
 def session_summary(events: DataFrame) -> DataFrame:
