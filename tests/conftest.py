@@ -75,5 +75,5 @@ def assert_same_rows(df, con, sql: str) -> None:
     a, b = as_multiset(got), as_multiset(exp)
     assert a == b, (
         f"{len(got)} vs {len(exp)} rows; only ours: {list((a - b).elements())[:3]}; "
-        f"only reference: {list((b - a).elements())[:3]}"
+        f"only in SQL: {list((b - a).elements())[:3]}"
     )

@@ -5,8 +5,8 @@ NULL or 0 means no consent.  Readings reach the trusted zone only through a
 consenting customer: accelerometer readings by email, step-trainer readings
 by the serial number of a curated customer.
 
-The landing-zone joins keep the multiplicity of the original promotion jobs
-(a reading appears once per matching customer row).  They join against the
+The landing-zone promotions keep one output row per matching customer row:
+a reading whose email two customer rows share appears twice.  They join against the
 customer side reduced to one row per key with a repeat count and replicate
 matches by that count, so the build side of the join is as small as the
 set of keys and a shared email or serial costs no extra shuffle.
@@ -71,8 +71,8 @@ def customer_curated(trusted: DataFrame, trusted_readings: DataFrame) -> DataFra
     """Trusted customers with at least one trusted reading (user = email), one
     row per (email, serialNumber, registrationDate).
 
-    A semi-join against the distinct reading users replaces the original
-    join-then-deduplicate, which multiplied every customer by its readings.
+    A semi-join against the distinct reading users, rather than a join
+    followed by deduplication, never multiplies a customer by its readings.
     """
     users = trusted_readings.select(F.col("user").alias("email")).distinct()
     qualifying = trusted.join(users, "email", "left_semi")

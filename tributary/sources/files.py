@@ -2,8 +2,8 @@
 
 All readers take folder paths (any Hadoop file system URI) and scan every
 file below them in one distributed read.  Declared schemas are preferred;
-schema inference is available for the sensor folders where the original
-jobs inferred it, at the cost of an extra pass over the data.
+schema inference is available for folders whose layout is not declared, at
+the cost of an extra pass over the data.
 """
 
 from __future__ import annotations
