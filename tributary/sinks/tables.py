@@ -21,10 +21,11 @@ LOAD_MODES = ("append", "truncate-data")
 def reset_tables(
     spark: SparkSession, database: str, location: str, tables: Mapping[str, StructType]
 ) -> list[str]:
-    """Create ``database`` if absent, then drop and recreate each table empty
-    with its declared columns at ``<location>/<name>``; returns the qualified
-    names.  Existing files of a dropped table are replaced on recreation."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    """Create ``database`` if absent (its folder under ``location``), then drop
+    and recreate each table empty with its declared columns at
+    ``<location>/<name>``; returns the qualified names.  Existing files of a
+    dropped table are replaced on recreation."""
+    create_database(spark, database, location)
     names = []
     for name, schema in tables.items():
         qualified = f"`{database}`.`{name}`"
@@ -36,6 +37,13 @@ def reset_tables(
     return names
 
 
+def create_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create catalog database ``database`` if absent, keeping its folder under
+    ``location`` rather than the session's default warehouse folder."""
+    quoted = f"{location.rstrip('/')}/_database".replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{quoted}'")
+
+
 def drop_tables(spark: SparkSession, names: Sequence[str]) -> None:
     """Drop catalog tables (teardown)."""
     for name in names:
