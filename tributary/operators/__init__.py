@@ -1,9 +1,10 @@
 """DataFrame -> DataFrame transformations.
 
-Modules: ``star`` (play fact and dimensions), ``plays`` (play extract and
-keyed play tables), ``zones`` (consent-filtered sensor zones), ``dedup``
-(event and customer deduplication), ``activity`` (listening reports),
-``profiling`` (landing-data profiles), ``quality`` (load checks),
-``approx`` (sketch-based estimates), ``identity`` (customer identity
-clusters) and ``model`` (step-distance regression).
+Modules: ``star`` (play facts and dimensions), ``plays`` (play extract and
+keyed-table rows), ``zones`` (consent-filtered sensor zones), ``dedup``
+(event deduplication and one-row-per-key selection), ``activity``
+(listening reports and sessions), ``profiling`` (landing-data profiles),
+``quality`` (load checks), ``approx`` (sketch estimates), ``identity``
+(customer identity clusters), ``model`` (step-distance regression) and
+``row_filter`` (filters with a caller's Python predicate).
 """
