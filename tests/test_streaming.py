@@ -100,3 +100,15 @@ def test_star_refresh_equals_batch_star(spark, scratch):
     assert as_multiset(tables["songplay_table"].collect()) == as_multiset(fact.collect())
     assert as_multiset(tables["user_table"].collect()) == as_multiset(star.dim_users(events).collect())
     assert as_multiset(tables["time_table"].collect()) == as_multiset(star.dim_time_from_fact(fact).collect())
+
+
+def test_batch_ids_order_as_numbers_without_partition_type_inference(spark, scratch):
+    rows = spark.createDataFrame([("A", "s", 1)], "artist string, song string, play_count bigint")
+    for batch_id, count in [(9, 5), (10, 7)]:
+        overwrite_batch(rows.withColumn("play_count", F.lit(count).cast("long")), scratch, batch_id)
+    spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
+    try:
+        got = streams.current_play_counts(spark, scratch).collect()
+    finally:
+        spark.conf.unset("spark.sql.sources.partitionColumnTypeInference.enabled")
+    assert [(r.song, r.play_count) for r in got] == [("s", 7)]
