@@ -112,3 +112,20 @@ def test_batch_ids_order_as_numbers_without_partition_type_inference(spark, scra
     finally:
         spark.conf.unset("spark.sql.sources.partitionColumnTypeInference.enabled")
     assert [(r.song, r.play_count) for r in got] == [("s", 7)]
+
+
+def test_replaying_star_and_daily_fact_batches_changes_nothing(spark, scratch):
+    folder = data_dir("sf0.001")
+    events = read_table(spark, folder, "listen_events")
+    songs = read_table(spark, folder, "song_catalog")
+    first = events.where(F.col("src_file") < F.lit("log_data/2025/10/2025-10-15"))
+    second = events.where(F.col("src_file") >= F.lit("log_data/2025/10/2025-10-15"))
+    for batch_id, batch in [(0, first), (1, second), (1, second), (0, first)]:
+        streams.load_star_batch(batch, batch_id, songs, f"{scratch}/star")
+        streams.load_daily_fact_batch(batch, batch_id, songs, f"{scratch}/daily")
+    fact = star.fact_plays(events, songs)
+    tables = streams.star_tables(spark, f"{scratch}/star")
+    assert as_multiset(tables["songplay_table"].collect()) == as_multiset(fact.collect())
+    expected_days = fact.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("fact_rows"))
+    assert as_multiset(streams.daily_fact_rows(spark, f"{scratch}/daily").collect()) == as_multiset(
+        expected_days.collect())

@@ -1,7 +1,8 @@
 """Landing-folder readers: daily CSV files and JSON-lines deliveries.
 
 All readers take folder paths (any Hadoop file system URI) and scan every
-file below them in one distributed read.  Declared schemas are preferred;
+file below them in one distributed read.  JSON inputs hold one object per
+line: a second object on the same line is not read.  Declared schemas are preferred;
 schema inference is available for folders whose layout is not declared, at
 the cost of an extra pass over the data.
 """
