@@ -79,6 +79,7 @@ CASES = {
     "song_dimension_resolved": (star.song_dimension_resolved, star_sql.SONG_DIMENSION_RESOLVED_SQL),
     "consent_timeline": (zones.consent_timeline, zones_sql.CONSENT_TIMELINE_SQL),
     "recording_merge_map": (activity.recording_merge_map, profiling_sql.RECORDING_MERGE_MAP_SQL),
+    "device_gap_report": (zones.device_gap_report, zones_sql.DEVICE_GAP_REPORT_SQL),
 }
 
 

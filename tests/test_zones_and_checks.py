@@ -146,3 +146,14 @@ def test_left_joined_fact_loses_no_play(spark):
     same = (F.col("s").eqNullSafe(F.col("fs")) & F.col("t").eqNullSafe(F.col("ft"))
             & F.col("u").eqNullSafe(F.col("fu")))
     assert play_keys.join(fact_keys, same, "left_anti").count() == 0
+
+
+def test_device_gaps_do_not_depend_on_chunk_size(spark):
+    from tests.conftest import as_multiset
+
+    folder = data_dir("sf0.01")
+    tables = [read_table(spark, folder, t) for t in ("customer_records", "accelerometer_records",
+                                                      "step_trainer_records")]
+    small = zones.device_gap_report(*tables, chunk_ms=10_000).collect()
+    large = zones.device_gap_report(*tables, chunk_ms=86_400_000 * 40).collect()
+    assert as_multiset(small) == as_multiset(large)

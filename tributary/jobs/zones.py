@@ -136,3 +136,8 @@ def reading_cadence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per accelerometer user: reading counts, median interval and owned
     step-trainer matches."""
     return zones.reading_cadence_profile(*_landing(spark, tables_dir))
+
+
+def device_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per step-trainer serial: readings, longest gap and unpaired days."""
+    return zones.device_gap_report(*_landing(spark, tables_dir))

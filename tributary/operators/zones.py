@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tributary.functions.time import epoch_millis_to_timestamp
+from tributary.functions.time import epoch_millis_to_timestamp, epoch_ms_to_date
 from tributary.operators.dedup import pick_one_per_key
 from tributary.schemas import CUSTOMER_COLUMNS
 
@@ -290,6 +290,24 @@ WHERE rn = 1
 """
 
 
+def consecutive_gaps(times: DataFrame, key: str, time_col: str, chunk_ms: int) -> DataFrame:
+    """(key, gap) for every pair of consecutive times of a key in ``times``
+    (distinct (key, time) rows).  Gaps inside a (key, time chunk) come from a
+    window over that chunk; the gap into a chunk reaches back to the
+    previous chunk's last time through a per-chunk summary, so no window
+    ever holds all of one key's times."""
+    chunked = times.withColumn("_chunk", F.floor(F.col(time_col) / F.lit(chunk_ms)).cast("long"))
+    keys = [key, "_chunk"]
+    inside = chunked.select(
+        key, (F.col(time_col) - F.lag(time_col).over(Window.partitionBy(*keys).orderBy(time_col))).alias("gap")
+    ).where(F.col("gap").isNotNull())
+    bounds = chunked.groupBy(*keys).agg(F.min(time_col).alias("_first"), F.max(time_col).alias("_last"))
+    across = bounds.select(
+        key, "_first", F.lag("_last").over(Window.partitionBy(key).orderBy("_chunk")).alias("_prev_last")
+    ).where(F.col("_prev_last").isNotNull()).select(key, (F.col("_first") - F.col("_prev_last")).alias("gap"))
+    return inside.unionByName(across)
+
+
 def reading_cadence_profile(
     customers: DataFrame,
     accel: DataFrame,
@@ -310,23 +328,10 @@ def reading_cadence_profile(
     """
     times = accel.where(F.col("user").isNotNull() & F.col("timeStamp").isNotNull()).select(
         "user", F.col("timeStamp").alias("t")
-    ).distinct().withColumn("_chunk", F.floor(F.col("t") / F.lit(chunk_ms)).cast("long"))
-    keys = ["user", "_chunk"]
-    in_chunk = Window.partitionBy(*keys).orderBy("t")
-    local_gap = F.col("t") - F.lag("t").over(in_chunk)
-    marked = times.select(*keys, "t", local_gap.alias("_gap"))
-    bounds = marked.groupBy(*keys).agg(F.min("t").alias("_first"), F.max("t").alias("_last"))
-    back = bounds.select(
-        *keys, "_first",
-        F.lag("_last").over(Window.partitionBy("user").orderBy("_chunk")).alias("_prev_last"),
-    )
-    gaps = marked.where(F.col("_gap").isNotNull()).select("user", "_gap").unionByName(
-        back.where(F.col("_prev_last").isNotNull()).select(
-            "user", (F.col("_first") - F.col("_prev_last")).alias("_gap")
-        )
-    )
+    ).distinct()
+    gaps = consecutive_gaps(times, "user", "t", chunk_ms)
     cadence = gaps.groupBy("user").agg(
-        F.percentile_approx("_gap", 0.5, accuracy).cast("double").alias("median_interval_ms")
+        F.percentile_approx("gap", 0.5, accuracy).cast("double").alias("median_interval_ms")
     )
     owned_times = (
         customers.where(F.col("email").isNotNull() & F.col("serialNumber").isNotNull())
@@ -367,3 +372,66 @@ SELECT a.user, count(*) AS readings, count(DISTINCT a.timeStamp) AS distinct_tim
        (SELECT count(*) FROM times JOIN owned USING (user, t) WHERE times.user = a.user) AS paired_times
 FROM accelerometer_records a WHERE a.user IS NOT NULL GROUP BY a.user
 """
+
+
+def device_gap_report(
+    customers: DataFrame, accel: DataFrame, steps: DataFrame, chunk_ms: int = 3_600_000
+) -> DataFrame:
+    """Per step-trainer serial number: readings, distinct reading times, the
+    longest gap between consecutive reading times (NULL with fewer than
+    two), and the days (date of the reading time, no zone) with a reading
+    that no accelerometer reading of the serial's owners (emails holding it
+    in customer records) matches at the same millisecond.
+
+    Devices that record without a paired phone, or stop recording, show up
+    here before they thin out the training table.
+    """
+    readings = steps.where(F.col("serialNumber").isNotNull() & F.col("sensorReadingTime").isNotNull())
+    times = readings.select("serialNumber", F.col("sensorReadingTime").alias("t")).distinct()
+    longest = consecutive_gaps(times, "serialNumber", "t", chunk_ms).groupBy("serialNumber").agg(
+        F.max("gap").alias("longest_gap_ms")
+    )
+    owned = (
+        customers.where(F.col("email").isNotNull() & F.col("serialNumber").isNotNull())
+        .select(F.col("email").alias("user"), "serialNumber").distinct()
+        .join(accel.select("user", F.col("timeStamp").alias("t")).distinct(), "user")
+        .select("serialNumber", "t").distinct()
+    )
+    unpaired = (
+        times.join(owned, ["serialNumber", "t"], "left_anti")
+        .groupBy("serialNumber")
+        .agg(F.count_distinct(epoch_ms_to_date("t")).alias("unpaired_days"))
+    )
+    counts = readings.groupBy("serialNumber").agg(
+        F.count(F.lit(1)).alias("readings"), F.count_distinct("sensorReadingTime").alias("distinct_times")
+    )
+    return (
+        counts.join(longest, "serialNumber", "left")
+        .join(unpaired, "serialNumber", "left")
+        .select("serialNumber", "readings", "distinct_times", "longest_gap_ms",
+                F.coalesce("unpaired_days", F.lit(0)).alias("unpaired_days"))
+    )
+
+
+DEVICE_GAP_REPORT_SQL = """
+WITH times AS (SELECT DISTINCT serialNumber, sensorReadingTime AS t FROM step_trainer_records
+               WHERE serialNumber IS NOT NULL AND sensorReadingTime IS NOT NULL),
+gaps AS (SELECT serialNumber, max(t - prev) AS longest_gap_ms
+         FROM (SELECT *, lag(t) OVER (PARTITION BY serialNumber ORDER BY t) AS prev FROM times)
+         GROUP BY serialNumber),
+owned AS (SELECT DISTINCT c.serialNumber, a.timeStamp AS t
+          FROM (SELECT DISTINCT email, serialNumber FROM customer_records
+                WHERE email IS NOT NULL AND serialNumber IS NOT NULL) c
+          JOIN accelerometer_records a ON a.user = c.email),
+unpaired AS (SELECT serialNumber, count(DISTINCT CAST(make_timestamp(t * 1000) AS DATE)) AS unpaired_days
+             FROM times WHERE NOT EXISTS (SELECT 1 FROM owned o
+                                          WHERE o.serialNumber = times.serialNumber AND o.t = times.t)
+             GROUP BY serialNumber)
+SELECT s.serialNumber, count(*) AS readings, count(DISTINCT s.sensorReadingTime) AS distinct_times,
+       any_value(g.longest_gap_ms) AS longest_gap_ms, coalesce(any_value(u.unpaired_days), 0) AS unpaired_days
+FROM step_trainer_records s
+LEFT JOIN gaps g ON g.serialNumber = s.serialNumber
+LEFT JOIN unpaired u ON u.serialNumber = s.serialNumber
+WHERE s.serialNumber IS NOT NULL AND s.sensorReadingTime IS NOT NULL
+GROUP BY s.serialNumber
+"""
