@@ -149,3 +149,13 @@ def test_lookups_return_rows_in_clustering_order(spark):
     assert len(items) > 1 and items == sorted(items)
     users = [r.user_id for r in keyed_jobs.lookup_song_listeners(spark, folder).collect()]
     assert len(users) > 1 and users == sorted(users)
+
+
+def test_bucket_count_follows_input_size_within_shuffle_partitions(spark):
+    from tests.conftest import data_dir
+
+    log = f"{data_dir('sf0.01')}/listen_events.parquet"
+    assert keyed.buckets_for(spark, log) == 1
+    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert keyed.buckets_for(spark, log, bytes_per_bucket=1024) == limit
+    assert 1 < keyed.buckets_for(spark, log, bytes_per_bucket=256 * 1024) <= limit

@@ -1,8 +1,8 @@
 """Lookup-keyed play tables and their lookups.
 
-Each build writes its table under the session's work folder with as many
-bucket directories as ``spark.sql.shuffle.partitions`` (a cluster sizes that
-setting to the data), then returns the stored rows or a lookup.
+Each build writes its table under the session's work folder, with about one
+bucket directory per 256 MB of the landed log (at most
+``spark.sql.shuffle.partitions``), then returns the stored rows or a lookup.
 """
 
 from __future__ import annotations
@@ -18,34 +18,44 @@ from tributary.sinks.files import read_quoted_csv, write_quoted_csv
 from tributary.sources.tables import read_table
 
 
-def default_buckets(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def default_buckets(spark: SparkSession, tables_dir: str | None = None) -> int:
+    """Buckets for a play table: sized to the landed log when its folder is
+    known, else one per shuffle partition."""
+    if tables_dir is None:
+        return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return keyed.buckets_for(spark, f"{tables_dir.rstrip('/')}/listen_events.parquet")
 
 
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listen_events")
 
 
-def build_session_item_table(spark: SparkSession, events: DataFrame, path: str) -> keyed.KeyedTable:
+def build_session_item_table(
+    spark: SparkSession, events: DataFrame, path: str, buckets: int | None = None
+) -> keyed.KeyedTable:
     pk, ck = plays.SESSION_ITEM_LAYOUT
     return keyed.write_keyed_table(
-        spark, plays.session_item_rows(events), path, pk, ck, default_buckets(spark),
+        spark, plays.session_item_rows(events), path, pk, ck, buckets or default_buckets(spark),
         order=plays.WRITE_ORDER,
     )
 
 
-def build_user_session_table(spark: SparkSession, events: DataFrame, path: str) -> keyed.KeyedTable:
+def build_user_session_table(
+    spark: SparkSession, events: DataFrame, path: str, buckets: int | None = None
+) -> keyed.KeyedTable:
     pk, ck = plays.USER_SESSION_LAYOUT
     return keyed.write_keyed_table(
-        spark, plays.user_session_rows(events), path, pk, ck, default_buckets(spark),
+        spark, plays.user_session_rows(events), path, pk, ck, buckets or default_buckets(spark),
         order=plays.WRITE_ORDER,
     )
 
 
-def build_song_listener_table(spark: SparkSession, events: DataFrame, path: str) -> keyed.KeyedTable:
+def build_song_listener_table(
+    spark: SparkSession, events: DataFrame, path: str, buckets: int | None = None
+) -> keyed.KeyedTable:
     pk, ck = plays.SONG_LISTENER_LAYOUT
     return keyed.write_keyed_table(
-        spark, plays.song_listener_rows(events), path, pk, ck, default_buckets(spark),
+        spark, plays.song_listener_rows(events), path, pk, ck, buckets or default_buckets(spark),
         order=plays.WRITE_ORDER,
     )
 
@@ -64,19 +74,22 @@ def write_play_extract_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plays_by_session_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed table: what played at (sessionId, itemInSession)."""
-    table = build_session_item_table(spark, _events(spark, tables_dir), run_dir(spark, "plays_by_session_item"))
+    table = build_session_item_table(spark, _events(spark, tables_dir), run_dir(spark, "plays_by_session_item"),
+                                     default_buckets(spark, tables_dir))
     return keyed.read_keyed_table(spark, table)
 
 
 def plays_by_user_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed table: plays of (userId, sessionId) by itemInSession."""
-    table = build_user_session_table(spark, _events(spark, tables_dir), run_dir(spark, "plays_by_user_session"))
+    table = build_user_session_table(spark, _events(spark, tables_dir), run_dir(spark, "plays_by_user_session"),
+                                     default_buckets(spark, tables_dir))
     return keyed.read_keyed_table(spark, table)
 
 
 def listeners_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed table: listeners of a song title by user id."""
-    table = build_song_listener_table(spark, _events(spark, tables_dir), run_dir(spark, "listeners_by_song"))
+    table = build_song_listener_table(spark, _events(spark, tables_dir), run_dir(spark, "listeners_by_song"),
+                                      default_buckets(spark, tables_dir))
     return keyed.read_keyed_table(spark, table)
 
 
@@ -86,7 +99,8 @@ def lookup_session_item(
     """Artist, song and length at one (session, item); without arguments the
     lowest key present in the log is looked up."""
     events = _events(spark, tables_dir)
-    table = build_session_item_table(spark, events, run_dir(spark, "plays_by_session_item"))
+    table = build_session_item_table(spark, events, run_dir(spark, "plays_by_session_item"),
+                                     default_buckets(spark, tables_dir))
     if session is None or item is None:
         first = keyed.read_keyed_table(spark, table).agg(F.min(F.struct("sessionId", "itemInSession"))).first()[0]
         session, item = (first["sessionId"], first["itemInSession"]) if first else (0, 0)
@@ -101,7 +115,8 @@ def lookup_user_session(
     """One user's plays in one session in item order; without arguments the
     (user, session) with the most plays is looked up."""
     events = _events(spark, tables_dir)
-    table = build_user_session_table(spark, events, run_dir(spark, "plays_by_user_session"))
+    table = build_user_session_table(spark, events, run_dir(spark, "plays_by_user_session"),
+                                     default_buckets(spark, tables_dir))
     if user is None or session is None:
         top = (
             keyed.read_keyed_table(spark, table).groupBy("userId", "sessionId").count()
@@ -119,7 +134,8 @@ def lookup_song_listeners(spark: SparkSession, tables_dir: str, title: str | Non
     """Users who listened to one title, by user id; without an argument the
     title with the most listeners is looked up."""
     events = _events(spark, tables_dir)
-    table = build_song_listener_table(spark, events, run_dir(spark, "listeners_by_song"))
+    table = build_song_listener_table(spark, events, run_dir(spark, "listeners_by_song"),
+                                      default_buckets(spark, tables_dir))
     if title is None:
         top = (
             keyed.read_keyed_table(spark, table).groupBy("song").count()
