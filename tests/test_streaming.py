@@ -129,3 +129,15 @@ def test_replaying_star_and_daily_fact_batches_changes_nothing(spark, scratch):
     expected_days = fact.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("fact_rows"))
     assert as_multiset(streams.daily_fact_rows(spark, f"{scratch}/daily").collect()) == as_multiset(
         expected_days.collect())
+
+
+def test_snapshot_keeps_reads_equal_and_bounded(spark, scratch):
+    rows = spark.createDataFrame([("A", "s", 1), ("B", "t", 1)], "artist string, song string, play_count bigint")
+    overwrite_batch(rows, f"{scratch}/out", 0)
+    overwrite_batch(rows.where("artist = 'A'").withColumn("play_count", F.lit(3).cast("long")), f"{scratch}/out", 1)
+    streams.snapshot_play_counts(spark, f"{scratch}/out", f"{scratch}/snap")
+    overwrite_batch(rows.where("artist = 'B'").withColumn("play_count", F.lit(4).cast("long")), f"{scratch}/out", 2)
+    full = sorted(tuple(r) for r in streams.current_play_counts(spark, f"{scratch}/out").collect())
+    with_snapshot = sorted(tuple(r) for r in streams.current_play_counts(
+        spark, f"{scratch}/out", snapshot=f"{scratch}/snap").collect())
+    assert full == with_snapshot == [("A", "s", 3), ("B", "t", 4)]
