@@ -131,3 +131,14 @@ def test_load_modes(spark, scratch):
     for _ in range(3):
         load_table(users, table, "truncate-data")
     assert spark.table(table).count() == 1
+
+
+def test_scanning_several_batches_keeps_repeated_rows(spark, scratch):
+    from tributary.schemas import ACCELEROMETER
+
+    # Made-up readings delivered in two daily batches, one row delivered twice.
+    _write(f"{scratch}/d1/a.json", '{"user": "u@x", "timeStamp": 1, "x": 0.5, "y": 1.0, "z": 2.0}\n')
+    _write(f"{scratch}/d2/b.json", '{"user": "u@x", "timeStamp": 1, "x": 0.5, "y": 1.0, "z": 2.0}\n'
+                                   '{"user": "v@x", "timeStamp": 2, "x": 1.5, "y": 0.0, "z": -1.0}\n')
+    both = files.scan_json_lines(spark, [f"{scratch}/d1", f"{scratch}/d2"], ACCELEROMETER)
+    assert both.count() == 3 and both.distinct().count() == 2
