@@ -48,3 +48,9 @@ def test_play_filter_and_projection_reach_the_scan(spark):
     assert "PushedFilters: [IsNotNull(page), EqualTo(page,NextSong)]" in plan
     scan_schema = [line for line in plan.splitlines() if "ReadSchema" in line and "page" in line][0]
     assert "firstName" not in scan_schema and "src_file" not in scan_schema
+
+
+@pytest.mark.parametrize("name", ["lookup_session_item", "lookup_user_session", "lookup_song_listeners"])
+def test_lookups_read_one_bucket(spark, name):
+    plan = _plan(getattr(keyed, name)(spark, data_dir("sf0.01")))
+    assert "PartitionFilters: [isnotnull(bucket" in plan and "(bucket#" in plan and "= " in plan
