@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.byte_pairs import round_trip_digests
+from tributary.llm.kernel_quality import fit_quality, quality_score, text_statistics
+from tributary.llm.language_divergence import quality_rules
+from tributary.llm.licence_notices import find_licences
 from tributary.llm.repeated_passages import remove_repeated_passages
-from tributary.llm.text import whole_text, words
+from tributary.llm.source_mixing import copies_taken
+from tributary.llm.text import staged, whole_text, words
 from tributary.llm.token_files import token_file_digests, write_token_files
 from tributary.session import run_dir
 
@@ -45,3 +49,33 @@ def token_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = run_dir(spark, "token-files")
     write_token_files(documents(spark, tables_dir), vocabulary(), path, end_id=2)
     return token_file_digests(spark, path)
+
+
+def text_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, repetition counts, distances from its language and the verdict."""
+    return quality_rules(spark, documents(spark, tables_dir))
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the words a 5:2:1 mix of the sources takes from it."""
+    taken = copies_taken(spark, documents(spark, tables_dir))
+    return taken.select(
+        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken")
+    )
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the licence notices its lines and paragraphs hold."""
+    return find_licences(spark, documents(spark, tables_dir))
+
+
+def text_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its quality score; a third of the labels, chosen by doc_id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~held_out)
+    statistics = staged(spark, text_statistics(docs, F.col("doc_id")), "text-statistics")
+    model = fit_quality(statistics, labels.select("doc_id", F.col("quality").alias("label")))
+    return statistics.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.5).cast("int")
+    )
