@@ -15,6 +15,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tributary.llm.language_divergence import text_profiles
 
@@ -143,4 +144,12 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> D
     """
     model = fit_quality(text_statistics(docs, F.col("doc_id")), labels)
     document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
-    return text_statistics(docs, document).where(quality_score(model) >= least).select("document.*")
+    known = text_statistics(docs, document)
+
+    def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                good = model.predict(np.array(batch.column("statistics").to_pylist())) >= least
+                yield batch.select(["document"]).filter(pa.array(good))
+
+    return known.mapInArrow(accept, StructType([known.schema["document"]])).select("document.*")

@@ -27,6 +27,14 @@ CHARACTER_CLASSES = [SYMBOLS, r"\p{Lu}", r"\p{Nd}", r"[!-/:-@\[-`{-~&&[^#*$%&|<>
 REPEAT_WINDOW = 5
 
 
+def window_codes(codes: Column, window: int = REPEAT_WINDOW) -> Column:
+    """A code for each run of ``window`` words, from the codes of the words."""
+    return F.transform(
+        F.slice(codes, F.lit(1), F.greatest(F.size(codes) - (window - 1), F.lit(0))),
+        lambda c, i: F.xxhash64(c, *[codes[i + k] for k in range(1, window)]),
+    )
+
+
 def repeated_window_words(codes: Column, window: int = REPEAT_WINDOW) -> Column:
     """How many words lie in windows that occur twice or more, from the codes of a text's windows."""
 
@@ -66,15 +74,8 @@ def text_profiles(docs: DataFrame, lang: Column, *kept: Column) -> DataFrame:
             F.length(F.array_join(w, "")).alias("word_chars"),
             (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
             F.array(*[F.regexp_count(text, F.lit(c)) for c in CHARACTER_CLASSES]).alias("classes"),
-            F.transform(F.element_at(lists, F.col("lang")), lambda c: F.size(w) - F.size(F.array_remove(w, c))).alias("common"),
-            F.transform(w, lambda x: F.xxhash64(x)).alias("codes"),
-        )
-        .withColumn(
-            "windows",
-            F.transform(
-                F.slice("codes", F.lit(1), F.greatest(F.size("codes") - (REPEAT_WINDOW - 1), F.lit(0))),
-                lambda c, i: F.xxhash64(c, *[F.col("codes")[i + k] for k in range(1, REPEAT_WINDOW)]),
-            ),
+            let(w, lambda v: F.transform(F.element_at(lists, F.col("lang")), lambda c: F.size(v) - F.size(F.array_remove(v, c)))).alias("common"),
+            let(let(F.transform(w, lambda x: F.xxhash64(x)), window_codes), repeated_window_words).alias("n_repeat_words"),
         )
         .select(
             "kept.*",
@@ -82,7 +83,7 @@ def text_profiles(docs: DataFrame, lang: Column, *kept: Column) -> DataFrame:
             *[F.col(c).cast("long").alias(c) for c in ("n_words", "word_chars")],
             F.col("classes")[0].cast("long").alias("n_symbols"),
             F.col("n_dup_lines").cast("long").alias("n_dup_lines"),
-            repeated_window_words(F.col("windows")).cast("long").alias("n_repeat_words"),
+            F.col("n_repeat_words").cast("long").alias("n_repeat_words"),
             _shares(F.concat("classes", F.array(F.col("n_chars") - F.col("word_chars"))), F.col("n_chars")).alias("classes"),
             _shares(F.col("common"), F.col("n_words")).alias("common"),
         )

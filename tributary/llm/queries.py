@@ -11,7 +11,10 @@ from tributary.llm.byte_pairs import round_trip_digests
 from tributary.llm.kernel_quality import fit_quality, quality_score, text_statistics
 from tributary.llm.language_divergence import quality_rules
 from tributary.llm.licence_notices import find_licences
+from tributary.llm.maxent_model import score_texts
+from tributary.llm.projected_neighbours import nearest_vectors
 from tributary.llm.repeated_passages import remove_repeated_passages
+from tributary.llm.shingle_links import link_similar_texts
 from tributary.llm.source_mixing import copies_taken
 from tributary.llm.text import staged, whole_text, words
 from tributary.llm.token_files import token_file_digests, write_token_files
@@ -79,3 +82,23 @@ def text_quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return statistics.select("doc_id", held_out.alias("held_out"), quality_score(model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.5).cast("int")
     )
+
+
+def text_probabilities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its log10 probability; a seventh of the documents, chosen by doc_id, is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2, F.lit(False))
+    docs = documents(spark, tables_dir).select("doc_id", "text", (~held_out).alias("trained"))
+    return score_texts(spark, docs).select(
+        "doc_id", (~F.col("trained")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    vectors = spark.read.parquet(f"{tables_dir}/embeddings.parquet")
+    return nearest_vectors(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the component of near-duplicate texts it belongs to."""
+    return link_similar_texts(spark, documents(spark, tables_dir)).select("doc_id", "n_shingles", "component_id")

@@ -120,4 +120,4 @@ def copies_taken(
 def mix_sources(spark: SparkSession, docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_repeats: int = 3) -> DataFrame:
     """The mixed corpus: each document's row as often as the mix takes it, columns unchanged."""
     taken = copies_taken(spark, docs, weights, max_repeats).where("copies > 0")
-    return taken.select("document", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("document.*")
+    return taken.select("document", F.explode_outer(F.sequence(F.lit(1), F.col("copies")))).select("document.*")

@@ -23,7 +23,7 @@ def words(text: Column) -> Column:
 
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def staged(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
