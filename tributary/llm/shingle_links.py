@@ -9,9 +9,12 @@ alike.  Segments with shingles common in the corpus go last in that order and
 are seldom used.  Sets of up to six shingles are one segment, matched by their
 neighbourhood of one deletion.  Every candidate pair is verified on the texts.
 
-Equal sets form a class and are compared once.  Where many classes share a
-segment, each is first compared with two others; only classes that this leaves
-in different components are compared in full.
+Equal sets form a class and are compared once.  Each set has a sketch, the
+parities of its hashed shingles; as two sketches differ in no more bits than the
+sets have differing shingles, most false candidates end there, without their
+texts.  Where many classes share a segment, each is first compared with two
+others; only sets that this leaves in different components meet all others of
+their family, in blocks and by sketch.
 """
 
 from __future__ import annotations
@@ -35,6 +38,8 @@ TEXTS_AT_ONCE = 1 << 12
 COMMON_SHINGLES = 50_000
 #: Sets of at most this size are matched whole, less one shingle.
 SMALL = 6
+#: Sets of one family whose sketches are compared in one task.
+FAMILY_BLOCK = 2048
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -72,13 +77,40 @@ def set_codes(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return mix(_sums(mix(codes), counts) + counts.astype(np.uint64)).view(np.int64)
 
 
+def parity_sketches(codes: np.ndarray, counts: np.ndarray) -> list[bytes]:
+    """A bit for each of 2**k hash values, odd or even by the set's shingles there; 4 to 8 bits a shingle."""
+    bits = np.maximum(64, 4 << np.frexp(np.maximum(counts, 1) - 0.5)[1].astype(np.int64))
+    first = np.cumsum(bits) - bits
+    at = np.repeat(first, counts) + (mix(codes) & np.repeat(bits - 1, counts).astype(np.uint64)).astype(np.int64)
+    packed = np.packbits(np.bincount(at, minlength=int(bits.sum())) & 1, bitorder="little").tobytes()
+    return [packed[a : a + b] for a, b in zip((first // 8).tolist(), (bits // 8).tolist())]
+
+
+def may_be_similar(a: tuple[int, int, int], b: tuple[int, int, int]) -> bool:
+    """Whether two sets, each as (size, bits, sketch), can reach a similarity of 3/4."""
+    if 4 * min(a[0], b[0]) < 3 * max(a[0], b[0]):
+        return False
+    (_, bits, x), (_, fewer, y) = (a, b) if a[1] >= b[1] else (b, a)
+    while bits > fewer:  # parities for half as many hash values
+        bits //= 2
+        x = (x >> bits) ^ (x & ((1 << bits) - 1))
+    return 7 * (x ^ y).bit_count() <= a[0] + b[0]
+
+
+def _sketched(sizes: pa.Array, sketches: pa.Array) -> list[tuple[int, int, int]]:
+    return [(n, 8 * len(s), int.from_bytes(s, "little")) for n, s in zip(sizes.to_pylist(), sketches.to_pylist())]
+
+
 def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, row, n, set) of every text."""
+    """(doc_id, row, n, set, sketch) of every text."""
     for part in _pieces(batches):
         codes, counts = shingle_sets(part.column("text"))
         yield pa.record_batch(
-            [part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()), set_codes(codes, counts)],
-            ["doc_id", "row", "n", "set"],
+            [
+                part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()), set_codes(codes, counts),
+                pa.array(parity_sketches(codes, counts), pa.binary()),
+            ],
+            ["doc_id", "row", "n", "set", "sketch"],
         )
 
 
@@ -159,16 +191,11 @@ def mark_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray, cost_of: np
             )
 
 
-def _similar_sizes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return 4 * np.minimum(a, b) >= 3 * np.maximum(a, b)
-
-
 def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From rows sorted by mark, size and set: pairs (a, b) to verify and rows of crowded marks.
+    """(a, b, crowded): pairs to verify, from rows sorted by mark, size and set.
 
     Each set is paired with the one before it and the first of its mark.  With up
-    to three sets these are all pairs; the rows of larger marks are returned
-    too, with ``mark`` set.
+    to three sets these are all pairs; pairs of larger marks are ``crowded``.
     """
     held = None
     for batch in batches:
@@ -196,35 +223,36 @@ def _different(table: np.ndarray) -> np.ndarray:
 def _paired(table: np.ndarray) -> pa.RecordBatch:
     mark, n, name = table
     first = np.searchsorted(mark, mark)
-    here = np.arange(len(mark))
-    pairs = []
+    crowded = np.searchsorted(mark, mark, "right") - first > 3
+    here, pairs = np.arange(len(mark)), []
     for other, ok in ((here - 1, here > first), (first, here > first + 1)):
-        ok = ok & _similar_sizes(n, n[other]) if len(n) else ok
-        pairs.append(np.stack([name[ok], name[other[ok]]]))
-    a, b = np.concatenate(pairs, axis=1)
-    size = np.searchsorted(mark, mark, "right") - first
-    crowd = size > 3
-    return pa.record_batch(
-        [
-            pa.array(np.r_[np.minimum(a, b), name[crowd]]),
-            pa.array(np.r_[np.maximum(a, b), n[crowd]]),
-            pa.array(np.r_[np.zeros(len(a), np.int64), mark[crowd]], mask=np.r_[np.ones(len(a), bool), np.zeros(crowd.sum(), bool)]),
-        ],
-        ["a", "b", "mark"],
-    )
+        ok = ok & (4 * n[other] >= 3 * n) if len(n) else ok
+        pairs.append(np.stack([name[ok], name[other[ok]], crowded[ok]]))
+    a, b, crowded = np.concatenate(pairs, axis=1)
+    return pa.record_batch([np.minimum(a, b), np.maximum(a, b), pa.array(crowded > 0)], ["a", "b", "crowded"])
 
 
-def pair_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs (a, b) of sets that share a mark but no component, from rows sorted by mark and size."""
-    held = []
+def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (a, b) that their sizes and sketches do not rule out."""
     for batch in batches:
-        for row in zip(*(batch.column(c).to_numpy().tolist() for c in ("mark", "n", "set", "component"))):
-            held = [h for h in held if h[0] == row[0] and 4 * h[1] >= 3 * row[1]]
-            others = [h[2] for h in held if h[3] != row[3]]
-            held.append(row)
-            if others:
-                low, high = np.minimum(others, row[2]), np.maximum(others, row[2])
-                yield pa.record_batch([low, high], ["a", "b"])
+        left = _sketched(batch.column("n"), batch.column("sketch"))
+        right = _sketched(batch.column("other_n"), batch.column("other_sketch"))
+        yield batch.select(["a", "b"]).filter(pa.array(map(may_be_similar, left, right), pa.bool_()))
+
+
+def pair_components(family: pa.Table) -> pa.Table:
+    """Likely pairs between the components of a family, within one pair of its blocks."""
+    rows = list(zip(*(family.column(c).to_pylist() for c in ("set", "component", "block")),
+                    _sketched(family.column("n"), family.column("sketch"))))
+    low, high = family.column("low")[0].as_py(), family.column("high")[0].as_py()
+    left, right = ([r for r in rows if r[2] == block] for block in (low, high))
+    found = [
+        (min(a, b), max(a, b))
+        for a, one, _, x in left
+        for b, two, _, y in right
+        if one != two and (low < high or a < b) and may_be_similar(x, y)
+    ]
+    return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
 
 
 def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -252,7 +280,7 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     does; it is null without shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), whole_text().alias("text"))
-    sets = staged(spark, texts.mapInArrow(name_sets, "doc_id long, row long, n long, set long"), "shingle-sets")
+    sets = staged(spark, texts.mapInArrow(name_sets, "doc_id long, row long, n long, set long, sketch binary"), "shingle-sets")
     top = (
         texts.select("text").mapInArrow(frequent_shingles, "shingle long, n long")
         .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
@@ -261,18 +289,21 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     common = top["shingle"].to_numpy(np.int64).astype(np.uint64)
     cost = 1 + np.log2(np.maximum(top["n"].to_numpy(float), 1)).astype(np.uint64)
 
-    found = staged(
+    pairs = staged(
         spark,
         texts.select("text")
         .mapInArrow(lambda batches: mark_sets(batches, common, cost), "mark long, n int, set long")
         .repartition("mark").sortWithinPartitions("mark", "n", "set")
-        .mapInArrow(pair_neighbours, "a long, b long, mark long"),
+        .mapInArrow(pair_neighbours, "a long, b long, crowded boolean")
+        .groupBy("a", "b").agg(F.max("crowded").alias("crowded")),
         "set-pairs",
     )
-    one_of_each = sets.where("n > 0").groupBy("set").agg(F.min(F.struct("doc_id", "row")).alias("of")).select("set", "of.*")
+    one_of_each = sets.where("n > 0").groupBy("set").agg(
+        F.min(F.struct("doc_id", "row", "n", "sketch")).alias("of")
+    ).select("set", "of.*")
 
     def verified(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(one_of_each, "set")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(one_of_each.drop("n", "sketch"), "set")
         known = texts.join(wanted, [texts.doc_id.eqNullSafe(wanted.doc_id), texts.row == wanted.row]).select("set", "text")
         known = known.dropDuplicates(["set"])
         left = pairs.join(known.select(F.col("set").alias("a"), "text"), "a")
@@ -283,23 +314,38 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
             "links",
         )
 
-    links = verified(found.where("mark is null").select("a", "b").distinct())
+    sketches = one_of_each.select("set", "n", "sketch")
+    likely = staged(
+        spark,
+        pairs.join(sketches.withColumnRenamed("set", "a"), "a")
+        .join(sketches.toDF("b", "other_n", "other_sketch"), "b")
+        .mapInArrow(likely_pairs, "a long, b long"),
+        "likely-pairs",
+    )
+    links = verified(likely)
     components = connected_components(spark, links)
-    crowds = found.where("mark is not null").select(F.col("a").alias("set"), F.col("b").alias("n"), "mark")
-    labelled = crowds.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
+
+    # A family holds all sets that marks connect; only crowded marks leave pairs in it uncompared.
+    families = connected_components(spark, pairs).select(F.col("node").alias("set"), F.col("component").alias("family"))
+    crowded = families.join(pairs.where("crowded").select(F.col("a").alias("set")).distinct(), "set").select("family").distinct()
+    relatives = families.join(crowded, "family").join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
-    torn = labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    torn = relatives.groupBy("family").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks")
+    ).where("low < high").select("family", "blocks")
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     rest = staged(
         spark,
-        labelled.join(torn.select("mark"), "mark").select("mark", "n", "set", "component")
-        .repartition("mark").sortWithinPartitions("mark", "n", "set")
-        .mapInArrow(pair_components, "a long, b long").distinct(),
-        "set-pairs-left",
+        relatives.join(torn, "family").join(sketches, "set")
+        .select("*", F.pmod(F.col("set"), F.col("blocks")).alias("block"), other.alias("other"))
+        .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .groupBy("family", "low", "high").applyInArrow(pair_components, "a long, b long")
+        .join(likely, ["a", "b"], "left_anti"),
+        "likely-pairs",
     )
     if not rest.isEmpty():
-        links = links.union(verified(rest))
-        components = connected_components(spark, links)
+        components = connected_components(spark, links.union(verified(rest)))
 
     members = sets.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "set"))
