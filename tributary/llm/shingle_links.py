@@ -13,8 +13,7 @@ Equal sets form a class and are compared once.  Each set has a sketch, the
 parities of its hashed shingles; as two sketches differ in no more bits than the
 sets have differing shingles, most false candidates end there, without their
 texts.  Where many classes share a segment, each is first compared with two
-others; only sets that this leaves in different components meet all others of
-their family, in blocks and by sketch.
+others; only sets that this leaves in different components are compared in full.
 """
 
 from __future__ import annotations
@@ -38,8 +37,6 @@ TEXTS_AT_ONCE = 1 << 12
 COMMON_SHINGLES = 50_000
 #: Sets of at most this size are matched whole, less one shingle.
 SMALL = 6
-#: Sets of one family whose sketches are compared in one task.
-FAMILY_BLOCK = 2048
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -192,10 +189,11 @@ def mark_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray, cost_of: np
 
 
 def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(a, b, crowded): pairs to verify, from rows sorted by mark, size and set.
+    """From rows sorted by mark, size and set: pairs (a, b) to verify and rows of crowded marks.
 
     Each set is paired with the one before it and the first of its mark.  With up
-    to three sets these are all pairs; pairs of larger marks are ``crowded``.
+    to three sets these are all pairs; the rows of larger marks are returned
+    too, with ``mark`` set.
     """
     held = None
     for batch in batches:
@@ -223,13 +221,22 @@ def _different(table: np.ndarray) -> np.ndarray:
 def _paired(table: np.ndarray) -> pa.RecordBatch:
     mark, n, name = table
     first = np.searchsorted(mark, mark)
-    crowded = np.searchsorted(mark, mark, "right") - first > 3
-    here, pairs = np.arange(len(mark)), []
+    here = np.arange(len(mark))
+    pairs = []
     for other, ok in ((here - 1, here > first), (first, here > first + 1)):
         ok = ok & (4 * n[other] >= 3 * n) if len(n) else ok
-        pairs.append(np.stack([name[ok], name[other[ok]], crowded[ok]]))
-    a, b, crowded = np.concatenate(pairs, axis=1)
-    return pa.record_batch([np.minimum(a, b), np.maximum(a, b), pa.array(crowded > 0)], ["a", "b", "crowded"])
+        pairs.append(np.stack([name[ok], name[other[ok]]]))
+    a, b = np.concatenate(pairs, axis=1)
+    size = np.searchsorted(mark, mark, "right") - first
+    crowd = size > 3
+    return pa.record_batch(
+        [
+            pa.array(np.r_[np.minimum(a, b), name[crowd]]),
+            pa.array(np.r_[np.maximum(a, b), n[crowd]]),
+            pa.array(np.r_[np.zeros(len(a), np.int64), mark[crowd]], mask=np.r_[np.ones(len(a), bool), np.zeros(crowd.sum(), bool)]),
+        ],
+        ["a", "b", "mark"],
+    )
 
 
 def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -240,19 +247,19 @@ def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(map(may_be_similar, left, right), pa.bool_()))
 
 
-def pair_components(family: pa.Table) -> pa.Table:
-    """Likely pairs between the components of a family, within one pair of its blocks."""
-    rows = list(zip(*(family.column(c).to_pylist() for c in ("set", "component", "block")),
-                    _sketched(family.column("n"), family.column("sketch"))))
-    low, high = family.column("low")[0].as_py(), family.column("high")[0].as_py()
-    left, right = ([r for r in rows if r[2] == block] for block in (low, high))
-    found = [
-        (min(a, b), max(a, b))
-        for a, one, _, x in left
-        for b, two, _, y in right
-        if one != two and (low < high or a < b) and may_be_similar(x, y)
-    ]
-    return pa.table({"a": [a for a, _ in found], "b": [b for _, b in found]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+def pair_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All pairs (a, b) of sets that share a mark but no component, from rows sorted by mark and size."""
+    held: list[tuple[int, ...]] = []
+    for batch in batches:
+        found: list[tuple[int, int]] = []
+        for row in zip(*(batch.column(c).to_numpy().tolist() for c in ("mark", "n", "set", "component"))):
+            if held and held[0][0] != row[0]:
+                held = []
+            held = [h for h in held if 4 * h[1] >= 3 * row[1]] if held and 4 * held[0][1] < 3 * row[1] else held
+            found += [(h[2], row[2]) for h in held if h[3] != row[3]]
+            held.append(row)
+        pairs = np.unique(np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1), axis=0)
+        yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
 def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -289,13 +296,12 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     common = top["shingle"].to_numpy(np.int64).astype(np.uint64)
     cost = 1 + np.log2(np.maximum(top["n"].to_numpy(float), 1)).astype(np.uint64)
 
-    pairs = staged(
+    found = staged(
         spark,
         texts.select("text")
         .mapInArrow(lambda batches: mark_sets(batches, common, cost), "mark long, n int, set long")
         .repartition("mark").sortWithinPartitions("mark", "n", "set")
-        .mapInArrow(pair_neighbours, "a long, b long, crowded boolean")
-        .groupBy("a", "b").agg(F.max("crowded").alias("crowded")),
+        .mapInArrow(pair_neighbours, "a long, b long, mark long"),
         "set-pairs",
     )
     one_of_each = sets.where("n > 0").groupBy("set").agg(
@@ -315,37 +321,30 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         )
 
     sketches = one_of_each.select("set", "n", "sketch")
-    likely = staged(
-        spark,
-        pairs.join(sketches.withColumnRenamed("set", "a"), "a")
-        .join(sketches.toDF("b", "other_n", "other_sketch"), "b")
-        .mapInArrow(likely_pairs, "a long, b long"),
-        "likely-pairs",
-    )
-    links = verified(likely)
-    components = connected_components(spark, links)
 
-    # A family holds all sets that marks connect; only crowded marks leave pairs in it uncompared.
-    families = connected_components(spark, pairs).select(F.col("node").alias("set"), F.col("component").alias("family"))
-    crowded = families.join(pairs.where("crowded").select(F.col("a").alias("set")).distinct(), "set").select("family").distinct()
-    relatives = families.join(crowded, "family").join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
+    def linked(pairs: DataFrame) -> DataFrame:
+        likely = (
+            pairs.join(sketches.withColumnRenamed("set", "a"), "a")
+            .join(sketches.toDF("b", "other_n", "other_sketch"), "b")
+            .mapInArrow(likely_pairs, "a long, b long")
+        )
+        return verified(staged(spark, likely, "likely-pairs"))
+
+    links = linked(found.where("mark is null").select("a", "b").distinct())
+    components = connected_components(spark, links)
+    crowds = found.where("mark is not null").select(F.col("a").alias("set"), F.col("b").alias("n"), "mark")
+    labelled = crowds.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
-    torn = relatives.groupBy("family").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.ceil(F.count("*") / FAMILY_BLOCK).alias("blocks")
-    ).where("low < high").select("family", "blocks")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    rest = staged(
-        spark,
-        relatives.join(torn, "family").join(sketches, "set")
-        .select("*", F.pmod(F.col("set"), F.col("blocks")).alias("block"), other.alias("other"))
-        .select("*", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
-        .groupBy("family", "low", "high").applyInArrow(pair_components, "a long, b long")
-        .join(likely, ["a", "b"], "left_anti"),
-        "likely-pairs",
+    torn = labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    left = (
+        labelled.join(torn.select("mark"), "mark").select("mark", "n", "set", "component")
+        .repartition("mark").sortWithinPartitions("mark", "n", "set")
+        .mapInArrow(pair_components, "a long, b long").distinct()
     )
-    if not rest.isEmpty():
-        components = connected_components(spark, links.union(verified(rest)))
+    more = linked(left)
+    if not more.isEmpty():
+        components = connected_components(spark, links.union(more))
 
     members = sets.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.when(F.col("n") > 0, F.coalesce("component", "set"))
