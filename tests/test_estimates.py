@@ -13,6 +13,12 @@ from tributary.schemas import CUSTOMER
 from tributary.sources.tables import read_table
 
 
+def test_sketch_error_is_small_for_groups_of_any_size(spark):
+    users = spark.range(9000).selectExpr("id", "explode(array(1, 9, 100, 9000)) as n").where("id < n")
+    got = dict(users.groupBy("n").agg(approx.sketched_count_distinct("id", 12)).collect())
+    assert all(abs(got[n] - n) <= 0.05 * n for n in (1, 9, 100, 9000))
+
+
 def test_distinct_listener_estimates_within_bounds(spark):
     folder = data_dir("sf0.01")
     events = read_table(spark, folder, "listen_events")
@@ -20,10 +26,6 @@ def test_distinct_listener_estimates_within_bounds(spark):
     got = {(r.artist, r.song): r.approx_listeners for r in approx.approx_distinct_listeners_per_song(events).collect()}
     assert set(got) == set(exact)
     assert all(abs(got[k] - exact[k]) <= 0.10 * exact[k] for k in exact)
-    # The sketch alone (no exact recount) stays within the bound on large groups.
-    sketched = {(r.artist, r.song): r.approx_listeners
-                for r in approx.approx_distinct_listeners_per_song(events, exact_below=0).collect()}
-    assert all(abs(sketched[k] - exact[k]) <= 0.10 * exact[k] for k in exact if exact[k] >= 100)
     daily_exact = dict(duck(folder).execute(approx.EXACT_DAILY_ACTIVE_LISTENERS_SQL).fetchall())
     daily = {r.day: r.approx_active_users for r in approx.approx_daily_active_listeners(events).collect()}
     assert set(daily) == set(daily_exact)

@@ -151,11 +151,17 @@ def test_lookups_return_rows_in_clustering_order(spark):
     assert len(users) > 1 and users == sorted(users)
 
 
-def test_bucket_count_follows_input_size_within_shuffle_partitions(spark):
+def test_lookup_reads_few_of_the_table_files(spark, scratch):
     from tests.conftest import data_dir
-
-    log = f"{data_dir('sf0.01')}/listen_events.parquet"
-    assert keyed.buckets_for(spark, log) == 1
-    limit = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    assert keyed.buckets_for(spark, log, bytes_per_bucket=1024) == limit
-    assert 1 < keyed.buckets_for(spark, log, bytes_per_bucket=256 * 1024) <= limit
+    from tributary.jobs import keyed as keyed_jobs
+    from tributary.sources.tables import read_table
+
+    events = read_table(spark, data_dir("sf0.01"), "listen_events")
+    table = keyed_jobs.build_session_item_table(spark, events, f"{scratch}/items")
+    stored = spark.read.parquet(table.path)
+    assert stored.select("bucket").distinct().count() > 32
+    key = stored.select(*table.partition_key).first().asDict()
+    assert keyed.lookup(spark, table, **key).count()
+    bucket = stored.where(" and ".join(f"{c} = {v!r}" for c, v in key.items())).select("bucket").first()[0]
+    read = spark.read.parquet(table.path).where(f"bucket = {bucket}").select("_metadata.file_path").distinct().count()
+    assert 0 < read < len(stored.inputFiles()) / 8

@@ -18,44 +18,36 @@ from tributary.sinks.files import read_quoted_csv, write_quoted_csv
 from tributary.sources.tables import read_table
 
 
-def default_buckets(spark: SparkSession, tables_dir: str | None = None) -> int:
-    """Buckets for a play table: sized to the landed log when its folder is
-    known, else one per shuffle partition."""
-    if tables_dir is None:
-        return int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return keyed.buckets_for(spark, f"{tables_dir.rstrip('/')}/listen_events.parquet")
-
-
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "listen_events")
 
 
 def build_session_item_table(
-    spark: SparkSession, events: DataFrame, path: str, buckets: int | None = None
+    spark: SparkSession, events: DataFrame, path: str, buckets: int = keyed.DEFAULT_BUCKETS
 ) -> keyed.KeyedTable:
     pk, ck = plays.SESSION_ITEM_LAYOUT
     return keyed.write_keyed_table(
-        spark, plays.session_item_rows(events), path, pk, ck, buckets or default_buckets(spark),
+        spark, plays.session_item_rows(events), path, pk, ck, buckets,
         order=plays.WRITE_ORDER,
     )
 
 
 def build_user_session_table(
-    spark: SparkSession, events: DataFrame, path: str, buckets: int | None = None
+    spark: SparkSession, events: DataFrame, path: str, buckets: int = keyed.DEFAULT_BUCKETS
 ) -> keyed.KeyedTable:
     pk, ck = plays.USER_SESSION_LAYOUT
     return keyed.write_keyed_table(
-        spark, plays.user_session_rows(events), path, pk, ck, buckets or default_buckets(spark),
+        spark, plays.user_session_rows(events), path, pk, ck, buckets,
         order=plays.WRITE_ORDER,
     )
 
 
 def build_song_listener_table(
-    spark: SparkSession, events: DataFrame, path: str, buckets: int | None = None
+    spark: SparkSession, events: DataFrame, path: str, buckets: int = keyed.DEFAULT_BUCKETS
 ) -> keyed.KeyedTable:
     pk, ck = plays.SONG_LISTENER_LAYOUT
     return keyed.write_keyed_table(
-        spark, plays.song_listener_rows(events), path, pk, ck, buckets or default_buckets(spark),
+        spark, plays.song_listener_rows(events), path, pk, ck, buckets,
         order=plays.WRITE_ORDER,
     )
 
@@ -75,21 +67,21 @@ def write_play_extract_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def plays_by_session_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed table: what played at (sessionId, itemInSession)."""
     table = build_session_item_table(spark, _events(spark, tables_dir), run_dir(spark, "plays_by_session_item"),
-                                     default_buckets(spark, tables_dir))
+                                     keyed.DEFAULT_BUCKETS)
     return keyed.read_keyed_table(spark, table)
 
 
 def plays_by_user_session(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed table: plays of (userId, sessionId) by itemInSession."""
     table = build_user_session_table(spark, _events(spark, tables_dir), run_dir(spark, "plays_by_user_session"),
-                                     default_buckets(spark, tables_dir))
+                                     keyed.DEFAULT_BUCKETS)
     return keyed.read_keyed_table(spark, table)
 
 
 def listeners_by_song(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Keyed table: listeners of a song title by user id."""
     table = build_song_listener_table(spark, _events(spark, tables_dir), run_dir(spark, "listeners_by_song"),
-                                      default_buckets(spark, tables_dir))
+                                      keyed.DEFAULT_BUCKETS)
     return keyed.read_keyed_table(spark, table)
 
 
@@ -100,7 +92,7 @@ def lookup_session_item(
     lowest key present in the log is looked up."""
     events = _events(spark, tables_dir)
     table = build_session_item_table(spark, events, run_dir(spark, "plays_by_session_item"),
-                                     default_buckets(spark, tables_dir))
+                                     keyed.DEFAULT_BUCKETS)
     if session is None or item is None:
         first = keyed.read_keyed_table(spark, table).agg(F.min(F.struct("sessionId", "itemInSession"))).first()[0]
         session, item = (first["sessionId"], first["itemInSession"]) if first else (0, 0)
@@ -116,7 +108,7 @@ def lookup_user_session(
     (user, session) with the most plays is looked up."""
     events = _events(spark, tables_dir)
     table = build_user_session_table(spark, events, run_dir(spark, "plays_by_user_session"),
-                                     default_buckets(spark, tables_dir))
+                                     keyed.DEFAULT_BUCKETS)
     if user is None or session is None:
         top = (
             keyed.read_keyed_table(spark, table).groupBy("userId", "sessionId").count()
@@ -135,7 +127,7 @@ def lookup_song_listeners(spark: SparkSession, tables_dir: str, title: str | Non
     title with the most listeners is looked up."""
     events = _events(spark, tables_dir)
     table = build_song_listener_table(spark, events, run_dir(spark, "listeners_by_song"),
-                                      default_buckets(spark, tables_dir))
+                                      keyed.DEFAULT_BUCKETS)
     if title is None:
         top = (
             keyed.read_keyed_table(spark, table).groupBy("song").count()

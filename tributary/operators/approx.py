@@ -1,24 +1,17 @@
 """Sketch-based estimates: distinct listeners and plays-per-session quantiles.
 
-HyperLogLog++ (``approx_count_distinct``) keeps a fixed-size register array
-per group instead of the set of users, and ``percentile_approx`` keeps a
-bounded summary per group; both merge partial results from every task, so
-neither needs the values of a group in one place.
-
-A sketch's relative error is only small for large groups: with a handful of
-users a single register collision is already off by more than 10%.
-Distinct counts are therefore hybrid: groups whose sketch estimate is below
-``exact_below`` are recounted exactly (a semi-join to those groups, then a
-two-phase distinct count), where (group, user) pairs are cheaper than the
-sketch anyway; larger groups keep the sketch, whose error at that size is
-many standard deviations inside the bound.
+A HyperLogLog sketch holds a fixed number of registers per group instead of the
+set of users, and ``percentile_approx`` keeps a bounded summary per group; both
+merge partial results from every task, so neither needs the values of a group in
+one place.  The sketch keeps the first few values of a group as they are, so its
+relative error is also small for groups of a few users.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tributary.functions.time import epoch_ms_to_date
@@ -26,41 +19,22 @@ from tributary.operators.dedup import distinct_events
 from tributary.operators.star import song_plays
 
 
-def hybrid_count_distinct(
-    df: DataFrame, keys: Sequence[str], value: str, name: str, rsd: float, exact_below: int
-) -> DataFrame:
-    """(keys..., name): distinct non-NULL ``value`` per group, estimated by
-    HyperLogLog++ for large groups and counted exactly for small ones."""
-    keys = list(keys)
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(value, rsd).alias("_est"))
-    small = est.where(F.col("_est") < F.lit(exact_below)).select(*keys)
-    exact = (
-        df.select(*keys, value)
-        .join(small, keys, "left_semi")
-        .distinct()
-        .groupBy(*keys)
-        .agg(F.count(value).alias("_exact"))
-    )
-    return est.join(exact, keys, "left").select(
-        *keys, F.coalesce("_exact", "_est").cast("double").alias(name)
-    )
+def sketched_count_distinct(value: str, size: int) -> Column:
+    """Estimated distinct non-NULL values of a group, from 2**size registers."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, size)), F.lit(0)).cast("double")
 
 
-def approx_distinct_listeners_per_song(
-    events: DataFrame, rsd: float = 0.02, exact_below: int = 5000
-) -> DataFrame:
+def approx_distinct_listeners_per_song(events: DataFrame, size: int = 12) -> DataFrame:
     """Estimated distinct users per played (artist, song); a song whose plays
     carry no user id gets 0."""
     plays = song_plays(events).where(F.col("artist").isNotNull() & F.col("song").isNotNull())
-    return hybrid_count_distinct(plays, ["artist", "song"], "userId", "approx_listeners", rsd, exact_below)
+    return plays.groupBy("artist", "song").agg(sketched_count_distinct("userId", size).alias("approx_listeners"))
 
 
-def approx_daily_active_listeners(events: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
+def approx_daily_active_listeners(events: DataFrame, size: int = 14) -> DataFrame:
     """Estimated distinct logged-in users active per day (every page)."""
-    active = events.where(F.col("userId").isNotNull()).select(
-        epoch_ms_to_date("ts").alias("day"), "userId"
-    )
-    return hybrid_count_distinct(active, ["day"], "userId", "approx_active_users", rsd, exact_below)
+    active = events.where(F.col("userId").isNotNull()).groupBy(epoch_ms_to_date("ts").alias("day"))
+    return active.agg(sketched_count_distinct("userId", size).alias("approx_active_users"))
 
 
 def plays_per_session(events: DataFrame) -> DataFrame:

@@ -8,7 +8,8 @@ smallest label among its serials; a label also jumps to its own label
 (pointer jumping), which shortens long chains.  A round is a few grouped
 aggregations and joins, and its result is checkpointed to the shared work
 folder, so the plan stays small however many rounds run and a lost executor
-recomputes only the last round.  Iteration stops when no label changes.
+recomputes only the last round.  Labels only ever
+decrease, so the iteration ends, when no label changes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tributary.session import work_root
 
 
-def customer_identity_clusters(spark: SparkSession, customers: DataFrame, max_rounds: int = 200) -> DataFrame:
+def customer_identity_clusters(spark: SparkSession, customers: DataFrame) -> DataFrame:
     """(email, cluster_id = smallest email of its cluster, cluster_size)."""
     work_root(spark)  # checkpoints need the shared folder
     emails = customers.where(F.col("email").isNotNull()).select("email").distinct()
@@ -30,7 +31,7 @@ def customer_identity_clusters(spark: SparkSession, customers: DataFrame, max_ro
         .checkpoint()
     )
     labels = emails.select("email", F.col("email").alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_serial = edges.join(labels, "email").groupBy("serialNumber").agg(F.min("label").alias("_s"))
         proposed = edges.join(per_serial, "serialNumber").groupBy("email").agg(F.min("_s").alias("_p"))
         stepped = labels.join(proposed, "email", "left").select(
@@ -52,8 +53,6 @@ def customer_identity_clusters(spark: SparkSession, customers: DataFrame, max_ro
         labels = nxt
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "email", F.col("label").alias("cluster_id"), "cluster_size"

@@ -56,19 +56,16 @@ def scan_json_lines(
     spark: SparkSession,
     paths: str | Sequence[str],
     schema: StructType | None = None,
-    sampling_ratio: float = 1.0,
 ) -> DataFrame:
     """Read one JSON object per line from every file under ``paths``.
 
     Without ``schema`` the schema is inferred from the data (whole numbers
-    become bigint, numbers with fractions double); ``sampling_ratio`` below
-    1 trades inference accuracy for a cheaper inference pass.
+    become bigint, numbers with fractions double); all lines count, so
+    a rare column is not missed.
     """
     reader = spark.read.option("multiLine", False).option("recursiveFileLookup", True)
     if schema is not None:
         reader = reader.schema(schema)
-    else:
-        reader = reader.option("samplingRatio", sampling_ratio)
     return reader.json(list(paths) if not isinstance(paths, str) else paths)
 
 
