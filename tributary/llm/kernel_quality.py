@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.llm.language_divergence import text_profiles
+from tributary.llm.text import staged
 
 FEATURES = 256
 PARTITIONS = 16
@@ -142,7 +143,8 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> D
     Null and empty texts are scored like others; rows with equal or null
     doc_ids each count for themselves.
     """
-    model = fit_quality(text_statistics(docs, F.col("doc_id")), labels)
+    statistics = staged(docs.sparkSession, text_statistics(docs, F.col("doc_id")), "text-statistics")
+    model = fit_quality(statistics, labels)
     document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     known = text_statistics(docs, document)
 
