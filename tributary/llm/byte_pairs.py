@@ -79,27 +79,29 @@ class BytePairs:
         self.ids = np.zeros(1 << 20, np.uint32)
         self.ends = np.zeros(1 << 18, np.int64)
 
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text as the library gives them; character offsets are not worked out."""
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def _learn(self, codes: list[int], pieces: list[bytes]) -> None:
         """Encode new pieces: plain ones together, with a line feed after each."""
-        plain = [PLAIN_PIECE.fullmatch(p) is not None for p in pieces]
-        together = b"\n".join(p for p, ok in zip(pieces, plain) if ok)
-        ids = np.array(self.tokenizer.encode(together.decode(), add_special_tokens=False).ids, np.uint32)
-        runs = iter(np.split(ids, np.flatnonzero(ids == self.line_feed)))
-        strip = 0
-        for code, piece, ok in zip(codes, pieces, plain):
-            if ok:
-                run, strip = next(runs)[strip:], 1
-            else:
-                run = np.array(self.tokenizer.encode(piece.decode(), add_special_tokens=False).ids, np.uint32)
-            n = len(self.known) + 1
-            end = self.ends[n - 1] + len(run)
-            if n >= len(self.ends):
-                self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
-            while end > len(self.ids):
-                self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ids[end - len(run) : end] = run
-            self.ends[n] = end
-            self.known[code] = n
+        plain, others = {}, {}
+        for code, piece in zip(codes, pieces):
+            (plain if PLAIN_PIECE.fullmatch(piece) else others)[code] = piece
+        (together,) = self._ids([b"".join(p + b"\n" for p in plain.values()).decode()])
+        feed = together == self.line_feed
+        runs = self._ids([p.decode() for p in others.values()])
+        ids = np.concatenate([together[~feed], *runs])
+        lengths = np.concatenate([np.diff(np.flatnonzero(feed), prepend=-1) - 1, [len(r) for r in runs]])
+        n = len(self.known)
+        ends = self.ends[n] + np.cumsum(lengths, dtype=np.int64)
+        while n + len(ends) >= len(self.ends):
+            self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
+        while ends[-1] > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
+        self.ids[self.ends[n] : ends[-1]] = ids
+        self.ends[n + 1 : n + 1 + len(ends)] = ends
+        self.known.update(zip([*plain, *others], range(n + 1, n + 1 + len(ends))))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets where each text's ids begin."""
