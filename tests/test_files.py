@@ -15,6 +15,7 @@ from tributary.schemas import CUSTOMER, EVENT_CSV, STAGING_EVENTS, STAGING_SONGS
 from tributary.sinks.files import compact_zone, read_quoted_csv, write_quoted_csv
 from tributary.sinks.tables import load_table, reset_tables
 from tributary.sources import files
+from tributary.streaming.runner import drain_to_files, file_stream
 
 CSV_HEADER = ",".join(f.name for f in EVENT_CSV.fields)
 
@@ -142,3 +143,40 @@ def test_scanning_several_batches_keeps_repeated_rows(spark, scratch):
                                    '{"user": "v@x", "timeStamp": 2, "x": 1.5, "y": 0.0, "z": -1.0}\n')
     both = files.scan_json_lines(spark, [f"{scratch}/d1", f"{scratch}/d2"], ACCELEROMETER)
     assert both.count() == 3 and both.distinct().count() == 2
+
+
+@pytest.mark.parametrize("line", [
+    '[{"song_id": "A"}, {"song_id": "B"}]', "[]", '{"song_id": "A"}{"song_id": "B"}', '{"song_id": "A"}, {"song_id": "B"}',
+    '{"song_id": "A"} rest', '{"song_id": "A"', "7", "null",
+])
+def test_a_line_that_is_not_one_object_fails_every_reader(spark, scratch, line):
+    # Deliberately broken lines, made up for this test.
+    _write(f"{scratch}/in/a.json", '{"song_id": "S"}\n\n' + line + "\n")
+    schema = StructType([STAGING_SONGS["song_id"]])
+    table = f"broken_{abs(hash(line))}"
+    readers = [
+        lambda: files.load_json_by_name(spark, f"{scratch}/in", schema),
+        lambda: files.load_json_by_paths(spark, f"{scratch}/in", ["$.song_id"], schema),
+        lambda: files.load_json_by_paths(spark, f"{scratch}/in", ["$.song_id[0]"], schema),
+        lambda: files.external_json_table(spark, table, f"{scratch}/in", schema),
+    ]
+    for read in readers:
+        with pytest.raises(Exception):
+            read().count()
+    with pytest.raises(Exception):
+        drain_to_files(file_stream(spark, f"{scratch}/in", schema), f"{scratch}/out", f"{scratch}/state")
+
+
+def test_quoted_csv_keeps_line_breaks(spark, scratch):
+    df = spark.createDataFrame([("a\nb", 1), ('c"\r\n,d', 2)], "s string, n int")
+    write_quoted_csv(df, scratch)
+    assert sorted(tuple(r) for r in read_quoted_csv(spark, scratch, df.schema).collect()) == [("a\nb", 1), ('c"\r\n,d', 2)]
+
+
+def test_not_null_stops_an_append_before_the_table_changes(spark, scratch):
+    schema = StructType([STAGING_EVENTS["ts"], STAGING_EVENTS["song"]])
+    (table,) = reset_tables(spark, "not_null_test", scratch, {"plays": schema})
+    load_table(spark.createDataFrame([(1, None)], schema), table, not_null=["ts"])
+    with pytest.raises(Exception, match="NOT NULL violated"):
+        load_table(spark.createDataFrame([(2, "a"), (None, "b")], schema), table, not_null=["ts"])
+    assert [r.ts for r in spark.table(table).collect()] == [1]

@@ -1,10 +1,14 @@
-"""Column mapping and the Python-predicate filter."""
+"""Column mapping, the Python-predicate filter, number parsing and check reports."""
 
 from __future__ import annotations
 
+import pytest
+
 from tributary.functions.conform import apply_mapping
+from tributary.operators.plays import cast_play_columns
+from tributary.operators.quality import DataQualityError, check_not_empty
 from tributary.operators.row_filter import filter_with_python
-from tributary.schemas import CUSTOMER
+from tributary.schemas import CUSTOMER, PLAY_EXTRACT_COLUMNS
 
 
 def test_apply_mapping_selects_renames_casts(spark):
@@ -21,3 +25,25 @@ def test_python_predicate_sees_whole_records_and_nulls(spark):
     kept = filter_with_python(df, lambda r: r["shareWithResearchAsOfDate"] not in (None, 0))
     assert [r.customerName for r in kept.collect()] == ["C"]
     assert kept.schema == df.schema
+
+
+def test_python_predicate_leaves_large_integers_exact(spark):
+    df = spark.createDataFrame([(2**53 + 1, "a"), (None, "b"), (3, "c")], "n bigint, s string")
+    kept = filter_with_python(df, lambda r: r["n"] is None or r["n"] > 3)
+    assert {(r.n, r.s) for r in kept.collect()} == {(2**53 + 1, "a"), (None, "b")}
+
+
+@pytest.mark.parametrize("length", ["12d", "12f", "1.D", "x"])
+def test_a_play_length_that_is_no_number_fails(spark, length):
+    texts = ", ".join(f"{c} string" for c in PLAY_EXTRACT_COLUMNS)
+    rows = [tuple({"length": v, "itemInSession": "1"}.get(c) for c in PLAY_EXTRACT_COLUMNS) for v in ("12.5", "", length)]
+    good = cast_play_columns(spark.createDataFrame(rows[:2], texts)).collect()
+    assert [r["length"] for r in good] == [12.5, None]
+    with pytest.raises(Exception, match="unparsable length"):
+        cast_play_columns(spark.createDataFrame(rows, texts)).collect()
+
+
+def test_a_failed_check_carries_its_whole_report(spark):
+    with pytest.raises(DataQualityError, match="table b has no rows") as failed:
+        check_not_empty(spark, {"a": spark.range(2), "b": spark.range(0), "c": spark.range(1)})
+    assert [(r.table_name, r.row_count, r.passed) for r in failed.value.report] == [("a", 2, True), ("b", 0, False), ("c", 1, True)]

@@ -141,3 +141,12 @@ def test_snapshot_keeps_reads_equal_and_bounded(spark, scratch):
     with_snapshot = sorted(tuple(r) for r in streams.current_play_counts(
         spark, f"{scratch}/out", snapshot=f"{scratch}/snap").collect())
     assert full == with_snapshot == [("A", "s", 3), ("B", "t", 4)]
+
+
+def test_a_batch_without_plays_gives_empty_tables_and_removes_old_rows(spark, scratch):
+    events, songs = read_table(spark, data_dir("sf0.001"), "listen_events"), read_table(spark, data_dir("sf0.001"), "song_catalog")
+    none = events.where("false")
+    for batch, filled in [(none, False), (events, True), (none, False)]:
+        streams.load_star_batch(batch, 0, songs, scratch)
+        tables = streams.star_tables(spark, scratch)
+        assert [tables[n].count() > 0 for n in ("songplay_table", "user_table", "time_table")] == [filled] * 3

@@ -1,8 +1,8 @@
 """Filtering with a caller's Python predicate over whole records.
 
 For callers whose rule cannot be written as a Column expression.  Rows move
-to Python in Arrow batches (``mapInPandas``), never one at a time, and the
-output keeps the input schema.  The library's own filters are Column
+to Python in Arrow batches (``mapInArrow``), never one at a time, and rows
+that pass keep their exact values.  The library's own filters are Column
 predicates, which Catalyst can push into scans; this one it cannot see into.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
@@ -18,12 +19,8 @@ def filter_with_python(df: DataFrame, predicate: Callable[[dict[str, Any]], bool
     """Rows for which ``predicate(record)`` is true; ``record`` maps column
     names to values, missing values as ``None``."""
 
-    def keep(batches: Iterator[Any]) -> Iterator[Any]:
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf
-                continue
-            records = pdf.astype(object).where(pdf.notna(), None).to_dict("records")
-            yield pdf[[bool(predicate(r)) for r in records]]
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([bool(predicate(r)) for r in batch.to_pylist()], pa.bool_()))
 
-    return df.mapInPandas(keep, schema=df.schema)
+    return df.mapInArrow(keep, schema=df.schema)

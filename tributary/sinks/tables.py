@@ -50,18 +50,25 @@ def drop_tables(spark: SparkSession, names: Sequence[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def load_table(df: DataFrame, table: str, mode: str = "append") -> None:
+def load_table(df: DataFrame, table: str, mode: str = "append", not_null: Sequence[str] = ()) -> None:
     """Load ``df`` into ``table`` binding columns by position and converting
     values to the table's types.
 
     ``append`` adds rows; ``truncate-data`` replaces all rows; any other mode
-    is refused before the table is touched.
+    is refused before the table is touched.  A NULL in a ``not_null`` column of
+    the table fails an append, which then adds no row; other loads refuse the option.
     """
+    if not_null and mode != "append":
+        raise ValueError("not_null needs mode 'append': a failed replacement would leave the table empty")
     if mode not in LOAD_MODES:
         raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
     spark = df.sparkSession
     target = spark.table(table).schema
-    conform_to_schema(df, target).write.insertInto(table, overwrite=(mode == "truncate-data"))
+    rows = conform_to_schema(df, target)
+    for name in not_null:
+        broken = F.raise_error(F.lit(f"NOT NULL violated in {table}.{name}"))
+        rows = rows.withColumn(name, F.coalesce(F.col(name), broken.cast(target[name].dataType)))
+    rows.write.insertInto(table, overwrite=(mode == "truncate-data"))
 
 
 def table_row_counts(spark: SparkSession, tables: Mapping[str, str | DataFrame]) -> DataFrame:

@@ -2,7 +2,7 @@
 
 All readers take folder paths (any Hadoop file system URI) and scan every
 file below them in one distributed read.  JSON inputs hold one object per
-line: a second object on the same line is not read.  Declared schemas are preferred;
+line: bulk loads, external tables and streams fail on any other line.  Declared schemas are preferred;
 schema inference is available for folders whose layout is not declared, at
 the cost of an extra pass over the data.
 """
@@ -13,9 +13,9 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from tributary.functions.time import epoch_millis_to_timestamp
 from tributary.schemas import EVENT_CSV
@@ -23,6 +23,27 @@ from tributary.schemas import EVENT_CSV
 SOURCE_FILE = "source_file"
 
 
+def one_object(line: Column, kind: DataType) -> Column:
+    """An array with the single JSON object of a line, parsed as ``kind``.
+
+    Broken JSON, an array, a plain value, and text or a second object after the
+    first all fail the query: put between brackets, only a line with exactly one
+    object gives a list of one object.
+    """
+    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(kind), {"mode": "FAILFAST"})
+    return F.transform(
+        F.array(found),
+        lambda x: F.when((F.size(x) == 1) & F.get(x, F.lit(0)).isNotNull(), F.get(x, F.lit(0))).otherwise(
+            F.raise_error(F.lit("a line does not hold exactly one JSON object"))
+        ),
+    )
+
+
+def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The objects in the ``value`` column of text ``lines``; blank lines are skipped."""
+    return lines.where(F.trim("value") != "").select(F.inline(one_object(F.col("value"), schema)))
+
+
 def scan_csv_directory(
     spark: SparkSession,
     root: str,
@@ -32,8 +53,8 @@ def scan_csv_directory(
     """Read every CSV file under ``root`` (nested folders included), skipping
     each file's header, with a declared schema.
 
-    Fields may hold commas and doubled quotes; empty fields read as NULL;
-    spaces and non-ASCII text are kept.  A value that does not parse as its
+    Fields may hold commas, line breaks and doubled quotes, so each file is read
+    by one task; empty fields read as NULL; spaces and non-ASCII text are kept.  A value that does not parse as its
     column type fails the read.  ``with_source_file`` adds the file's path.
     """
     df = (
@@ -42,6 +63,7 @@ def scan_csv_directory(
         .option("quote", '"')
         .option("escape", '"')
         .option("encoding", "UTF-8")
+        .option("multiLine", True)
         .option("mode", "FAILFAST")
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv")
@@ -79,12 +101,7 @@ def load_json_by_name(
     milliseconds and are loaded as ``TIMESTAMP_NTZ`` (epoch plus exactly that
     many milliseconds, no zone applied).
     """
-    df = (
-        spark.read.schema(schema)
-        .option("mode", "FAILFAST")
-        .option("recursiveFileLookup", True)
-        .json(path)
-    )
+    df = parse_json_lines(spark.read.option("recursiveFileLookup", True).text(path), schema)
     if epoch_millis:
         df = df.select(
             *[epoch_millis_to_timestamp(c).alias(c) if c in epoch_millis else F.col(c) for c in df.columns]
@@ -100,7 +117,8 @@ def load_json_by_paths(
 ) -> DataFrame:
     """Bulk-load JSON lines where column ``i`` of ``schema`` takes the value at
     JSON path ``json_paths[i]``, cast to the column type; a missing value
-    gives NULL.  A path list of another length than the schema is an error.
+    gives NULL.  A path list of another length than the schema is an error,
+    and so is a line that is not one JSON object; blank lines are skipped.
 
     When every path names a top-level key, each line is parsed once into
     text fields and cast; other paths fall back to one path extraction per
@@ -116,14 +134,13 @@ def load_json_by_paths(
         names = [m.group(1) if m.group(1) is not None else m.group(2) for m in keys]
         if len(set(names)) == len(names):
             text_schema = StructType([StructField(n, StringType(), True) for n in names])
-            parsed = lines.select(F.from_json("value", text_schema).alias("_j"))
+            parsed = parse_json_lines(lines, text_schema)
             return parsed.select(
-                *[
-                    F.col("_j").getField(n).cast(f.dataType).alias(f.name)
-                    for n, f in zip(names, schema.fields)
-                ]
+                *[F.col(f"`{n}`").cast(f.dataType).alias(f.name) for n, f in zip(names, schema.fields)]
             )
-    return lines.select(
+    any_object = MapType(StringType(), StringType())
+    checked = lines.where(F.trim("value") != "").select("value", F.explode(one_object(F.col("value"), any_object)))
+    return checked.select(
         *[
             F.get_json_object("value", p).cast(f.dataType).alias(f.name)
             for p, f in zip(json_paths, schema.fields)
@@ -156,9 +173,10 @@ def external_json_table(spark: SparkSession, table: str, path: str, schema: Stru
 SELECT
   {columns}
 FROM (
-  SELECT transform_keys(
-           from_json(value, 'map<string,string>', map('mode', 'FAILFAST')),
-           (k, v) -> lower(k)) AS m
+  SELECT explode(transform(
+           array(from_json(concat('[', value, ']'), 'array<map<string,string>>', map('mode', 'FAILFAST'))),
+           x -> CASE WHEN size(x) = 1 AND get(x, 0) IS NOT NULL THEN transform_keys(get(x, 0), (k, v) -> lower(k))
+                ELSE raise_error('a line does not hold exactly one JSON object') END)) AS m
   FROM {raw}
   WHERE trim(value) <> '')"""
     )

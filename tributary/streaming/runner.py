@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tributary.sources.files import parse_json_lines
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -39,11 +40,14 @@ def state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
 def file_stream(
     spark: SparkSession, path: str, schema: StructType, fmt: str = "json", files_per_batch: int | None = None
 ) -> DataFrame:
-    """A stream of the files landing under ``path`` (globs allowed)."""
-    reader = spark.readStream.schema(schema).format(fmt)
+    """A stream of the files landing under ``path`` (globs allowed).
+
+    A JSON line that is not one object fails the stream, as it fails a bulk load.
+    """
+    reader = spark.readStream.format("text") if fmt == "json" else spark.readStream.schema(schema).format(fmt)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(path)
+    return parse_json_lines(reader.load(path), schema) if fmt == "json" else reader.load(path)
 
 
 def drain_to_files(df: DataFrame, path: str, checkpoint: str, fmt: str = "json",
@@ -82,8 +86,14 @@ def drain_with(
 def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
                     partition_by: tuple[str, ...] = ()) -> None:
     """Write ``df`` as the rows of batch ``batch_id`` under ``path``,
-    replacing whatever an earlier attempt of that batch wrote (dynamic
-    partition overwrite on ``batch_id``)."""
+    replacing whatever an earlier attempt of that batch wrote.
+
+    Without further partition columns the batch's folder is replaced as a whole,
+    so a batch without rows leaves an empty table with its columns.  With them,
+    only the partitions that ``df`` has rows for are replaced."""
+    if not partition_by:
+        df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
+        return
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
