@@ -8,6 +8,7 @@ from tributary.functions.conform import apply_mapping
 from tributary.operators.plays import cast_play_columns
 from tributary.operators.quality import DataQualityError, check_not_empty
 from tributary.operators.row_filter import filter_with_python
+from tributary.operators.star import fact_plays_matched
 from tributary.schemas import CUSTOMER, PLAY_EXTRACT_COLUMNS
 
 
@@ -47,3 +48,19 @@ def test_a_failed_check_carries_its_whole_report(spark):
     with pytest.raises(DataQualityError, match="table b has no rows") as failed:
         check_not_empty(spark, {"a": spark.range(2), "b": spark.range(0), "c": spark.range(1)})
     assert [(r.table_name, r.row_count, r.passed) for r in failed.value.report] == [("a", 2, True), ("b", 0, False), ("c", 1, True)]
+
+
+def test_matched_fact_pairs_by_artist_and_length_and_numbers_without_gaps(spark):
+    # Made-up plays: (page, artist, length, userId); the second repeats the first.
+    plays = [("NextSong", "A", 1.5, 1), ("NextSong", "A", 1.5, 1), ("NextSong", "A", 2.5, 2), ("NextSong", None, 1.5, 3),
+             ("Home", "A", 1.5, 4), ("NextSong", "B", 1.0, 5)]
+    events = spark.createDataFrame(plays, "page string, artist string, length double, userId int").selectExpr(
+        "*", "0L AS ts", "'free' AS level", "7 AS sessionId", "'X' AS location", "'U' AS userAgent", "'other' AS song"
+    )
+    catalog = [("A", 1.5, "S1", "R1"), ("A", 1.5, "S2", "R1"), ("A", 1.5, "S2", "R1"), ("B", 1.0, "S3", "R2"), (None, 1.5, "S4", "R3")]
+    songs = spark.createDataFrame(catalog, "artist_name string, duration double, song_id string, artist_id string")
+    fact = fact_plays_matched(spark, events, songs)
+    rows = fact.collect()
+    assert sorted((r.user_id, r.song_id, r.artist_id) for r in rows) == [(1, "S1", "R1"), (1, "S2", "R1"), (5, "S3", "R2")]
+    assert sorted(r.song_play_id for r in rows) == [0, 1, 2]
+    assert sorted(map(tuple, fact_plays_matched(spark, events, songs).collect())) == sorted(map(tuple, rows))

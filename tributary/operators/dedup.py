@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -19,23 +19,9 @@ from tributary.schemas import EVENT_COLUMNS
 
 def dedup_events(events: DataFrame) -> DataFrame:
     """One row per distinct event over the eighteen log columns (NULL equal to
-    NULL, src_file ignored), with its first delivery file and copy count.
-
-    A minimum over text has no fixed-width aggregation buffer and would force
-    sort-based aggregation of the whole log.  Delivery files are therefore
-    numbered in name order first (one row per distinct file, a table whose
-    size follows the number of deliveries, not of rows); the log is grouped
-    with a hash aggregate over the file number, and the first file's name is
-    joined back to the much smaller result.
-    """
-    files = events.select("src_file").where(F.col("src_file").isNotNull()).distinct()
-    numbered = files.select("src_file", F.dense_rank().over(Window.orderBy("src_file")).alias("_file"))
-    grouped = events.join(numbered, "src_file", "left").groupBy(*EVENT_COLUMNS).agg(
-        F.min("_file").alias("_file"),
-        F.count(F.lit(1)).alias("copies"),
-    )
-    return grouped.join(numbered.withColumnRenamed("src_file", "first_file"), "_file", "left").select(
-        *EVENT_COLUMNS, "first_file", "copies"
+    NULL, src_file ignored), with its first delivery file and copy count."""
+    return events.groupBy(*EVENT_COLUMNS).agg(
+        F.min("src_file").alias("first_file"), F.count(F.lit(1)).alias("copies")
     )
 
 
