@@ -136,6 +136,14 @@ def test_quality_model_separates_held_out_texts(spark):
     assert kept.columns == frame.columns and kept.where("doc_id < 150").count() >= 148
 
 
+def test_quality_model_learns_from_a_small_share_of_the_labels(spark):
+    made = spark.range(10_000).selectExpr("id as doc_id", "int(id % 2) as label")
+    statistics = made.select("doc_id", F.array(F.col("label") + F.rand(1) / 2, F.rand(2)).alias("statistics"))
+    model = fit_quality(statistics, made, max_rows=300)
+    scores = model.predict(np.array([[0.25, 0.5], [1.25, 0.5]]))
+    assert scores[0] < 0.2 and scores[1] > 0.8
+
+
 def test_repeated_passages_like_brute_force(docs, rows, empty):
     first = {}
     for doc_id, text, *_ in rows:

@@ -81,12 +81,14 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 200_00
 
     Null labels teach nothing; of several labels for a doc_id the smallest
     counts.  Beyond ``max_rows`` labelled rows, an even share of them chosen by a
-    hash of doc_id is used.  A fifth of the rows is kept for the calibration.
+    hash of doc_id is used.  A fifth of the rows used, chosen by an independent
+    hash, is kept for the calibration.
     """
     known = labels.where("label is not null").groupBy("doc_id").agg(F.min("label").alias("label"))
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1e6
+    fifth = F.pmod(F.xxhash64(F.lit("calibration"), "doc_id"), F.lit(5))
     rows = statistics.join(known, "doc_id").select(
-        "statistics", F.col("label").cast("double").alias("label"), chance.alias("chance")
+        "statistics", F.col("label").cast("double").alias("label"), chance.alias("chance"), fifth.alias("fifth")
     )
     n = rows.count()
     if not n:
@@ -109,13 +111,13 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 200_00
                 total += x.T @ np.column_stack([x, batch.column("label").to_numpy()])
         yield pa.record_batch([pa.array([total.tobytes()])], ["sums"])
 
-    learnt = rows.where("chance * 5 % 1 >= 0.2").select("statistics", "label")
+    learnt = rows.where("fifth > 0").select("statistics", "label")
     parts = learnt.mapInArrow(sums, "sums binary").collect()  # at most PARTITIONS small matrices
     total = sum(np.frombuffer(p["sums"]).reshape(FEATURES + 1, -1) for p in parts)
     penalty = ridge * max(total[0, 0], 1.0) / FEATURES * np.eye(FEATURES + 1)
     model.weights = np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
 
-    checked = rows.where("chance * 5 % 1 < 0.2").select("statistics", "label").toPandas()
+    checked = rows.where("fifth = 0").select("statistics", "label").toPandas()
     if len(checked) < 30:
         checked = rows.select("statistics", "label").toPandas()
     rows.unpersist()
