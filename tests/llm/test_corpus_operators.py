@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tributary.llm import shingle_links
 from tributary.llm.byte_pairs import byte_pairs, decode_ids, encode_texts
 from tributary.llm.interleaved_ans import compress, decompress
 from tributary.llm.kernel_quality import fit_quality, keep_good_texts, quality_score, text_statistics
@@ -25,6 +26,7 @@ from tributary.llm.queries import vocabulary
 from tributary.llm.repeated_passages import remove_repeated_passages
 from tributary.llm.shingle_links import keep_one_of_each, link_similar_texts
 from tributary.llm.source_mixing import copies_taken, mix_sources
+from tributary.llm.text import staged
 from tributary.llm.token_files import read_token_files, write_token_files
 from tributary.session import run_dir
 
@@ -212,6 +214,24 @@ def test_similar_texts_like_brute_force(spark, docs, rows):
     assert sorted(r.doc_id for r in repeated.collect()) == sorted({root(i) for i in range(len(sets))})
 
 
+def test_templated_texts_are_not_paired_all_with_all(spark, monkeypatch):
+    words = [f"w{i}" for i in range(30)]
+    made = [(i, " ".join([*words[:15], f"own{i}", *words[16:]])) for i in range(1200)]
+    made += [(2000 + i, f"{made[i][1]} more{i}") for i in range(0, 1200, 40)]  # each near one other text
+    sizes = {}
+
+    def counted(spark, frame, label):
+        rows = staged(spark, frame, label)
+        sizes[label] = max(sizes.get(label, 0), rows.count())
+        return rows
+
+    monkeypatch.setattr(shingle_links, "staged", counted)
+    monkeypatch.setattr(shingle_links, "BLOCK_SETS", 500, raising=False)
+    found = link_similar_texts(spark, spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i % 2000 for i, _ in made}
+    assert sizes["likely-pairs"] < 5 * len(made)
+
+
 def test_model_scores_beat_word_counts(spark, docs, rows):
     frame = docs.select("doc_id", "text", (F.col("doc_id") % 5 != 0).alias("trained"))
     tokens = {i: [*words_of((t or "").translate(LOWER)), None] for i, t, *_ in rows}

@@ -14,6 +14,8 @@ parities of its hashed shingles; as two sketches differ in no more bits than the
 sets have differing shingles, most false candidates end there, without their
 texts.  Where many classes share a segment, each is first compared with two
 others; only sets that this leaves in different components are compared in full.
+Crowds of many classes are compared in pairs of blocks, each a task's work of
+bounded size, which returns no more links than it joins components.
 """
 
 from __future__ import annotations
@@ -37,6 +39,10 @@ TEXTS_AT_ONCE = 1 << 12
 COMMON_SHINGLES = 50_000
 #: Sets of at most this size are matched whole, less one shingle.
 SMALL = 6
+#: Sets that share a mark are compared in blocks where they are more than this.
+CROWD = 256
+#: About so many sets are in one block.
+BLOCK_SETS = 1 << 11
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -262,6 +268,49 @@ def pair_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
 
+def _wide_sketches(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Parity sketches of one width for all sets, a row of 64-bit words each."""
+    bits = min(1 << 14, 16 << int(counts.max()).bit_length())
+    cells = np.repeat(np.arange(len(counts)) * bits, counts) + (mix(codes) & np.uint64(bits - 1)).astype(np.int64)
+    cells, times = np.unique(cells, return_counts=True)
+    odd = np.zeros(len(counts) * bits // 8, np.uint8)
+    cells = cells[times % 2 == 1]
+    np.bitwise_or.at(odd, cells // 8, (1 << cells % 8).astype(np.uint8))
+    return odd.view(np.uint64).reshape(len(counts), -1)
+
+
+def join_blocks(rows: pa.Table) -> pa.Table:
+    """Links (a, b) that join the components of two blocks of sets as all their links would.
+
+    ``rows`` has low and high, the numbers of the two blocks, and for each set
+    its own block, name, component and text.
+    """
+    rows = rows.sort_by([("own", "ascending"), ("set", "ascending")]).combine_chunks()
+    low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
+    second = int(np.searchsorted(rows.column("own").to_numpy(), high)) if low < high else 0
+    parts = [shingle_sets(part.column("text")) for part in _pieces(rows.to_batches())]
+    codes, counts = map(np.concatenate, zip(*parts))
+    ends = np.cumsum(counts)
+    sketches = _wide_sketches(codes, counts)
+    name, component = rows.column("set").to_numpy(), rows.column("component").to_numpy().copy()
+    links = []
+    for i in range(second if low < high else len(name)):
+        first = max(second, i + 1)
+        both, n = counts[first:] + counts[i], counts[first:]
+        near = (component[first:] != component[i]) & (4 * np.minimum(n, counts[i]) >= 3 * np.maximum(n, counts[i]))
+        near = first + np.flatnonzero(near)
+        apart = np.bitwise_count(sketches[near] ^ sketches[i]).sum(axis=1, dtype=np.int64)
+        own = codes[ends[i] - counts[i] : ends[i]]
+        for j in near[7 * apart <= both[near - first]].tolist():
+            if component[j] != component[i]:
+                shared = len(np.intersect1d(own, codes[ends[j] - counts[j] : ends[j]], assume_unique=True))
+                if 100 * shared >= 75 * (counts[i] + counts[j] - shared):
+                    links.append((name[i], name[j]))
+                    component[component == component[j]] = component[i]
+    a, b = np.array(links, np.int64).reshape(-1, 2).T
+    return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+
+
 def verify_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) whose texts (text, other) have a similarity of 3/4 or more."""
     for part in _pieces(batches):
@@ -308,10 +357,13 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.min(F.struct("doc_id", "row", "n", "sketch")).alias("of")
     ).select("set", "of.*")
 
-    def verified(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(one_of_each.drop("n", "sketch"), "set")
+    def texts_of(names: DataFrame) -> DataFrame:
+        wanted = names.distinct().join(one_of_each.drop("n", "sketch"), "set")
         known = texts.join(wanted, [texts.doc_id.eqNullSafe(wanted.doc_id), texts.row == wanted.row]).select("set", "text")
-        known = known.dropDuplicates(["set"])
+        return known.dropDuplicates(["set"])
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        known = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("set")))
         left = pairs.join(known.select(F.col("set").alias("a"), "text"), "a")
         return staged(
             spark,
@@ -336,13 +388,31 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     labelled = crowds.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
         "component", F.coalesce("component", "set")
     )
-    torn = labelled.groupBy("mark").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    torn = labelled.groupBy("mark").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+        F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("members"),
+    ).where("low < high")
+    torn = staged(spark, torn.select("mark", "size", "members"), "torn-marks")
     left = (
-        labelled.join(torn.select("mark"), "mark").select("mark", "n", "set", "component")
+        labelled.join(torn.where(F.col("size") <= CROWD).select("mark"), "mark").select("mark", "n", "set", "component")
         .repartition("mark").sortWithinPartitions("mark", "n", "set")
         .mapInArrow(pair_components, "a long, b long").distinct()
     )
     more = linked(left)
+    # Marks that the same sets share are one crowd.
+    crowded = torn.where(F.col("size") > CROWD).groupBy("size", "members").agg(F.min("mark").alias("mark"))
+    if not crowded.isEmpty():
+        blocks = F.ceil(F.col("size") / BLOCK_SETS)
+        placed = labelled.join(crowded, "mark").select(
+            "mark", "set", "component", F.pmod(F.xxhash64("set"), blocks).alias("own"),
+            F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"),
+        )
+        met = placed.join(texts_of(placed.select("set")), "set").select(
+            "mark", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
+            "own", "set", "component", "text",
+        )
+        joined = met.groupBy("mark", "low", "high").applyInArrow(join_blocks, "a long, b long")
+        more = more.union(staged(spark, joined, "block-links"))
     if not more.isEmpty():
         components = connected_components(spark, links.union(more))
 
