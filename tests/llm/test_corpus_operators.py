@@ -122,6 +122,13 @@ def test_neighbours_match_exhaustive_search(spark):
     assert nearest_vectors(frame.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_repeated_rows_displace_no_neighbours(spark):
+    made = [(i, [1.0, 2.0]) for i in range(60)] * 4
+    frame = spark.createDataFrame(made, "vec_id long, embedding array<double>")
+    found = nearest_vectors(frame, F.col("vec_id") == 0, k=20).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(1, 21))
+
+
 def test_quality_model_separates_held_out_texts(spark):
     rng = random.Random(2)
     good = [" ".join(rng.choice("the of and town river house light".split()) for _ in range(80)) for _ in range(150)]

@@ -76,7 +76,7 @@ def _distinct(ids: np.ndarray, vectors: np.ndarray, copies: int) -> tuple[np.nda
     _, first, of = np.unique(rows.view(f"V{rows.shape[1] * 8}").ravel(), return_index=True, return_inverse=True)
     by_vector = np.argsort(of, kind="stable")
     groups = np.split(ids[by_vector], np.cumsum(np.bincount(of))[:-1])
-    return rows[first], [np.unique(g[: 2 * copies])[:copies] for g in groups]
+    return rows[first], [np.unique(g)[:copies] for g in groups]
 
 
 def search_block(queries: pa.Table, block: pa.Table, k: int, longest: float, bound: float) -> pa.Table:
