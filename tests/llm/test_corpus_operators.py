@@ -90,6 +90,17 @@ def test_quality_rules_count_like_brute_force(spark, docs, rows):
         assert not (r.base_failed and r.kept)
 
 
+def test_characters_are_judged_in_every_language(spark):
+    rng = random.Random(3)
+    made = []
+    for lang in ("xx", None):
+        made += [(" ".join(rng.choice(["omena", "talo", "vesi", "kivi", "joki"]) + "abcdefgh"[rng.randrange(8)] for _ in range(90)), lang, True) for _ in range(20)]
+        made.append((" ".join(f"#{rng.randrange(10**6)}|" for _ in range(90)), lang, False))  # noise made up for the test
+    frame = spark.createDataFrame([(i, t, lang) for i, (t, lang, _) in enumerate(made)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in quality_rules(spark, frame).collect()}
+    assert got == {i: good for i, (*_, good) in enumerate(made)}
+
+
 def test_mix_meets_targets(spark, docs, rows):
     taken = copies_taken(spark, docs).select("document.source", "size", "source_size", "target", "copies").collect()
     assert len(taken) == len(rows)

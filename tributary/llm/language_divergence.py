@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tributary.llm.text import let, staged, whole_text, words
 
-#: Frequent function words of each language that has a reference.
+#: Frequent function words of each language whose words are compared.
 COMMON_WORDS = {
     "en": ["the", "of", "and", "to", "a", "in", "is", "that", "was", "for", "it", "on", "with", "as", "be", "by"],
     "de": ["der", "die", "und", "in", "den", "von", "zu", "das", "mit", "sich", "des", "auf", "für", "ist", "im", "eine"],
@@ -119,25 +119,27 @@ def quality_rules(
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
     repeated windows.  The distance rules reject a text whose characters or
     words alone lie beyond ``max_distance``, or whose characters and words both lie
-    beyond ``max_both``.  A text without words has empty counts and fails.  A
-    language that is null or has no common-word list has no reference: its
-    distances are null and only the base rules judge it.  Repeated rows and null
-    doc_ids are judged like any other row; other columns are ignored.
+    beyond ``max_both``.  A text without words has empty counts and fails.  Where
+    the language is null, characters are compared with those of all documents.
+    Without a common-word list the word distance is null, and characters alone
+    are compared.  Repeated rows and null doc_ids are judged like any other row;
+    other columns are ignored.
     """
     profiles = staged(spark, text_profiles(docs, F.col("lang"), F.col("doc_id")), "text-profiles")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     n_common = max(map(len, COMMON_WORDS.values())) + 1
-    # One row for each language with a word list.
-    references = profiles.where(F.col("common").isNotNull() & ~failed).groupBy("lang").agg(
+    # One row for each language, and one over all documents for those without.
+    references = profiles.where(~failed).rollup("lang").agg(
+        F.grouping("lang").alias("overall"),
         F.array(*[F.avg(F.col("classes")[i]) for i in range(len(CHARACTER_CLASSES) + 2)]).alias("usual_classes"),
         F.array(*[F.avg(F.get("common", F.lit(i))) for i in range(n_common)]).alias("usual_common"),
-    )
+    ).where("overall = 1 or lang is not null").withColumnRenamed("lang", "usual_lang")
     classes, common = F.col("class_distance"), F.col("word_distance")
     far = (F.col("word_chars") >= min_chars) & (classes > max_distance) | (F.col("n_words") >= min_words) & (
         (common > max_distance) | (classes > max_both[0]) & (common > max_both[1])
     )
     return (
-        profiles.join(F.broadcast(references), "lang", "left")
+        profiles.join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
         .withColumn("class_distance", jensen_shannon_distance(F.col("classes"), F.col("usual_classes")))
         .withColumn("word_distance", jensen_shannon_distance(F.col("common"), F.col("usual_common")))
         .withColumn("base_failed", failed)
