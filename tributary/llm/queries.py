@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.llm.byte_pairs import round_trip_digests
+from tributary.llm.fill_in_middle import fill_in_middle_digests, frame_texts
 from tributary.llm.kernel_quality import fit_quality, quality_score, text_statistics
 from tributary.llm.language_divergence import quality_rules
 from tributary.llm.licence_notices import find_licences
 from tributary.llm.maxent_model import score_texts
 from tributary.llm.projected_neighbours import nearest_vectors
 from tributary.llm.repeated_passages import remove_repeated_passages
+from tributary.llm.sentence_pieces import piece_digests
 from tributary.llm.shingle_links import link_similar_texts
 from tributary.llm.source_mixing import copies_taken
 from tributary.llm.text import staged, whole_text, words
@@ -26,6 +28,11 @@ def vocabulary() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
+def piece_model() -> str:
+    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/documents.parquet")
 
@@ -102,3 +109,13 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the component of near-duplicate texts it belongs to."""
     return link_similar_texts(spark, documents(spark, tables_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how it is cut for infilling, and digests of the result and of the text restored from it."""
+    return fill_in_middle_digests(frame_texts(documents(spark, tables_dir)), seed=7)
+
+
+def sentence_piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, digests of its SentencePiece ids and of the text decoded from them."""
+    return piece_digests(documents(spark, tables_dir), piece_model())
