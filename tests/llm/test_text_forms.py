@@ -55,13 +55,13 @@ def infilled(doc_id, text, seed, fim_percent=100, spm_percent=50):
 def test_frames_cut_like_whole_texts(rows, frame_bytes, monkeypatch):
     """Frames of a few bytes put cuts, characters and markers across their borders."""
     monkeypatch.setattr(fim, "FRAME_BYTES", frame_bytes)
-    writer = fim.zstandard.ZstdCompressor()
+    writer, reader = fim.zstandard.ZstdCompressor(), fim.zstandard.ZstdDecompressor()
     for doc_id, text, *_ in rows:
         if frame_bytes < 100 and len(text or "") > 3000:
             continue
         n, form, prefix, middle, output = infilled(doc_id, text, 3)
         packed = fim.FramedText.pack((text or "").encode(), writer)
-        framed = fim.FramedText(packed["frames"], packed["lines"].tolist(), packed["chars"].tolist())
+        framed = fim.FramedText(packed["frames"], packed["lines"].tolist(), packed["chars"].tolist(), reader)
         a = fim.arrange(framed, n, form == "plain", sha256(f"3:{doc_id}".encode()).hexdigest(), 100, 50)
         assert (a.form, b"".join(a.output(framed)).decode()) == (form, output)
         if form != "plain":

@@ -55,9 +55,8 @@ def characters(data: bytes) -> int:
 class FramedText:
     """One stored text: its frames, and the line feeds and characters up to the end of each."""
 
-    def __init__(self, frames: list[bytes], lines: list[int], chars: list[int]):
-        self.frames, self.lines, self.chars = frames, lines, chars
-        self.reader = zstandard.ZstdDecompressor()
+    def __init__(self, frames: list[bytes], lines: list[int], chars: list[int], reader: zstandard.ZstdDecompressor):
+        self.frames, self.lines, self.chars, self.reader = frames, lines, chars, reader
         self.open = -1, b""
 
     @staticmethod
@@ -175,12 +174,12 @@ def _id(docs: DataFrame) -> str:
     return f"doc_id {docs.schema['doc_id'].dataType.simpleString()}"
 
 
-def _arranged(batches, fim_percent: int, spm_percent: int):
-    """Batches with the stored texts and the arrangement of each."""
-    for batch in batches:
-        texts = [FramedText(**t) for t in batch.column("text").to_pylist()]
-        rows = zip(texts, *(batch.column(c).to_pylist() for c in ("n", "whole", "draws")))
-        yield batch, texts, [arrange(*row, fim_percent, spm_percent) for row in rows]
+def _arranged(batch: pa.RecordBatch, fim_percent: int, spm_percent: int) -> Iterator[tuple[FramedText, Arrangement]]:
+    """Each stored text of a batch with its arrangement, one after the other: only one has a frame open."""
+    reader = zstandard.ZstdDecompressor()
+    for stored, n, whole, draws in zip(*(batch.column(c) for c in ("text", "n", "whole", "draws"))):
+        text = FramedText(**stored.as_py(), reader=reader)
+        yield text, arrange(text, n.as_py(), whole.as_py(), draws.as_py(), fim_percent, spm_percent)
 
 
 def _with_draws(framed: DataFrame, seed: int) -> DataFrame:
@@ -206,9 +205,12 @@ def fill_in_middle(framed: DataFrame, seed: int, fim_percent: int = 100, spm_per
     """
 
     def rearrange(batches):
-        for batch, texts, arrangements in _arranged(batches, fim_percent, spm_percent):
-            output = [b"".join(a.output(t)).decode() for t, a in zip(texts, arrangements)]
-            columns = [batch.column("doc_id"), batch.column("n"), *_lengths(arrangements), pa.array(output, pa.string())]
+        for batch in batches:
+            arrangements, output = [], []
+            for text, a in _arranged(batch, fim_percent, spm_percent):
+                arrangements.append(a)
+                output.append(b"".join(a.output(text)))
+            columns = [batch.column("doc_id"), batch.column("n"), *_lengths(arrangements), pa.array(output, pa.binary()).cast(pa.string())]
             yield pa.record_batch(columns, ["doc_id", "n", "form", "prefix_chars", "middle_chars", "output"])
 
     schema = f"{_id(framed)}, n long, form string, prefix_chars long, middle_chars long, output string"
@@ -228,9 +230,10 @@ def fill_in_middle_digests(framed: DataFrame, seed: int, fim_percent: int = 100,
         return total.hexdigest()
 
     def digests(batches):
-        for batch, texts, arrangements in _arranged(batches, fim_percent, spm_percent):
-            written, back = [], []
-            for text, a in zip(texts, arrangements):
+        for batch in batches:
+            arrangements, written, back = [], [], []
+            for text, a in _arranged(batch, fim_percent, spm_percent):
+                arrangements.append(a)
                 written.append(digest(a.output(text)))
                 back.append(digest(restored(lambda: a.output(text), a.form)))
             columns = [batch.column("doc_id"), batch.column("n"), *_lengths(arrangements), pa.array(written, pa.string()), pa.array(back, pa.string())]
