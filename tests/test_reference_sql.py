@@ -13,6 +13,7 @@ from tributary.operators import identity as identity_sql
 from tributary.operators import plays as plays_sql
 from tributary.operators import profiling as profiling_sql
 from tributary.operators import star as star_sql
+from tributary.operators import suggestions as suggestions_sql
 from tributary.operators import zones as zones_sql
 from tributary.jobs import estimates
 
@@ -80,6 +81,11 @@ CASES = {
     "consent_timeline": (zones.consent_timeline, zones_sql.CONSENT_TIMELINE_SQL),
     "recording_merge_map": (activity.recording_merge_map, profiling_sql.RECORDING_MERGE_MAP_SQL),
     "device_gap_report": (zones.device_gap_report, zones_sql.DEVICE_GAP_REPORT_SQL),
+    "songs_heard_together": (activity.songs_heard_together, suggestions_sql.SONGS_HEARD_TOGETHER_SQL),
+    "resolve_unmatched_plays": (activity.resolve_unmatched_plays, profiling_sql.RESOLVE_UNMATCHED_PLAYS_SQL),
+    "churn_candidates": (activity.churn_candidates, activity_sql.CHURN_CANDIDATES_SQL),
+    "exercise_sessions": (zones.exercise_sessions, zones_sql.EXERCISE_SESSIONS_SQL),
+    "owner_pairing_rate_by_day": (zones.owner_pairing_rate_by_day, zones_sql.OWNER_PAIRING_RATE_BY_DAY_SQL),
 }
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tributary.operators import activity, dedup, profiling, star
+from tributary.operators import activity, dedup, profiling, star, suggestions
 from tributary.sources.tables import read_table
 
 
@@ -92,3 +92,20 @@ def sessions_by_inactivity_gap(spark: SparkSession, tables_dir: str) -> DataFram
 def recording_merge_map(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Duplicate song ids of one recording mapped to the id kept for it."""
     return profiling.recording_merge_map(read_table(spark, tables_dir, "song_catalog"))
+
+
+def resolve_unmatched_plays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Plays that miss the catalog by spaces or rounding, with the song they mean."""
+    return profiling.resolve_unmatched_plays(
+        _events(spark, tables_dir), read_table(spark, tables_dir, "song_catalog")
+    )
+
+
+def songs_heard_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every played song, the ten songs that share most sessions with it."""
+    return suggestions.songs_heard_together(_events(spark, tables_dir))
+
+
+def churn_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listeners who downgraded last or fell silent after a paid period."""
+    return activity.churn_candidates(_events(spark, tables_dir))

@@ -141,3 +141,13 @@ def reading_cadence_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per step-trainer serial: readings, longest gap and unpaired days."""
     return zones.device_gap_report(*_landing(spark, tables_dir))
+
+
+def exercise_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Balance exercises of consenting customers, one row per session."""
+    return zones.exercise_sessions(owner_aware_training_pairs(spark, tables_dir))
+
+
+def owner_pairing_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of device readings that pair with an owner's phone, per day."""
+    return zones.owner_pairing_rate_by_day(*_landing(spark, tables_dir))

@@ -358,3 +358,48 @@ SELECT user_id, make_timestamp(min(ts) * 1000) AS session_start, make_timestamp(
        count(DISTINCT sessionId) AS logged_sessions
 FROM n GROUP BY user_id, k
 """
+
+
+# Pages on which a listener turns to the free level.
+DOWNGRADE_PAGES = ["Downgrade", "Submit Downgrade"]
+
+
+def churn_candidates(events: DataFrame, silent_ms: int = 7 * 24 * 3_600_000) -> DataFrame:
+    """Listeners about to leave: the last action is a downgrade (any of several
+    at the same time), or they once played at the paid level and have not played
+    for ``silent_ms`` before the last action of the whole log.
+
+    One aggregate with map-side combining; a very active listener is no hot key.
+    """
+    played = F.when(_is_play(), F.col("ts"))
+    downgrade = F.coalesce(F.col("page").isin(*DOWNGRADE_PAGES), F.lit(False))
+    users = events.where(F.col("userId").isNotNull()).groupBy(F.col("userId").alias("user_id")).agg(
+        F.max(F.struct("ts", downgrade.alias("downgrade"))).alias("last"),
+        F.max(played).alias("last_play"),
+        F.coalesce(F.bool_or(_is_play() & (F.col("level") == "paid")), F.lit(False)).alias("paid"),
+    )
+    log_end = events.agg(F.max("ts")).scalar()
+    silent = F.coalesce(F.col("paid") & (log_end - F.col("last_play") >= silent_ms), F.lit(False))
+    return users.select(
+        "user_id",
+        epoch_millis_to_timestamp("last.ts").alias("last_action_at"),
+        epoch_millis_to_timestamp("last_play").alias("last_play_at"),
+        F.col("last.downgrade").alias("downgraded_last"),
+        silent.alias("stopped_after_paid"),
+    ).where("downgraded_last OR stopped_after_paid")
+
+
+CHURN_CANDIDATES_SQL = """
+WITH u AS (
+  SELECT userId AS user_id, max(ts) AS last_ts, max(ts) FILTER (WHERE page = 'NextSong') AS last_play,
+         count(*) FILTER (WHERE page = 'NextSong' AND level = 'paid') > 0 AS paid
+  FROM listen_events WHERE userId IS NOT NULL GROUP BY userId),
+f AS (
+  SELECT *, EXISTS (SELECT 1 FROM listen_events e WHERE e.userId = u.user_id AND e.ts = u.last_ts
+                    AND e.page IN ('Downgrade', 'Submit Downgrade')) AS downgraded_last,
+         coalesce(paid AND (SELECT max(ts) FROM listen_events) - last_play >= 604800000, false) AS stopped_after_paid
+  FROM u)
+SELECT user_id, make_timestamp(last_ts * 1000) AS last_action_at, make_timestamp(last_play * 1000) AS last_play_at,
+       downgraded_last, stopped_after_paid
+FROM f WHERE downgraded_last OR stopped_after_paid
+"""

@@ -13,16 +13,49 @@ from pyspark.sql import functions as F
 from tributary.operators.star import song_plays
 
 
-def unmatched_plays_report(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """(artist, song) pairs of plays matching no catalog row on title, artist
-    and duration, with their play counts (repeats included, NULL a value)."""
+def unmatched_plays(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """(artist, song, length, play_count) of plays matching no catalog row on
+    title, artist and duration; repeats count, NULL is a value."""
     catalog = songs.select(
         F.col("title").alias("song"), F.col("artist_name").alias("artist"),
         F.col("duration").alias("length"),
     ).distinct()
-    plays = song_plays(events).select("artist", "song", "length")
-    unmatched = plays.join(catalog, ["artist", "song", "length"], "left_anti")
-    return unmatched.groupBy("artist", "song").agg(F.count(F.lit(1)).alias("play_count"))
+    plays = song_plays(events).groupBy("artist", "song", "length").agg(F.count(F.lit(1)).alias("play_count"))
+    return plays.join(catalog, ["artist", "song", "length"], "left_anti")
+
+
+def unmatched_plays_report(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """(artist, song) pairs of plays matching no catalog row, with their play counts."""
+    return unmatched_plays(events, songs).groupBy("artist", "song").agg(F.sum("play_count").alias("play_count"))
+
+
+def resolve_unmatched_plays(events: DataFrame, songs: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Unmatched plays with the catalog song they mean: equal artist and title
+    without the spaces around them, and the nearest duration less than
+    ``tolerance`` seconds away (ties: smallest song id, then artist id).
+
+    Lengths are cut into buckets twice as wide as the tolerance, and a catalog
+    row is looked up from its own bucket and both neighbours.  The bucket is part
+    of the join key, and plays are counted before the join, so neither a
+    popular title nor one with many lengths fills a task.
+    """
+    def bucket(length: str):
+        return F.floor(F.col(length) / F.lit(2 * tolerance))
+
+    catalog = songs.select(
+        F.trim("artist_name").alias("_artist"), F.trim("title").alias("_song"), "duration", "song_id", "artist_id"
+    ).distinct()
+    near = catalog.select("*", F.explode(F.sequence(bucket("duration") - 1, bucket("duration") + 1)).alias("_bucket"))
+    plays = unmatched_plays(events, songs).select(
+        "*", F.trim("artist").alias("_artist"), F.trim("song").alias("_song"), bucket("length").alias("_bucket")
+    )
+    distance = F.abs(F.col("length") - F.col("duration"))
+    same = [plays[c] == near[c] for c in ("_artist", "_song", "_bucket")]
+    fits = plays.join(near, [*same, distance < tolerance], "left")
+    nearest = F.min(F.when(F.col("duration").isNotNull(), F.struct(distance.alias("distance"), "song_id", "artist_id")))
+    return fits.groupBy("artist", "song", "length", "play_count").agg(nearest.alias("_found")).select(
+        "artist", "song", "length", "play_count", "_found.song_id", "_found.artist_id"
+    )
 
 
 def catalog_duplicate_recordings(songs: DataFrame) -> DataFrame:
@@ -213,3 +246,21 @@ SELECT i.song_id, k.kept_song_id, i.artist_name, i.title, i.duration
 FROM ids i JOIN kept k ON i.artist_name IS NOT DISTINCT FROM k.artist_name
   AND i.title IS NOT DISTINCT FROM k.title AND i.duration IS NOT DISTINCT FROM k.duration
 """
+
+RESOLVE_UNMATCHED_PLAYS_SQL = """
+WITH unmatched AS (
+  SELECT artist, song, length, count(*) AS play_count FROM listen_events e
+  WHERE page = 'NextSong' AND NOT EXISTS (SELECT 1 FROM song_catalog c
+    WHERE c.title = e.song AND c.artist_name = e.artist AND c.duration = e.length)
+  GROUP BY ALL),
+fits AS (
+  SELECT u.artist, u.song, u.length, c.song_id, c.artist_id,
+         row_number() OVER (PARTITION BY u.artist, u.song, u.length
+                            ORDER BY abs(u.length - c.duration), c.song_id, c.artist_id) AS rn
+  FROM unmatched u JOIN song_catalog c
+    ON trim(u.artist, ' ') = trim(c.artist_name, ' ') AND trim(u.song, ' ') = trim(c.title, ' ')
+   AND abs(u.length - c.duration) < 0.01)
+SELECT u.artist, u.song, u.length, u.play_count, f.song_id, f.artist_id
+FROM unmatched u LEFT JOIN fits f
+  ON f.rn = 1 AND f.artist = u.artist AND f.song = u.song AND f.length = u.length
+"""

@@ -435,3 +435,78 @@ LEFT JOIN unpaired u ON u.serialNumber = s.serialNumber
 WHERE s.serialNumber IS NOT NULL AND s.sensorReadingTime IS NOT NULL
 GROUP BY s.serialNumber
 """
+
+
+def exercise_sessions(pairs: DataFrame, gap_ms: int = 60_000) -> DataFrame:
+    """One row per exercise: the training pairs of one user and device with no
+    more than ``gap_ms`` between one and the next.
+
+    ``pairs`` holds the rows of ``owner_aware_training_pairs``.
+    """
+    time = epoch_millis_to_timestamp("timeStamp")
+    x, y, z = (F.col(c).cast("double") for c in "xyz")
+    acceleration = F.sqrt(x * x + y * y + z * z)
+    # Rows exactly gap_ms apart still share a session window.
+    session = F.session_window("time", f"{gap_ms} milliseconds")
+    timed = pairs.select(
+        "user", "serialNumber", time.alias("time"), "distanceFromObject", acceleration.alias("acceleration")
+    )
+    return timed.groupBy("user", "serialNumber", session.alias("session")).agg(
+        F.min("time").alias("started_at"),
+        F.max("time").alias("ended_at"),
+        F.count(F.lit(1)).alias("pairs"),
+        F.avg("acceleration").alias("avg_acceleration"),
+        F.max("acceleration").alias("max_acceleration"),
+        F.min("distanceFromObject").alias("min_distance"),
+        F.max("distanceFromObject").alias("max_distance"),
+        F.avg("distanceFromObject").alias("avg_distance"),
+    ).drop("session")
+
+
+def owner_pairing_rate_by_day(customers: DataFrame, accel: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per day, and per whether several customers hold the device: device
+    readings, those taken at the same millisecond as a reading of an owner's
+    phone, and their share.
+
+    Phone readings are turned into the devices their user holds, so readings of
+    a device held by many customers are not multiplied.
+    """
+    owners = customers.where("email IS NOT NULL AND serialNumber IS NOT NULL").select(
+        F.col("email").alias("user"), "serialNumber"
+    ).distinct()
+    shared = owners.groupBy("serialNumber").count().where("count > 1").select("serialNumber", F.lit(True).alias("_shared"))
+    met = accel.select("user", F.col("timeStamp").alias("sensorReadingTime")).distinct().join(owners, "user").select(
+        "serialNumber", "sensorReadingTime", F.lit(True).alias("_paired")
+    ).distinct()
+    readings = steps.join(shared, "serialNumber", "left").join(met, ["serialNumber", "sensorReadingTime"], "left")
+    counted = readings.groupBy(
+        epoch_ms_to_date("sensorReadingTime").alias("day"), F.coalesce("_shared", F.lit(False)).alias("shared_serial")
+    ).agg(F.count(F.lit(1)).alias("readings"), F.count("_paired").alias("paired_readings"))
+    return counted.select("*", (F.col("paired_readings") / F.col("readings")).alias("pairing_rate"))
+
+
+EXERCISE_SESSIONS_SQL = f"""
+WITH p AS ({OWNER_AWARE_TRAINING_PAIRS_SQL}),
+m AS (SELECT *, CASE WHEN timeStamp - lag(timeStamp) OVER w <= 60000 THEN 0 ELSE 1 END AS opens
+      FROM p WINDOW w AS (PARTITION BY user, serialNumber ORDER BY timeStamp)),
+s AS (SELECT *, sqrt(CAST(x AS DOUBLE) * x + CAST(y AS DOUBLE) * y + CAST(z AS DOUBLE) * z) AS a,
+             sum(opens) OVER (PARTITION BY user, serialNumber ORDER BY timeStamp) AS session FROM m)
+SELECT user, serialNumber, make_timestamp(min(timeStamp) * 1000) AS started_at,
+       make_timestamp(max(timeStamp) * 1000) AS ended_at, count(*) AS pairs, avg(a) AS avg_acceleration,
+       max(a) AS max_acceleration, min(distanceFromObject) AS min_distance, max(distanceFromObject) AS max_distance,
+       avg(distanceFromObject) AS avg_distance
+FROM s GROUP BY user, serialNumber, session
+"""
+
+OWNER_PAIRING_RATE_BY_DAY_SQL = """
+WITH owners AS (SELECT DISTINCT serialNumber, email FROM customer_records
+                WHERE serialNumber IS NOT NULL AND email IS NOT NULL),
+r AS (SELECT s.*, (SELECT count(*) FROM owners o WHERE o.serialNumber = s.serialNumber) >= 2 AS shared_serial,
+             EXISTS (SELECT 1 FROM owners o JOIN accelerometer_records a ON a.user = o.email
+                     WHERE o.serialNumber = s.serialNumber AND a.timeStamp = s.sensorReadingTime) AS paired
+      FROM step_trainer_records s)
+SELECT CAST(make_timestamp(sensorReadingTime * 1000) AS DATE) AS day, shared_serial, count(*) AS readings,
+       count(*) FILTER (WHERE paired) AS paired_readings,
+       count(*) FILTER (WHERE paired) / count(*) AS pairing_rate
+FROM r GROUP BY 1, 2
+"""
