@@ -3,13 +3,12 @@ harmless, and the final tables equal the batch results."""
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, data_dir
 from tributary.operators import star, zones
 from tributary.schemas import EVENT_COLUMNS
+from tributary.session import database_name
 from tributary.sources.tables import read_table
 from tributary.streaming import events as streams
 from tributary.streaming import promotion
@@ -71,20 +70,45 @@ def test_daily_fact_rewrites_only_touched_days(spark, scratch):
     folder = data_dir("sf0.001")
     events = read_table(spark, folder, "listen_events")
     songs = read_table(spark, folder, "song_catalog")
-    landing, fact, ckpt = f"{scratch}/landing", f"{scratch}/fact", f"{scratch}/ckpt"
-    late = F.col("src_file") >= F.lit("log_data/2025/10/2025-10-20")
+    landing, table, ckpt = f"{scratch}/landing", database_name("daily_fact"), f"{scratch}/ckpt"
+
+    def files():
+        days = {r.day: set() for r in spark.table(table).select("day").distinct().collect()}
+        for r in spark.table(table).select("day", "_metadata.file_path").distinct().collect():
+            days[r.day].add(r.file_path)
+        return days
+
+    late = (F.col("src_file") >= F.lit("log_data/2025/10/2025-10-20")) | (
+        F.col("src_file").contains("2025-10-10") & (F.col("sessionId") % 2 == 0))
     _deliver(events.where(~late), landing, "d1")
-    streams.reconcile_daily_fact(spark, f"{landing}/*", songs, fact, ckpt)
-    first_day = sorted(d for d in os.listdir(fact) if d.startswith("day="))[0]
-    before = sorted(os.listdir(f"{fact}/{first_day}"))
+    streams.reconcile_daily_fact(spark, f"{landing}/*", songs, table, f"{scratch}/fact", ckpt)
+    before = files()
     _deliver(events.where(late), landing, "d2")
-    got = streams.reconcile_daily_fact(spark, f"{landing}/*", songs, fact, ckpt)
-    assert sorted(os.listdir(f"{fact}/{first_day}")) == before
+    got = streams.reconcile_daily_fact(spark, f"{landing}/*", songs, table, f"{scratch}/fact", ckpt)
+    after = files()
+    touched = {r.day for r in star.fact_plays(events.where(late), songs).select(F.to_date("start_time").alias("day")).distinct().collect()}
+    assert touched & set(before) and set(before) - touched
+    assert all((before[day] == after[day]) == (day not in touched) for day in before)
+    assert all(len(paths) == 1 for paths in after.values())  # one compact file, old rows and new
     expected = star.fact_plays(events, songs).groupBy(F.to_date("start_time").alias("day")).agg(
         F.count(F.lit(1)).alias("fact_rows"))
     assert as_multiset(got.collect()) == as_multiset(expected.collect())
 
 
+def test_a_replay_with_fewer_days_leaves_no_old_rows(spark, scratch):
+    events = read_table(spark, data_dir("sf0.001"), "listen_events").where("page = 'NextSong'")
+    songs = read_table(spark, data_dir("sf0.001"), "song_catalog")
+    table = database_name("daily_fact")
+    first, last = (events.where(F.col("src_file").contains(d)) for d in ("2025-10-07", "2025-10-09"))
+    for batch_id, batch in [(0, first), (1, first.union(last)), (1, last)]:
+        streams.load_daily_fact_batch(batch, batch_id, songs, table, scratch)
+    expected = star.fact_plays(first.union(last), songs)
+    assert as_multiset(spark.table(table).drop("batch_id", "day").collect()) == as_multiset(expected.collect())
+    streams.load_daily_fact_batch(events.where("false"), 1, songs, table, scratch)
+    assert as_multiset(spark.table(table).drop("batch_id", "day").collect()) == as_multiset(
+        star.fact_plays(first, songs).collect())
+
+
 def test_star_refresh_equals_batch_star(spark, scratch):
     folder = data_dir("sf0.001")
     events = read_table(spark, folder, "listen_events")
@@ -120,14 +144,15 @@ def test_replaying_star_and_daily_fact_batches_changes_nothing(spark, scratch):
     songs = read_table(spark, folder, "song_catalog")
     first = events.where(F.col("src_file") < F.lit("log_data/2025/10/2025-10-15"))
     second = events.where(F.col("src_file") >= F.lit("log_data/2025/10/2025-10-15"))
+    table = database_name("daily_fact")
     for batch_id, batch in [(0, first), (1, second), (1, second), (0, first)]:
         streams.load_star_batch(batch, batch_id, songs, f"{scratch}/star")
-        streams.load_daily_fact_batch(batch, batch_id, songs, f"{scratch}/daily")
+        streams.load_daily_fact_batch(batch, batch_id, songs, table, f"{scratch}/daily")
     fact = star.fact_plays(events, songs)
     tables = streams.star_tables(spark, f"{scratch}/star")
     assert as_multiset(tables["songplay_table"].collect()) == as_multiset(fact.collect())
     expected_days = fact.groupBy(F.to_date("start_time").alias("day")).agg(F.count(F.lit(1)).alias("fact_rows"))
-    assert as_multiset(streams.daily_fact_rows(spark, f"{scratch}/daily").collect()) == as_multiset(
+    assert as_multiset(streams.daily_fact_rows(spark, table).collect()) == as_multiset(
         expected_days.collect())
 
 

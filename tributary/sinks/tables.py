@@ -50,6 +50,14 @@ def drop_tables(spark: SparkSession, names: Sequence[str]) -> None:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def require_not_null(rows: DataFrame, columns: Sequence[str], table: str) -> DataFrame:
+    """The rows unchanged; a NULL in one of ``columns`` fails whatever writes them."""
+    for name in columns:
+        broken = F.raise_error(F.lit(f"NOT NULL violated in {table}.{name}"))
+        rows = rows.withColumn(name, F.coalesce(F.col(name), broken.cast(rows.schema[name].dataType)))
+    return rows
+
+
 def load_table(df: DataFrame, table: str, mode: str = "append", not_null: Sequence[str] = ()) -> None:
     """Load ``df`` into ``table`` binding columns by position and converting
     values to the table's types.
@@ -64,10 +72,7 @@ def load_table(df: DataFrame, table: str, mode: str = "append", not_null: Sequen
         raise ValueError(f"unknown load mode {mode!r}; expected one of {LOAD_MODES}")
     spark = df.sparkSession
     target = spark.table(table).schema
-    rows = conform_to_schema(df, target)
-    for name in not_null:
-        broken = F.raise_error(F.lit(f"NOT NULL violated in {table}.{name}"))
-        rows = rows.withColumn(name, F.coalesce(F.col(name), broken.cast(target[name].dataType)))
+    rows = require_not_null(conform_to_schema(df, target), not_null, table)
     rows.write.insertInto(table, overwrite=(mode == "truncate-data"))
 
 

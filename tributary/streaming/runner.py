@@ -6,7 +6,6 @@ import contextlib
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.sources.files import parse_json_lines
@@ -83,22 +82,10 @@ def drain_with(
     )
 
 
-def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet",
-                    partition_by: tuple[str, ...] = ()) -> None:
+def overwrite_batch(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
     """Write ``df`` as the rows of batch ``batch_id`` under ``path``,
     replacing whatever an earlier attempt of that batch wrote.
 
-    Without further partition columns the batch's folder is replaced as a whole,
-    so a batch without rows leaves an empty table with its columns.  With them,
-    only the partitions that ``df`` has rows for are replaced."""
-    if not partition_by:
-        df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
-        return
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .format(fmt)
-        .save(path)
-    )
+    The batch's folder is replaced as a whole, so a batch without rows leaves
+    an empty table with its columns."""
+    df.write.mode("overwrite").format(fmt).save(f"{path.rstrip('/')}/batch_id={batch_id}")
