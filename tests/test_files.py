@@ -51,11 +51,10 @@ def test_csv_scan_fails_on_unparsable_id(spark, scratch):
 def test_quoted_csv_round_trip_keeps_text_and_nulls(spark, scratch):
     df = spark.createDataFrame([(' a "q", b ', None, 1), ("é", "", 2)], "s string, t string, n int")
     write_quoted_csv(df, scratch)
-    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/*.csv"))
+    text = "".join(open(p, encoding="utf-8").read() for p in glob.glob(f"{scratch}/part-*"))
     assert '"s","t","n"' in text and '" a ""q"", b "' in text
     back = sorted(tuple(r) for r in read_quoted_csv(spark, scratch, df.schema).collect())
-    # NULL and empty text both come back as NULL.
-    assert back == [(" a \"q\", b ", None, 1), ("é", None, 2)]
+    assert back == [(" a \"q\", b ", None, 1), ("é", "", 2)]
 
 
 def test_json_by_name_ignores_unknown_keys_and_fails_on_malformed_lines(spark, scratch):
@@ -148,6 +147,7 @@ def test_scanning_several_batches_keeps_repeated_rows(spark, scratch):
 @pytest.mark.parametrize("line", [
     '[{"song_id": "A"}, {"song_id": "B"}]', "[]", '{"song_id": "A"}{"song_id": "B"}', '{"song_id": "A"}, {"song_id": "B"}',
     '{"song_id": "A"} rest', '{"song_id": "A"', "7", "null",
+    '{"song_id": "A"}] rest', '{"song_id": "A"}] [{"song_id": "B"}', '{"song_id": "A"}]] rest', '{"song_id": "A"}], [{"song_id": "B"}',
 ])
 def test_a_line_that_is_not_one_object_fails_every_reader(spark, scratch, line):
     # Deliberately broken lines, made up for this test.
@@ -173,6 +173,17 @@ def test_quoted_csv_keeps_line_breaks(spark, scratch):
     assert sorted(tuple(r) for r in read_quoted_csv(spark, scratch, df.schema).collect()) == [("a\nb", 1), ('c"\r\n,d', 2)]
 
 
+def test_quoted_csv_tells_null_from_empty_text(spark, scratch):
+    rows = [("", None, 1.5), (None, "", None), (None, None, None), (" x\\", '"', -0.0)]
+    df = spark.createDataFrame(rows, 'a string, `b,"c` string, n double').coalesce(1)
+    write_quoted_csv(df, scratch)
+    (name,) = glob.glob(f"{scratch}/part-*")
+    assert open(name).read() == '"a","b,""c","n"\n"",,"1.5"\n,"",\n,,\n" x\\","""","-0.0"\n'
+    assert {tuple(r) for r in read_quoted_csv(spark, scratch, df.schema).collect()} == set(rows)
+    write_quoted_csv(df.where("false"), scratch)
+    assert read_quoted_csv(spark, scratch, df.schema).count() == 0
+
+
 def test_not_null_stops_an_append_before_the_table_changes(spark, scratch):
     schema = StructType([STAGING_EVENTS["ts"], STAGING_EVENTS["song"]])
     (table,) = reset_tables(spark, "not_null_test", scratch, {"plays": schema})

@@ -23,20 +23,29 @@ from tributary.schemas import EVENT_CSV
 SOURCE_FILE = "source_file"
 
 
+# A line is read as the first list of ``[[<line>], <end>]``.  The list after it shows that
+# the parser took the whole line for that first list and did not stop inside it.
+_LINE_END = "[null, null, null]"
+
+
 def one_object(line: Column, kind: DataType) -> Column:
     """An array with the single JSON object of a line, parsed as ``kind``.
 
     Broken JSON, an array, a plain value, and text or a second object after the
-    first all fail the query: put between brackets, only a line with exactly one
-    object gives a list of one object.
+    first all fail the query.
     """
-    found = F.from_json(F.concat(F.lit("["), line, F.lit("]")), ArrayType(kind), {"mode": "FAILFAST"})
-    return F.transform(
-        F.array(found),
-        lambda x: F.when((F.size(x) == 1) & F.get(x, F.lit(0)).isNotNull(), F.get(x, F.lit(0))).otherwise(
+    wrapped = F.concat(F.lit("[["), line, F.lit(f"], {_LINE_END}]"))
+    found = F.from_json(wrapped, ArrayType(ArrayType(kind)), {"mode": "FAILFAST"})
+
+    def only(x: Column) -> Column:
+        line_list, end = F.get(x, F.lit(0)), F.get(x, F.lit(1))
+        alone = (F.size(x) == 2) & (F.size(line_list) == 1) & (F.size(end) == 3)
+        value = F.get(line_list, F.lit(0))
+        return F.when(alone & value.isNotNull(), value).otherwise(
             F.raise_error(F.lit("a line does not hold exactly one JSON object"))
-        ),
-    )
+        )
+
+    return F.transform(F.array(found), only)
 
 
 def parse_json_lines(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -174,8 +183,9 @@ SELECT
   {columns}
 FROM (
   SELECT explode(transform(
-           array(from_json(concat('[', value, ']'), 'array<map<string,string>>', map('mode', 'FAILFAST'))),
-           x -> CASE WHEN size(x) = 1 AND get(x, 0) IS NOT NULL THEN transform_keys(get(x, 0), (k, v) -> lower(k))
+           array(from_json(concat('[[', value, '], {_LINE_END}]'), 'array<array<map<string,string>>>', map('mode', 'FAILFAST'))),
+           x -> CASE WHEN size(x) = 2 AND size(get(x, 0)) = 1 AND size(get(x, 1)) = 3 AND get(get(x, 0), 0) IS NOT NULL
+                THEN transform_keys(get(get(x, 0), 0), (k, v) -> lower(k))
                 ELSE raise_error('a line does not hold exactly one JSON object') END)) AS m
   FROM {raw}
   WHERE trim(value) <> '')"""
