@@ -11,7 +11,7 @@ import pytest
 
 from tests.test_activity import _events
 from tributary.operators import activity, profiling, zones
-from tributary.operators.suggestions import songs_heard_together
+from tributary.operators.suggestions import song_recommendations, songs_heard_together
 from tributary.schemas import STAGING_SONGS
 
 WEEK = 7 * 24 * 3_600_000
@@ -95,3 +95,24 @@ def test_exercise_sessions_close_after_a_minute(spark):
         ("u", at(day), at(day), 1, 5.0, 4, 4, 4.0), ("u", at(day + 60_001), at(day + 60_001), 1, 5.0, 5, 5, 5.0),
         ("v", at(0), at(0), 1, 1.0, 9, 9, 9.0),
     ]
+
+
+def test_recommendations_beat_the_most_played_songs(spark):
+    """Made-up listeners of five circles, each with songs of its own besides the hits; a fifth of all plays is held out."""
+    rng = random.Random(6)
+    heard = set()
+    for user in range(150):
+        own = [f"circle {user % 5} song {i}" for i in range(40)]
+        heard |= {(user, rng.choice(own)) for _ in range(20)} | {(user, f"hit {int(rng.random() ** 2 * 30)}") for _ in range(6)}
+    held_out = {play for play in sorted(heard) if rng.random() < 0.2}
+    known = sorted(heard - held_out)
+    rows = [dict(userId=u, sessionId=u * 10 + i % 3, artist="A", song=s, page="NextSong") for i, (u, s) in enumerate(known)]
+    rows += rows[:50] + [dict(userId=None, sessionId=1, artist="A", song="guest", page="NextSong"), dict(userId=999, page="NextSong")]
+    got = song_recommendations(_events(spark, rows), popular=20).collect()
+    found = {(r.user_id, r.song) for r in got}
+    assert len(found) == len(got) and not found & set(known)
+    assert {u for u, _ in found} == {u for u, _ in known}
+    assert all(sorted(r.rank for r in got if r.user_id == u) == list(range(1, 11)) for u in range(150))
+    popular = [s for s, _ in Counter(s for _, s in known).most_common()]
+    most_played = {(u, s) for u in range(150) for s in [s for s in popular if (u, s) not in set(known)][:10]}
+    assert len(found & held_out) > 1.5 * len(most_played & held_out)

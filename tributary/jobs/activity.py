@@ -106,6 +106,11 @@ def songs_heard_together(spark: SparkSession, tables_dir: str) -> DataFrame:
     return suggestions.songs_heard_together(_events(spark, tables_dir))
 
 
+def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten songs for each listener to play next, from the tastes that all plays show."""
+    return suggestions.song_recommendations(_events(spark, tables_dir))
+
+
 def churn_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listeners who downgraded last or fell silent after a paid period."""
     return activity.churn_candidates(_events(spark, tables_dir))
