@@ -99,24 +99,23 @@ def test_hot_partition_key_is_split_over_several_files(spark, scratch):
     rows = [_event(1, 0, "A", "Hot", 1.0, "f", u, user=u, first=f"n{u}") for u in range(3000)]
     rows += [_event(2, 0, "B", f"quiet{i}", 1.0, "f", i, user=i) for i in range(20)]
     pk, ck = plays.SONG_LISTENER_LAYOUT
-    # Small advisory size, and several merge tasks feeding the write (a split
-    # happens along map outputs, and large inputs always have many).
-    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "8k")
+    # So little data would otherwise be packed into one task.
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
         table = keyed.write_keyed_table(spark, plays.song_listener_rows(_events(spark, rows)), scratch, pk, ck, 4,
                                         order=plays.WRITE_ORDER)
     finally:
-        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     hot = keyed.lookup(spark, table, song="Hot")
     assert hot.count() == 3000
     hot_bucket = hot.inputFiles()[0].split("/bucket=")[1].split("/")[0]
     assert len(glob.glob(f"{scratch}/bucket={hot_bucket}/*.parquet")) > 1
-    # Every file is sorted by key.
-    for f in glob.glob(f"{scratch}/bucket=*/*.parquet"):
-        ids = [(r.song, r.user_id) for r in spark.read.parquet(f).collect()]
-        assert ids == sorted(ids)
+    # Every file is sorted by key, and the files of a bucket cover separate ranges of it.
+    for bucket in glob.glob(f"{scratch}/bucket=*"):
+        files = [[(r.song, r.user_id) for r in spark.read.parquet(f).collect()] for f in glob.glob(f"{bucket}/*.parquet")]
+        assert all(ids == sorted(ids) for ids in files)
+        files.sort()
+        assert all(before[-1] < after[0] for before, after in zip(files, files[1:]))
 
 
 def test_keyed_table_on_odd_rows_matches_sql_outside_open_ties(spark):

@@ -1,8 +1,7 @@
 """Lookup-keyed play tables and their lookups.
 
-Each build writes its table under the session's work folder, with about one
-bucket directory per 256 MB of the landed log (at most
-``spark.sql.shuffle.partitions``), then returns the stored rows or a lookup.
+Each build writes its table under the session's work folder, then returns the
+stored rows or a lookup.
 """
 
 from __future__ import annotations
