@@ -116,3 +116,36 @@ def test_recommendations_beat_the_most_played_songs(spark):
     popular = [s for s, _ in Counter(s for _, s in known).most_common()]
     most_played = {(u, s) for u in range(150) for s in [s for s in popular if (u, s) not in set(known)][:10]}
     assert len(found & held_out) > 1.5 * len(most_played & held_out)
+
+
+def test_retention_counts_weeks_from_monday(spark):
+    day = 24 * 3_600_000
+    monday = 4 * day  # 1970-01-05
+    plays = [(1, monday), (1, monday + 7 * day - 1), (1, monday + 7 * day), (2, monday), (2, monday + 21 * day), (3, monday - 1)]
+    rows = [dict(userId=u, ts=t, page="NextSong") for u, t in plays + plays[:3]] + [dict(userId=3, ts=monday, page="Home")]
+    got = {tuple(r) for r in activity.listener_retention_by_week(_events(spark, rows)).collect()}
+    first, second = dt.date(1969, 12, 29), dt.date(1970, 1, 5)
+    assert got == {(first, 0, 1, 1, 1.0), (second, 0, 2, 2, 1.0), (second, 1, 2, 1, 0.5), (second, 3, 2, 1, 0.5)}
+
+
+def test_skips_end_with_the_next_later_play(spark):
+    def play(ts, song, length=10.0, session=1, artist="A"):
+        return dict(sessionId=session, ts=ts, artist=artist, song=song, length=length, page="NextSong")
+
+    rows = [
+        play(0, "cut"), play(0, "same time"), play(4_000, "whole"), play(14_000, None), play(15_000, "last", 3.5),
+        play(0, "cut", session=2), play(20_000, "no length", None, session=2), play(21_000, "cut", float("inf"), session=2),
+    ]
+    got = {tuple(r) for r in activity.song_skip_report(_events(spark, rows + rows)).collect()}
+    assert got == {("A", "cut", 2, 1, 14.0), ("A", "same time", 1, 1, 4.0), ("A", "whole", 1, 0, 10.0), ("A", "last", 1, 0, 3.5)}
+
+
+def test_skewed_readings_take_all_nearest_partners(spark):
+    accel = spark.createDataFrame(
+        [(u, t, 0.0, 0.0, 0.0) for u, t in [("u", 1_000), ("v", 1_040), ("u", 2_000), ("u", 3_000), ("v", 3_001), ("w", 5_010), ("u", 99)]],
+        "user string, timeStamp long, x float, y float, z float")
+    steps = spark.createDataFrame([(t, "s", 1) for t in (1_020, 2_051, 2_050, 3_000, 5_000, 100, 100)],
+                                  "sensorReadingTime long, serialNumber string, distanceFromObject int")
+    curated = spark.createDataFrame([("u", "s"), ("v", "s"), ("w", "other")], "email string, serialNumber string")
+    got = sorted((r.user, r.timeStamp, r.sensorReadingTime) for r in zones.recover_skewed_readings(accel, steps, curated).collect())
+    assert got == [("u", 99, 100), ("u", 1_000, 1_020), ("u", 2_000, 2_050), ("v", 1_040, 1_020)]

@@ -84,6 +84,9 @@ CASES = {
     "songs_heard_together": (activity.songs_heard_together, suggestions_sql.SONGS_HEARD_TOGETHER_SQL),
     "resolve_unmatched_plays": (activity.resolve_unmatched_plays, profiling_sql.RESOLVE_UNMATCHED_PLAYS_SQL),
     "churn_candidates": (activity.churn_candidates, activity_sql.CHURN_CANDIDATES_SQL),
+    "listener_retention_by_week": (activity.listener_retention_by_week, activity_sql.LISTENER_RETENTION_BY_WEEK_SQL),
+    "song_skip_report": (activity.song_skip_report, activity_sql.SONG_SKIP_REPORT_SQL),
+    "recover_skewed_readings": (zones.recover_skewed_readings, zones_sql.RECOVER_SKEWED_READINGS_SQL),
     "exercise_sessions": (zones.exercise_sessions, zones_sql.EXERCISE_SESSIONS_SQL),
     "owner_pairing_rate_by_day": (zones.owner_pairing_rate_by_day, zones_sql.OWNER_PAIRING_RATE_BY_DAY_SQL),
 }

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, data_dir
 from tributary.operators import star, zones
-from tributary.schemas import EVENT_COLUMNS
+from tributary.schemas import ACCELEROMETER_TRUSTED, EVENT_COLUMNS, STEP_TRAINER
 from tributary.session import database_name
 from tributary.sources.tables import read_table
 from tributary.streaming import events as streams
@@ -175,3 +175,21 @@ def test_a_batch_without_plays_gives_empty_tables_and_removes_old_rows(spark, sc
         streams.load_star_batch(batch, 0, songs, scratch)
         tables = streams.star_tables(spark, scratch)
         assert [tables[n].count() > 0 for n in ("songplay_table", "user_table", "time_table")] == [filled] * 3
+
+
+def test_training_pairs_meet_across_deliveries_and_wait_no_longer_than_allowed(spark, scratch):
+    hour = 3_600_000
+    phones, devices, table, ckpt = (f"{scratch}/{n}" for n in ("phones", "devices", "table", "checkpoint"))
+
+    def deliver(n, phone_hours, device_hours):
+        for path, rows, schema in [(phones, [("u", h * hour, 0.5, 0.5, 0.5) for h in phone_hours], ACCELEROMETER_TRUSTED),
+                                   (devices, [(h * hour, "s", 1) for h in device_hours], STEP_TRAINER)]:
+            spark.createDataFrame(rows * 2, schema).coalesce(1).write.json(f"{path}/{n}")
+        pairs = promotion.extend_training_pairs(spark, f"{phones}/*", f"{devices}/*", table, ckpt, delay="10 hours")
+        return sorted(r.timeStamp // hour for r in pairs.collect())
+
+    assert deliver(0, [1, 2, 3], [1]) == [1]
+    assert deliver(1, [4, 5], [1, 3, 5]) == [1, 3, 5]  # a repeat and a late partner
+    assert deliver(2, [40], [40]) == [1, 3, 5, 40]
+    assert deliver(3, [41], [2, 31]) == [1, 3, 5, 40]  # hour 2 is long past the allowed delay
+    assert deliver(4, [31, 42], [42]) == [1, 3, 5, 31, 40, 42]

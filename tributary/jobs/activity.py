@@ -114,3 +114,13 @@ def song_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 def churn_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listeners who downgraded last or fell silent after a paid period."""
     return activity.churn_candidates(_events(spark, tables_dir))
+
+
+def listener_retention_by_week(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of each week's new listeners who played again in later weeks."""
+    return activity.listener_retention_by_week(_events(spark, tables_dir))
+
+
+def song_skip_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per song, how long it was heard and how often it was skipped."""
+    return activity.song_skip_report(_events(spark, tables_dir))

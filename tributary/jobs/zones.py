@@ -151,3 +151,11 @@ def exercise_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def owner_pairing_rate_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of device readings that pair with an owner's phone, per day."""
     return zones.owner_pairing_rate_by_day(*_landing(spark, tables_dir))
+
+
+def recover_skewed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training pairs of device readings whose clock was slightly off."""
+    customers, accel, steps = _landing(spark, tables_dir)
+    accel_once = zones.accelerometer_trusted_once(accel, zones.customer_trusted(customers))
+    curated = _curated(customers, accel)
+    return zones.recover_skewed_readings(accel_once, zones.step_trainer_trusted(steps, curated), curated)

@@ -403,3 +403,69 @@ SELECT user_id, make_timestamp(last_ts * 1000) AS last_action_at, make_timestamp
        downgraded_last, stopped_after_paid
 FROM f WHERE downgraded_last OR stopped_after_paid
 """
+
+
+def listener_retention_by_week(events: DataFrame) -> DataFrame:
+    """For the listeners who first played in one week, how many played in each later one.
+
+    Weeks begin on Monday.  The log is reduced to distinct (listener, week) first;
+    the rest works on that.
+    """
+    day = epoch_ms_to_date("ts")
+    weeks = events.where(_is_play() & F.col("userId").isNotNull()).select(
+        "userId", F.date_sub(day, F.weekday(day)).alias("week")
+    ).distinct()
+    first = weeks.groupBy("userId").agg(F.min("week").alias("cohort_week"))
+    active = weeks.join(first, "userId").groupBy(
+        "cohort_week", (F.date_diff("week", "cohort_week") / 7).cast("int").alias("weeks_later")
+    ).agg(F.count(F.lit(1)).alias("active_listeners"))
+    # Every listener is active in the week of the cohort, so that row has the cohort's size.
+    size = active.where("weeks_later = 0").select("cohort_week", F.col("active_listeners").alias("cohort_listeners"))
+    return active.join(size, "cohort_week").select(
+        "cohort_week", "weeks_later", "cohort_listeners", "active_listeners",
+        (F.col("active_listeners") / F.col("cohort_listeners")).alias("retention"),
+    )
+
+
+def song_skip_report(events: DataFrame) -> DataFrame:
+    """Per song: distinct plays, those left for another song before the end, and seconds really heard.
+
+    A play ends with the session's next play at a later time, or with the song.
+    Seconds are rounded to the microsecond.
+    """
+    plays = distinct_events(events.where(_is_play())).select("sessionId", "ts", "artist", "song", "length")
+    # Backwards in time, the frame holds all later times, and its smallest is the next one.
+    later = Window.partitionBy("sessionId").orderBy(F.desc("ts")).rangeBetween(Window.unboundedPreceding, -1)
+    gap = (F.min("ts").over(later) - F.col("ts")) / 1000
+    counted = plays.withColumn("gap", gap).where(
+        F.col("artist").isNotNull() & F.col("song").isNotNull() & (F.col("length") > 0) & (F.col("length") < float("inf"))
+    )
+    skipped = F.coalesce(F.col("gap") < F.col("length"), F.lit(False))
+    return counted.groupBy("artist", "song").agg(
+        F.count(F.lit(1)).alias("plays"),
+        F.count_if(skipped).alias("skipped_plays"),
+        F.round(F.sum(F.when(skipped, F.col("gap")).otherwise(F.col("length"))), 6).alias("heard_seconds"),
+    )
+
+
+LISTENER_RETENTION_BY_WEEK_SQL = f"""
+WITH w AS (SELECT DISTINCT userId, CAST(date_trunc('week', {_DAY_SQL}) AS DATE) AS week
+           FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL),
+f AS (SELECT userId, min(week) AS cohort_week FROM w GROUP BY userId),
+s AS (SELECT cohort_week, count(*) AS cohort_listeners FROM f GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) / 7 AS INTEGER) AS weeks_later,
+       any_value(cohort_listeners) AS cohort_listeners, count(*) AS active_listeners,
+       count(*) / any_value(cohort_listeners) AS retention
+FROM w JOIN f USING (userId) JOIN s USING (cohort_week) GROUP BY 1, 2
+"""
+
+SONG_SKIP_REPORT_SQL = f"""
+WITH p AS (SELECT * FROM {_DISTINCT_EVENTS_SQL} WHERE page = 'NextSong'),
+t AS (SELECT sessionId, ts, lead(ts) OVER (PARTITION BY sessionId ORDER BY ts) AS next_ts
+      FROM (SELECT DISTINCT sessionId, ts FROM p)),
+g AS (SELECT p.*, (t.next_ts - p.ts) / CAST(1000 AS DOUBLE) AS gap FROM p JOIN t USING (sessionId, ts)
+      WHERE artist IS NOT NULL AND song IS NOT NULL AND length > 0 AND isfinite(length))
+SELECT artist, song, count(*) AS plays, count(*) FILTER (WHERE gap < length) AS skipped_plays,
+       round(sum(CASE WHEN gap < length THEN gap ELSE length END), 6) AS heard_seconds
+FROM g GROUP BY 1, 2
+"""

@@ -510,3 +510,42 @@ SELECT CAST(make_timestamp(sensorReadingTime * 1000) AS DATE) AS day, shared_ser
        count(*) FILTER (WHERE paired) / count(*) AS pairing_rate
 FROM r GROUP BY 1, 2
 """
+
+
+def recover_skewed_readings(
+    accel_trusted: DataFrame, step_trusted: DataFrame, curated: DataFrame, tolerance_ms: int = 50
+) -> DataFrame:
+    """Additional training pairs of device readings whose clock was slightly off.
+
+    A device reading that no owner's phone reading meets exactly is paired with
+    the owners' nearest phone readings within ``tolerance_ms``, all of them if
+    several are equally near.  Times are joined by buckets wider than the
+    tolerance and their neighbours, so the join is by equality.
+    """
+    width = 2 * tolerance_ms
+    owners = curated.select(F.col("email").alias("user"), "serialNumber").distinct()
+    phone = accel_trusted.distinct().join(owners, "user").withColumn("_bucket", F.floor(F.col("timeStamp") / width))
+    around = [F.floor((F.col("sensorReadingTime") + shift) / width) for shift in (-tolerance_ms, tolerance_ms)]
+    device = step_trusted.distinct().withColumn("_bucket", F.explode(F.array_distinct(F.array(*around))))
+    distance = F.abs(F.col("timeStamp") - F.col("sensorReadingTime"))
+    near = device.join(phone, ["serialNumber", "_bucket"]).where(distance <= tolerance_ms).withColumn("_distance", distance)
+    reading = ["sensorReadingTime", "serialNumber", "distanceFromObject"]
+    nearest = near.groupBy(*reading).agg(
+        F.min("_distance").alias("_nearest"),
+    ).where("_nearest > 0")
+    return near.join(nearest, reading).where("_distance = _nearest").select(
+        "user", "timeStamp", "x", "y", "z", *reading
+    ).distinct()
+
+
+RECOVER_SKEWED_READINGS_SQL = f"""
+WITH owners AS (SELECT DISTINCT email, serialNumber FROM {_CURATED_DISTINCT_SQL}),
+near AS (SELECT DISTINCT a.user, a.timeStamp, a.x, a.y, a.z, s.sensorReadingTime, s.serialNumber, s.distanceFromObject,
+                abs(a.timeStamp - s.sensorReadingTime) AS distance
+         FROM {_STEP_TRUSTED_SQL} s JOIN owners o ON o.serialNumber = s.serialNumber
+         JOIN {_ACCEL_TRUSTED_SQL} a ON a.user = o.email
+          AND a.timeStamp BETWEEN s.sensorReadingTime - 50 AND s.sensorReadingTime + 50),
+best AS (SELECT *, min(distance) OVER (PARTITION BY sensorReadingTime, serialNumber) AS nearest FROM near)
+SELECT user, timeStamp, x, y, z, sensorReadingTime, serialNumber, distanceFromObject
+FROM best WHERE distance = nearest AND nearest > 0
+"""
