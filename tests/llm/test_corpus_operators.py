@@ -164,6 +164,23 @@ def test_quality_model_learns_from_a_small_share_of_the_labels(spark):
     assert scores[0] < 0.2 and scores[1] > 0.8
 
 
+def test_equal_texts_share_one_score_near_their_share_of_good_labels(spark):
+    statistics = spark.range(100).select(F.col("id").alias("doc_id"), F.array(F.lit(1.0), F.lit(2.0)).alias("statistics"))
+    labels = statistics.selectExpr("doc_id", "int(doc_id % 10 = 0) as label")
+    scores = fit_quality(statistics, labels).predict(np.array([[1.0, 2.0]] * 3))
+    assert len(set(scores)) == 1 and abs(scores[0] - 0.1) < 0.05
+
+
+def test_quality_without_labels_or_documents(spark, docs, rows, empty):
+    none = spark.createDataFrame([], "doc_id long, label int")
+    assert keep_good_texts(docs, none).count() == len(rows)
+    statistics = text_statistics(docs, F.col("doc_id"))
+    assert {r[0] for r in statistics.select(quality_score(fit_quality(statistics, none))).collect()} == {0.5}
+    assert keep_good_texts(empty, spark.createDataFrame([(1, 1)], "doc_id long, label int")).count() == 0
+    one = fit_quality(statistics, spark.createDataFrame([(3, 1), (3, None)], "doc_id long, label int"))
+    assert all(0 <= r[0] <= 1 for r in statistics.select(quality_score(one)).collect())
+
+
 def test_repeated_passages_like_brute_force(docs, rows, empty):
     first = {}
     for doc_id, text, *_ in rows:
