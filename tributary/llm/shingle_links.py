@@ -13,7 +13,7 @@ Equal sets form a class and are compared once.  Each set has a sketch, the
 parities of its hashed shingles; as two sketches differ in no more bits than the
 sets have differing shingles, most false candidates end there, without their
 texts.  Where many classes share a segment, each is first compared with two
-others; only sets that this leaves in different components are compared in full.
+others near it; only sets that this leaves in different components are compared in full.
 Crowds of many classes are compared in pairs of blocks, each a task's work of
 bounded size, which returns no more links than it joins components.
 """
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tributary.llm.components import connected_components
-from tributary.llm.text import staged, whole_text
+from tributary.llm.text import may_be_in, staged, whole_text
 from tributary.llm.words import mix, scan, slices, span_codes, windows
 
 SHINGLE = 5
@@ -39,6 +39,8 @@ TEXTS_AT_ONCE = 1 << 12
 COMMON_SHINGLES = 50_000
 #: Sets of at most this size are matched whole, less one shingle.
 SMALL = 6
+#: Sets that share a mark are first compared with one of so many before them.
+STRIDE = 16
 #: Sets that share a mark are compared in blocks where they are more than this.
 CROWD = 256
 #: About so many sets are in one block.
@@ -104,33 +106,35 @@ def _sketched(sizes: pa.Array, sketches: pa.Array) -> list[tuple[int, int, int]]
     return [(n, 8 * len(s), int.from_bytes(s, "little")) for n, s in zip(sizes.to_pylist(), sketches.to_pylist())]
 
 
-def name_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(doc_id, row, n, set, sketch) of every text."""
-    for part in _pieces(batches):
-        codes, counts = shingle_sets(part.column("text"))
-        yield pa.record_batch(
-            [
-                part.column("doc_id"), part.column("row"), pa.array(counts, pa.int64()), set_codes(codes, counts),
-                pa.array(parity_sketches(codes, counts), pa.binary()),
-            ],
-            ["doc_id", "row", "n", "set", "sketch"],
-        )
-
-
-def frequent_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(shingle, n): shingles that three or more different sets of a batch hold."""
+def describe_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(doc_id, row, n, set, sketch) of every text, with ``shingle`` null, and
+    (shingle, n) for shingles that three or more different sets of a batch hold."""
     for batch in batches:
         found, known = [np.zeros(0, np.uint64)], np.zeros(0, np.int64)
         for part in _pieces([batch]):
             codes, counts = shingle_sets(part.column("text"))
             names = set_codes(codes, counts)
+            yield _described(
+                doc_id=part.column("doc_id"), row=part.column("row"), n=counts, set=names, sketch=parity_sketches(codes, counts)
+            )
             new = np.zeros(len(names), bool)
             new[np.unique(names, return_index=True)[1]] = True
             new &= ~np.isin(names, known)
             known = np.append(known, names[new])
             found.append(codes[np.repeat(new, counts)])
         shingles, n = np.unique(np.concatenate(found), return_counts=True)
-        yield pa.record_batch([shingles[n > 2].view(np.int64), n[n > 2]], ["shingle", "n"])
+        yield _described(shingle=shingles[n > 2].view(np.int64), n=n[n > 2])
+
+
+DESCRIPTION = "doc_id long, row long, n long, set long, sketch binary, shingle long"
+
+
+def _described(n: np.ndarray, **columns) -> pa.RecordBatch:
+    columns["n"] = n
+    kinds = {name: pa.binary() if kind == "binary" else pa.int64() for name, kind in (c.split() for c in DESCRIPTION.split(", "))}
+    return pa.record_batch(
+        [pa.array(columns[c], kind) if c in columns else pa.nulls(len(n), kind) for c, kind in kinds.items()], list(kinds)
+    )
 
 
 def _segment_marks(codes, counts, cost, chosen, band, spare):
@@ -197,9 +201,10 @@ def mark_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray, cost_of: np
 def pair_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """From rows sorted by mark, size and set: pairs (a, b) to verify and rows of crowded marks.
 
-    Each set is paired with the one before it and the first of its mark.  With up
-    to three sets these are all pairs; the rows of larger marks are returned
-    too, with ``mark`` set.
+    Each set is paired with the one before it and with the last set whose place is
+    a multiple of ``STRIDE``, so that no set is in many pairs.  With up to three
+    sets these are all pairs; the rows of larger marks are returned too, with
+    ``mark`` set.
     """
     held = None
     for batch in batches:
@@ -228,8 +233,10 @@ def _paired(table: np.ndarray) -> pa.RecordBatch:
     mark, n, name = table
     first = np.searchsorted(mark, mark)
     here = np.arange(len(mark))
+    before = np.maximum(here - 1, first)
+    anchor = before - (before - first) % STRIDE
     pairs = []
-    for other, ok in ((here - 1, here > first), (first, here > first + 1)):
+    for other, ok in ((here - 1, here > first), (anchor, anchor < here - 1)):
         ok = ok & (4 * n[other] >= 3 * n) if len(n) else ok
         pairs.append(np.stack([name[ok], name[other[ok]]]))
     a, b = np.concatenate(pairs, axis=1)
@@ -336,9 +343,10 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     does; it is null without shingles.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("row"), whole_text().alias("text"))
-    sets = staged(spark, texts.mapInArrow(name_sets, "doc_id long, row long, n long, set long, sketch binary"), "shingle-sets")
+    described = staged(spark, texts.mapInArrow(describe_sets, DESCRIPTION), "shingle-sets")
+    sets = described.where("shingle is null").drop("shingle")
     top = (
-        texts.select("text").mapInArrow(frequent_shingles, "shingle long, n long")
+        described.where("shingle is not null")
         .groupBy("shingle").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "shingle").limit(COMMON_SHINGLES)
         .toPandas().sort_values("shingle")
     )  # at most COMMON_SHINGLES rows
@@ -358,8 +366,9 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ).select("set", "of.*")
 
     def texts_of(names: DataFrame) -> DataFrame:
-        wanted = names.distinct().join(one_of_each.drop("n", "sketch"), "set")
-        known = texts.join(wanted, [texts.doc_id.eqNullSafe(wanted.doc_id), texts.row == wanted.row]).select("set", "text")
+        wanted = staged(spark, names.distinct().join(one_of_each.drop("n", "sketch"), "set"), "wanted-texts")
+        asked = texts.where(may_be_in(wanted, "doc_id", "row"))
+        known = asked.join(wanted, [asked.doc_id.eqNullSafe(wanted.doc_id), asked.row == wanted.row]).select("set", "text")
         return known.dropDuplicates(["set"])
 
     def verified(pairs: DataFrame) -> DataFrame:
