@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tributary.llm.language_divergence import text_profiles
-from tributary.llm.text import staged
+from tributary.llm.text import may_be_in, staged
 
 FEATURES = 256
 #: The labelled rows are dealt into so many parts, and each is scored by a model of the others.
@@ -106,7 +106,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 200_00
     rows = statistics.join(sampled_labels(labels, max_rows), "doc_id").select(
         "statistics", F.col("label").cast("double").alias("label"), fold
     )
-    rows = staged(statistics.sparkSession, rows.repartition(FOLDS, "fold"), "labelled-statistics")
+    rows = staged(statistics.sparkSession, rows.repartition(FOLDS), "labelled-statistics")
     first = rows.first()
     if first is None:
         return QualityModel(*[np.zeros(0)] * 4, None, *[np.zeros(0)] * 2)
@@ -135,7 +135,7 @@ def fit_quality(statistics: DataFrame, labels: DataFrame, max_rows: int = 200_00
         return np.linalg.solve(total[:, :-1] + penalty, total[:, -1])
 
     by_fold = np.zeros((FOLDS, FEATURES + 1, FEATURES + 2))
-    for part in rows.mapInArrow(sums, "fold int, sums binary").collect():  # a small matrix for each fold and file
+    for part in rows.mapInArrow(sums, "fold int, sums binary").collect():  # FOLDS small matrices a file at most
         by_fold[part["fold"]] += np.frombuffer(part["sums"]).reshape(FEATURES + 1, -1)
     total = by_fold.sum(axis=0)
     model.weights = solve(total)
@@ -171,7 +171,8 @@ def keep_good_texts(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> D
     The model is fitted on the sampled labelled texts alone.
     """
     sample = staged(docs.sparkSession, sampled_labels(labels), "sampled-labels")
-    labelled = docs.join(sample, "doc_id", "left_semi")
+    asked = sample.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"))
+    labelled = docs.where(may_be_in(asked, "doc_id"))  # no text leaves its task for this
     model = fit_quality(text_statistics(labelled, F.col("doc_id")), sample)
     document = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("document")
     known = text_statistics(docs, document)
