@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,21 +42,21 @@ def staged(spark: SparkSession, frame: DataFrame, label: str) -> DataFrame:
 
 def may_be_in(rows: DataFrame, *columns: str) -> Column:
     """A condition true for every row whose ``columns`` occur in ``rows``, and for few others.
-    The columns must have the same types on both sides.
 
+    The columns must have the same types on both sides.
     It holds one bit for each of ``FILTER_BITS`` hash values, so it never grows; for
     very many rows it lets more through and still leaves none out.
     """
     place = F.pmod(F.xxhash64(F.lit("filter"), *columns), F.lit(FILTER_BITS))
     known = rows.select(place.alias("place")).groupBy(F.expr("place div 32").alias("word")).agg(
         F.bit_or(F.expr("shiftleft(1L, int(place % 32))")).alias("bits")
-    ).toPandas()  # at most FILTER_BITS / 32 rows
+    ).toArrow()  # at most FILTER_BITS / 32 rows
     words = np.zeros(FILTER_BITS // 32, np.uint32)
-    words[known["word"].to_numpy(np.int64)] = known["bits"].to_numpy(np.int64).astype(np.uint32)
+    words[known.column("word").to_numpy()] = known.column("bits").to_numpy().astype(np.uint32)
 
-    @F.pandas_udf("boolean")
-    def known_place(places: pd.Series) -> pd.Series:
-        at = places.to_numpy(np.int64)
-        return pd.Series((words[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
+    @F.arrow_udf("boolean")
+    def known_place(places: pa.Array) -> pa.Array:
+        at = places.to_numpy(zero_copy_only=False)
+        return pa.array((words[at >> 5] >> (at & 31).astype(np.uint32) & 1).astype(bool))
 
     return known_place(place)
