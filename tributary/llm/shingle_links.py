@@ -43,6 +43,8 @@ SMALL = 6
 STRIDE = 16
 #: Sets that share a mark are compared in blocks where they are more than this.
 CROWD = 256
+#: Texts of a block copied at once while their shingles are found.
+TEXTS_COPIED = 64
 #: About so many sets are in one block.
 BLOCK_SETS = 1 << 11
 
@@ -292,14 +294,17 @@ def join_blocks(rows: pa.Table) -> pa.Table:
     ``rows`` has low and high, the numbers of the two blocks, and for each set
     its own block, name, component and text.
     """
-    rows = rows.sort_by([("own", "ascending"), ("set", "ascending")]).combine_chunks()
     low, high = rows.column("low")[0].as_py(), rows.column("high")[0].as_py()
-    second = int(np.searchsorted(rows.column("own").to_numpy(), high)) if low < high else 0
-    parts = [shingle_sets(part.column("text")) for part in _pieces(rows.to_batches())]
+    own, name = rows.column("own").to_numpy(), rows.column("set").to_numpy()
+    order = np.lexsort((name, own))
+    second = int(np.searchsorted(own[order], high)) if low < high else 0
+    # Texts may be long, so only a few are copied at a time.
+    few = [pa.array(order[i : i + TEXTS_COPIED]) for i in range(0, len(order), TEXTS_COPIED)]
+    parts = [shingle_sets(rows.column("text").take(chosen).combine_chunks()) for chosen in few]
     codes, counts = map(np.concatenate, zip(*parts))
     ends = np.cumsum(counts)
     sketches = _wide_sketches(codes, counts)
-    name, component = rows.column("set").to_numpy(), rows.column("component").to_numpy().copy()
+    name, component = name[order], rows.column("component").to_numpy()[order]
     links = []
     for i in range(second if low < high else len(name)):
         first = max(second, i + 1)
