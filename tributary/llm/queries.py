@@ -75,7 +75,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document, the licence notices its lines and paragraphs hold."""
+    """Per document, the licence notices it holds and where the first of each begins."""
     return find_licences(spark, documents(spark, tables_dir))
 
 
