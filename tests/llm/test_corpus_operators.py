@@ -19,7 +19,7 @@ from tributary.llm.byte_pairs import byte_pairs, decode_ids, encode_texts
 from tributary.llm.interleaved_ans import compress, decompress
 from tributary.llm.kernel_quality import fit_quality, keep_good_texts, quality_score, text_statistics
 from tributary.llm.language_divergence import quality_rules
-from tributary.llm.licence_notices import NOTICES, find_licences
+from tributary.llm.licence_notices import NOTICES, find_licences, notice_words
 from tributary.llm.maxent_model import score_texts
 from tributary.llm.projected_neighbours import nearest_vectors
 from tributary.llm.queries import vocabulary
@@ -101,6 +101,20 @@ def test_characters_are_judged_in_every_language(spark):
     assert got == {i: good for i, (*_, good) in enumerate(made)}
 
 
+def test_the_only_text_of_a_language_is_no_reference_for_itself(spark):
+    rng = random.Random(5)
+    usual = ["the", "of", "and", "to", "a", "in", "is", "river", "stone", "house", "water"]
+    made = [(i, " ".join(rng.choice(usual) for _ in range(120)), "en") for i in range(40)]
+    noise = " ".join(f"#{rng.randrange(10**6)}|" for _ in range(120))  # made up for the test
+    made += [(100, noise, "de"), (101, noise, "en"), (102, noise, None), (103, noise, "xx")]
+    frame = spark.createDataFrame(made, "doc_id long, text string, lang string")
+    got = {r.doc_id: r for r in quality_rules(spark, frame).collect()}
+    assert {i for i, r in got.items() if not r.kept} == {100, 101, 102, 103}
+    assert got[100].word_distance > 0.3 and got[103].word_distance is None
+    (alone,) = quality_rules(spark, frame.where("doc_id = 7")).collect()
+    assert alone.kept and alone.class_distance is None
+
+
 def test_mix_meets_targets(spark, docs, rows):
     taken = copies_taken(spark, docs).select("document.source", "size", "source_size", "target", "copies").collect()
     assert len(taken) == len(rows)
@@ -213,13 +227,48 @@ def test_byte_pairs_equal_whole_text_encoding(docs, rows):
     assert decoded == {i: t or "" for i, t, *_ in rows}
 
 
-def test_licences_found_in_lines(spark, empty):
-    made = [
-        (1, "Some words here.\n" + NOTICES["MIT: statement"].upper() + "\nmore"), (2, "nothing"), (3, None),
-        (4, "intro\n\n" + NOTICES["MPL-2.0: header"].replace(". ", ".\n") + "\n\nend"),
-    ]
-    found = find_licences(spark, spark.createDataFrame(made, "doc_id long, text string")).collect()
-    assert {(r.doc_id, r.notice, r.similarity) for r in found} == {(1, "MIT: statement", 1.0), (4, "MPL-2.0: header", 1.0)}
+def likest_notices(text, least=0.8):
+    """Every notice that some run of its own length is alike to, by a plain loop over all runs."""
+    w, found = notice_words(text or ""), {}
+    for name, notice in NOTICES.items():
+        n = notice_words(notice)
+        pairs = set(zip(n, n[1:]))
+        for i in range(len(w) - 1):
+            run = w[i : i + len(n)]
+            shared = set(zip(run, run[1:]))
+            if all(p in shared for p in pairs if re.search(r"\d", p[1])):
+                found[name] = max(found.get(name, 0), 2 * len(shared & pairs) / (len(shared) + len(pairs)))
+    return {name: dice for name, dice in found.items() if dice >= least}
+
+
+def test_licences_found_inside_texts(spark, empty):
+    gpl = NOTICES["GPL-3.0: header"].split()
+    made = {  # texts made up for the test, and the licences they name
+        "Licensed under the MIT License.": {"MIT"},
+        "Copyright 2020 Acme. Released under the MIT License.": {"MIT"},
+        "A long line before it, and then: this is RELEASED under the MIT Licence, as are others. " * 60: {"MIT"},
+        "This work is licensed under the GNU General Public License, version 2.": {"GPL-2.0"},
+        "This work is licensed under the GNU General Public License, version 3.": {"GPL-3.0"},
+        "This work is licensed under the GNU Lesser General Public License, version 3.": {"LGPL-3.0"},
+        "Use it under the GNU General Public License, version 7.": set(),
+        "/*\n * This program " + "\n * ".join(" ".join(gpl[i : i + 9]) for i in range(0, len(gpl), 9)) + "\n *\n */": {"GPL-3.0"},
+        "intro\n\n" + NOTICES["MPL-2.0: header"].replace(". ", ".\n") + "\n\nend": {"MPL-2.0"},
+        NOTICES["MIT: permission"].replace("free of charge, ", "") + " Licensed under CC BY-NC 4.0.": {"MIT", "CC-BY-NC-4.0"},
+        "Under the licence of the poet, version 2 of the song was released.": set(),
+        "license": set(), "": set(), " \n": set(), None: set(),
+    }
+    rows = [(i, text, "mit") for i, text in enumerate(made)]
+    frame = spark.createDataFrame(rows + rows[:1], "doc_id long, text string, notice string")
+    found = defaultdict(dict)
+    for r in find_licences(spark, frame).collect():
+        assert r.notice not in found[r.doc_id]
+        found[r.doc_id][r.notice] = r.similarity
+    for i, (text, licences) in enumerate(made.items()):
+        assert {name.split(":")[0] for name in found[i]} == licences, text
+        every = likest_notices(text)
+        assert bool(every) == bool(found[i])
+        assert all(dice <= every[name] + 1e-12 for name, dice in found[i].items())
+        assert max(every.values(), default=0) == pytest.approx(max(found[i].values(), default=0))
     assert find_licences(spark, empty).count() == 0
 
 

@@ -1,8 +1,9 @@
 """Quality rules: repetition counts and divergence from the language's usual text.
 
 Each text gives two histograms: characters by class, and occurrences of its
-language's common words.  A language's reference is the mean histogram over
-its documents.  A text is rejected where it is too short, repeats itself, or
+language's common words.  A text's reference is the mean histogram over the
+other documents of its language, drawn towards that of all documents where the
+language has few.  A text is rejected where it is too short, repeats itself, or
 lies too far from its reference by Jensen-Shannon distance (0 to 1).  Texts
 under a minimum length are not judged by distance, as their histograms say little.
 """
@@ -25,6 +26,8 @@ SYMBOLS = "[#*$%&|<>]"
 #: Characters counted by class; white space and all the rest make two more.
 CHARACTER_CLASSES = [SYMBOLS, r"\p{Lu}", r"\p{Nd}", r"[!-/:-@\[-`{-~&&[^#*$%&|<>]]"]
 REPEAT_WINDOW = 5
+#: So many documents' weight has the usual text of all languages in each language's reference.
+PRIOR_DOCUMENTS = 20
 
 
 def window_codes(codes: Column, window: int = REPEAT_WINDOW) -> Column:
@@ -97,13 +100,34 @@ def _shares(counts: Column, total: Column) -> Column:
 
 
 def jensen_shannon_distance(p: Column, q: Column) -> Column:
-    """Distance of two histograms: 0 where equal, 1 where they share nothing."""
+    """Distance of two histograms: 0 where equal, 1 where they share nothing, null where one is null."""
 
     def part(x: Column, y: Column) -> Column:
         return F.when(x > 0, x * F.log2(2 * x / (x + y))).otherwise(0.0)
 
     terms = F.zip_with(p, q, lambda x, y: part(x, y) + part(y, x))
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b), F.lit(0.0)) / 2)
+    # The sum of equal histograms may fall below zero by rounding.
+    return F.sqrt(F.abs(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b)) / 2)
+
+
+def _usual(own: Column, counted: Column, sums: Column, n: Column, all_sums: Column, all_n: Column) -> Column:
+    """Mean histogram of a language's other documents and of ``PRIOR_DOCUMENTS`` usual ones.
+
+    ``counted`` is 1 where the sums hold the document's own histogram, else 0; a
+    document without a language has no part in the sums of one.
+    Null where there is no other document to compare with.
+    """
+    others = all_n - counted
+    in_language = F.when(n.isNull(), 0).otherwise(counted)
+
+    def mean(share: Column, i: Column) -> Column:
+        usual = (F.get(all_sums, i) - counted * share) / others
+        same_language = F.coalesce(F.get(sums, i), F.lit(0.0)) - in_language * share
+        # Differences of sums may fall below zero by rounding.
+        n_language = F.coalesce(n, F.lit(0)) - in_language
+        return F.greatest((same_language + PRIOR_DOCUMENTS * usual) / (n_language + PRIOR_DOCUMENTS), F.lit(0.0))
+
+    return F.when(others > 0, F.transform(own, mean))
 
 
 def quality_rules(
@@ -119,8 +143,9 @@ def quality_rules(
     ``base_failed``: fewer than 10 words, or over a fifth of the words in
     repeated windows.  The distance rules reject a text whose characters or
     words alone lie beyond ``max_distance``, or whose characters and words both lie
-    beyond ``max_both``.  A text without words has empty counts and fails.  Where
-    the language is null, characters are compared with those of all documents.
+    beyond ``max_both``.  A text without words has empty counts and fails; a text that
+    is the only one has no distances.  Where the language is null, characters are
+    compared with those of all documents.  An empty table gives no rows.
     Without a common-word list the word distance is null, and characters alone
     are compared.  Repeated rows and null doc_ids are judged like any other row;
     other columns are ignored.
@@ -128,20 +153,30 @@ def quality_rules(
     profiles = staged(spark, text_profiles(docs, F.col("lang"), F.col("doc_id")), "text-profiles")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     n_common = max(map(len, COMMON_WORDS.values())) + 1
-    # One row for each language, and one over all documents for those without.
-    references = profiles.where(~failed).rollup("lang").agg(
-        F.grouping("lang").alias("overall"),
-        F.array(*[F.avg(F.col("classes")[i]) for i in range(len(CHARACTER_CLASSES) + 2)]).alias("usual_classes"),
-        F.array(*[F.avg(F.get("common", F.lit(i))) for i in range(n_common)]).alias("usual_common"),
-    ).where("overall = 1 or lang is not null").withColumnRenamed("lang", "usual_lang")
+    sums = [
+        F.array(*[F.sum(F.col("classes")[i]) for i in range(len(CHARACTER_CLASSES) + 2)]).alias("class_sums"),
+        F.array(*[F.sum(F.get("common", F.lit(i))) for i in range(n_common)]).alias("common_sums"),
+        F.count("classes").alias("n_classes"),
+        F.count("common").alias("n_common"),
+    ]
+    passed = profiles.where(~failed)
+    overall = passed.agg(*sums).first()
+    by_language = passed.where("lang is not null").groupBy(F.col("lang").alias("usual_lang")).agg(*sums)
+
+    def reference(kind: str, own: str) -> Column:
+        everything = F.array(*[F.lit(x).cast("double") for x in overall[f"{kind}_sums"]])
+        n_all = F.lit(overall["n_classes" if kind == "class" else "n_common"])
+        n = F.col("n_classes" if kind == "class" else "n_common")
+        return _usual(F.col(own), (~failed).cast("int"), F.col(f"{kind}_sums"), n, everything, n_all)
+
     classes, common = F.col("class_distance"), F.col("word_distance")
     far = (F.col("word_chars") >= min_chars) & (classes > max_distance) | (F.col("n_words") >= min_words) & (
         (common > max_distance) | (classes > max_both[0]) & (common > max_both[1])
     )
     return (
-        profiles.join(F.broadcast(references), F.col("lang").eqNullSafe(F.col("usual_lang")), "left")
-        .withColumn("class_distance", jensen_shannon_distance(F.col("classes"), F.col("usual_classes")))
-        .withColumn("word_distance", jensen_shannon_distance(F.col("common"), F.col("usual_common")))
+        profiles.join(by_language, F.col("lang") == F.col("usual_lang"), "left")
+        .withColumn("class_distance", let(reference("class", "classes"), lambda usual: jensen_shannon_distance(F.col("classes"), usual)))
+        .withColumn("word_distance", let(reference("common", "common"), lambda usual: jensen_shannon_distance(F.col("common"), usual)))
         .withColumn("base_failed", failed)
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
