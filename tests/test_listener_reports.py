@@ -12,7 +12,7 @@ import pytest
 from tests.test_activity import _events
 from tributary.operators import activity, profiling, zones
 from tributary.operators.suggestions import song_recommendations, songs_heard_together
-from tributary.schemas import STAGING_SONGS
+from tributary.schemas import CUSTOMER, STAGING_SONGS
 
 WEEK = 7 * 24 * 3_600_000
 
@@ -149,3 +149,25 @@ def test_skewed_readings_take_all_nearest_partners(spark):
     curated = spark.createDataFrame([("u", "s"), ("v", "s"), ("w", "other")], "email string, serialNumber string")
     got = sorted((r.user, r.timeStamp, r.sensorReadingTime) for r in zones.recover_skewed_readings(accel, steps, curated).collect())
     assert got == [("u", 99, 100), ("u", 1_000, 1_020), ("u", 2_000, 2_050), ("v", 1_040, 1_020)]
+
+
+def test_serials_are_repaired_from_shared_reading_times(spark):
+    """One shared minute with many devices, a tie, exactly half of the times, and rows without readings."""
+    crowd = [(60, f"X{i:02}") for i in range(30)]
+    accel = [("a", t) for t in (60, 61, 62, 63)] * 2 + [("b", 60), ("b", 71), ("c", 60), ("d", 81), ("d", 82), ("d", None), (None, 61)]
+    steps = crowd + [(t, "S2") for t in (61, 62, 63)] * 2 + [(t, "S1") for t in (61, 62)] + [(81, "T2"), (82, "T1"), (None, "S9")]
+    held = {
+        ("a", "S9"): "S2", ("a", "S1"): "S1",  # S1 has half of the times, so it stays
+        ("a", None): "S2", ("b", "S9"): "X00", ("c", "X07"): "X07", ("c", "S1"): "X00", ("d", "S9"): "T1",
+        ("A", "S9"): "S9", (None, "S9"): "S9", (None, None): None,
+    }
+    names = zones.CUSTOMER_COLUMNS
+    rows = [tuple(dict(email=e, serialNumber=s, customerName="n").get(n) for n in names) for e, s in [*held, ("a", "S9")]]
+    customers = spark.createDataFrame(rows, CUSTOMER)
+    accel = spark.createDataFrame(accel, "user string, timeStamp long")
+    steps = spark.createDataFrame(steps, "sensorReadingTime long, serialNumber string")
+    repaired = zones.repair_customer_serials(customers, accel, steps)
+    got = [(r.email, r.registered_serial, r.serialNumber) for r in repaired.collect()]
+    assert Counter(got) == Counter([(*k, v) for k, v in held.items()] + [("a", "S9", "S2")])
+    again = zones.repair_customer_serials(repaired, accel, steps).collect()
+    assert all(r.registered_serial == r.serialNumber for r in again)

@@ -87,6 +87,7 @@ CASES = {
     "listener_retention_by_week": (activity.listener_retention_by_week, activity_sql.LISTENER_RETENTION_BY_WEEK_SQL),
     "song_skip_report": (activity.song_skip_report, activity_sql.SONG_SKIP_REPORT_SQL),
     "recover_skewed_readings": (zones.recover_skewed_readings, zones_sql.RECOVER_SKEWED_READINGS_SQL),
+    "repair_customer_serials": (zones.repair_customer_serials, zones_sql.REPAIR_CUSTOMER_SERIALS_SQL),
     "exercise_sessions": (zones.exercise_sessions, zones_sql.EXERCISE_SESSIONS_SQL),
     "owner_pairing_rate_by_day": (zones.owner_pairing_rate_by_day, zones_sql.OWNER_PAIRING_RATE_BY_DAY_SQL),
 }
@@ -116,3 +117,10 @@ def test_expected_values_gate_on_odd_tables(spark):
             warehouse.check_expected_values(spark, folder)
     else:
         assert warehouse.check_expected_values(spark, folder).count() == 5
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "odd"])
+def test_unique_keys_never_multiply_a_play(spark, name):
+    fact = warehouse.star_schema_unique_keys(spark, data_dir(name))
+    assert_same_rows(fact.drop("song_play_id"), duck(data_dir(name)), star_sql.PLAYS_ONCE_SQL)
+    assert fact.select("song_play_id").dropna().distinct().count() == fact.count()

@@ -110,6 +110,17 @@ def test_expected_values_fail_names_case(spark):
         quality.check_expected_values(spark, cases, tables)
 
 
+def test_repeated_or_null_keys_fail_a_load(spark):
+    for keys, broken in (([1, 2], False), ([1, 1], True), ([1, None], True), ([], False)):
+        table = spark.createDataFrame([(k,) for k in keys], "k int")
+        report = quality.constraint_report([("t", table, "k", "primary_key")]).collect()
+        if broken:
+            with pytest.raises(quality.DataQualityError, match="t.k"):
+                quality.enforce_all(report)
+        else:
+            quality.enforce_all(report)
+
+
 def test_constraints_count_key_duplicates_and_block_nulls(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, None), (None, "c")], "k int, v string")
     rows = quality.constraint_report([("t", df, "k", "primary_key"), ("t", df, "v", "not_null")]).collect()

@@ -13,7 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.operators import quality, star, zones
-from tributary.schemas import SONGPLAY_TABLE, STARTER_TIME_TABLE, USER_TABLE
+from tributary.schemas import (
+    ARTIST_TABLE,
+    SONG_TABLE,
+    SONGPLAY_TABLE,
+    SONGPLAY_TABLE_IDENTITY,
+    STARTER_TIME_TABLE,
+    TIME_TABLE,
+    USER_TABLE,
+)
 from tributary.session import database_name, run_dir
 from tributary.sinks.tables import load_table, reset_tables
 from tributary.sources.tables import read_table
@@ -36,6 +44,24 @@ def star_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     }
 
 
+STAR_SCHEMAS = {
+    "songplay_table": SONGPLAY_TABLE,
+    "user_table": USER_TABLE,
+    "song_table": SONG_TABLE,
+    "artist_table": ARTIST_TABLE,
+    "time_table": TIME_TABLE,
+}
+
+
+def stored_star(spark: SparkSession, tables: dict[str, DataFrame], schemas: dict) -> dict[str, DataFrame]:
+    """Load frames into new catalog tables of the same names; return these as stored."""
+    db = database_name("star")
+    names = dict(zip(schemas, reset_tables(spark, db, run_dir(spark, "star"), schemas)))
+    for name, table in names.items():
+        load_table(tables[name], table)
+    return {name: spark.table(table) for name, table in names.items()}
+
+
 def check_not_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count per star table; fails naming the first empty table."""
     return quality.check_not_empty(spark, star_tables(spark, tables_dir))
@@ -53,8 +79,9 @@ EXPECTED_VALUE_CASES = [
 
 
 def check_expected_values(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the expected-value cases over the star; fail on any mismatch."""
-    return quality.check_expected_values(spark, EXPECTED_VALUE_CASES, star_tables(spark, tables_dir))
+    """Load the star, run the expected-value cases over its stored tables; fail on any mismatch."""
+    stored = stored_star(spark, star_tables(spark, tables_dir), STAR_SCHEMAS)
+    return quality.check_expected_values(spark, EXPECTED_VALUE_CASES, stored)
 
 
 STAR_CONSTRAINTS = [
@@ -77,6 +104,26 @@ def check_star_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, report.schema)
 
 
+def star_schema_unique_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load a star whose primary keys are unique; return its fact.
+
+    Each play joins at most one row of every dimension.  A key that is NULL or
+    repeats in a stored table fails the run.
+    """
+    events, songs = _inputs(spark, tables_dir)
+    tables = {
+        "songplay_table": star.fact_plays_once(spark, events, songs),
+        "user_table": star.latest_user_dimension(events),
+        "song_table": star.song_dimension_resolved(songs),
+        "artist_table": star.artist_dimension_resolved(songs),
+        "time_table": star.dim_time_all_events(events),
+    }
+    stored = stored_star(spark, tables, STAR_SCHEMAS | {"songplay_table": SONGPLAY_TABLE_IDENTITY})
+    keys = [(t, stored[t], c, rule) for t, c, rule in STAR_CONSTRAINTS if rule == "primary_key"]
+    quality.enforce_all(quality.constraint_report(keys).collect())
+    return stored["songplay_table"]
+
+
 def check_consent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and non-consenting rows per zone, landing zone included."""
     customers = read_table(spark, tables_dir, "customer_records")

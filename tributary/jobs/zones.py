@@ -159,3 +159,8 @@ def recover_skewed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     accel_once = zones.accelerometer_trusted_once(accel, zones.customer_trusted(customers))
     curated = _curated(customers, accel)
     return zones.recover_skewed_readings(accel_once, zones.step_trainer_trusted(steps, curated), curated)
+
+
+def repair_customer_serials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers with the serial numbers of the devices they really recorded with."""
+    return zones.repair_customer_serials(*_landing(spark, tables_dir))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tributary.functions.keys import hash_surrogate_key, with_identity_key
-from tributary.operators.dedup import pick_one_per_key
+from tributary.operators.dedup import distinct_events, pick_one_per_key
 from tributary.functions.time import calendar_parts, epoch_ms_to_second
 
 PLAY_PAGE = "NextSong"
@@ -111,6 +111,32 @@ def fact_plays_matched(spark: SparkSession, events: DataFrame, songs: DataFrame)
     return with_identity_key(spark, matched_play_rows(events, songs), "song_play_id")
 
 
+def fact_plays_once(spark: SparkSession, events: DataFrame, songs: DataFrame) -> DataFrame:
+    """One fact row per distinct play, numbered 0, 1, 2, ... in ``song_play_id``.
+
+    A play takes its song and artist id from one catalog row of equal title,
+    artist name and duration: the smallest song id, then the smallest artist id
+    (NULL last); both are NULL without a match.  The catalog is reduced to one
+    row per recording before the join, so no play is ever multiplied.
+    """
+    ids = F.struct(F.col("song_id").isNull(), F.col("song_id"), F.col("artist_id").isNull(), F.col("artist_id"))
+    recordings = songs.groupBy(
+        F.col("title").alias("song"), F.col("artist_name").alias("artist"), F.col("duration").alias("length")
+    ).agg(F.min(ids).alias("ids"))
+    plays = distinct_events(song_plays(events)).join(recordings, ["song", "artist", "length"], "left")
+    rows = plays.select(
+        epoch_ms_to_second("ts").alias("start_time"),
+        F.col("userId").alias("user_id"),
+        "level",
+        "ids.song_id",
+        "ids.artist_id",
+        F.col("sessionId").alias("session_id"),
+        "location",
+        F.col("userAgent").alias("user_agent"),
+    )
+    return with_identity_key(spark, rows, "song_play_id")
+
+
 def dim_users(events: DataFrame) -> DataFrame:
     """Distinct (user id, names, gender, level) combinations seen on plays."""
     return (
@@ -320,3 +346,16 @@ FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY ts DESC, src_fil
       FROM listen_events WHERE page = 'NextSong' AND userId IS NOT NULL)
 WHERE rn = 1
 """
+
+
+# The rows of ``fact_plays_once`` without their key, whose numbering is free.
+PLAYS_ONCE_SQL = f"""
+SELECT {_START_TIME_SQL} AS start_time, e.userId AS user_id, e.level, s.ids.song_id AS song_id,
+       s.ids.artist_id AS artist_id, e.sessionId AS session_id, e.location, e.userAgent AS user_agent
+FROM (SELECT DISTINCT * EXCLUDE (src_file) FROM listen_events WHERE page = 'NextSong') e
+LEFT JOIN (SELECT title, artist_name, duration,
+                  first({{'song_id': song_id, 'artist_id': artist_id}}
+                        ORDER BY song_id NULLS LAST, artist_id NULLS LAST) AS ids
+           FROM song_catalog GROUP BY ALL) s
+  ON e.song = s.title AND e.artist = s.artist_name AND e.length = s.duration
+"""

@@ -549,3 +549,71 @@ best AS (SELECT *, min(distance) OVER (PARTITION BY sensorReadingTime, serialNum
 SELECT user, timeStamp, x, y, z, sensorReadingTime, serialNumber, distanceFromObject
 FROM best WHERE distance = nearest AND nearest > 0
 """
+
+
+def fitting_serials(accel: DataFrame, steps: DataFrame) -> DataFrame:
+    """(email, serialNumber, n_shared): serials with readings at half or more of the email's reading times.
+
+    A serial that misses at most half of an email's times has a reading at one of
+    any larger half.  The half that the fewest devices share is taken, so moments
+    at which many people and devices record together propose no pairs; each
+    proposed pair is then counted over all times.
+    """
+    times = accel.select(F.col("user").alias("email"), F.col("timeStamp").alias("time")).dropna().distinct()
+    readings = steps.select("serialNumber", F.col("sensorReadingTime").alias("time")).dropna().distinct()
+    crowds = readings.groupBy("time").agg(F.count("*").alias("devices"))
+    crowded = times.join(crowds, "time", "left").select("email", "time", F.coalesce("devices", F.lit(0)).alias("devices"))
+    # One row per email and number of devices, so the window stays small for any number of readings.
+    by_email = Window.partitionBy("email")
+    levels = crowded.groupBy("email", "devices").agg(F.count("*").alias("n")).select(
+        "email", "devices",
+        F.sum("n").over(by_email).alias("n_times"),
+        (F.sum("n").over(by_email.orderBy("devices")) - F.col("n")).alias("fewer"),
+    )
+    halves = levels.where(2 * F.col("fewer") <= F.col("n_times")).groupBy("email").agg(
+        F.max("devices").alias("most_devices"), F.first("n_times").alias("n_times")
+    )
+    proposed = (
+        crowded.join(halves, "email").where((F.col("devices") > 0) & (F.col("devices") <= F.col("most_devices")))
+        .join(readings, "time").select("email", "serialNumber", "n_times").distinct()
+    )
+    return (
+        proposed.join(times, "email").join(readings, ["serialNumber", "time"])
+        .groupBy("email", "serialNumber", "n_times").agg(F.count("*").alias("n_shared"))
+        .where(2 * F.col("n_shared") >= F.col("n_times")).drop("n_times")
+    )
+
+
+def repair_customer_serials(customers: DataFrame, accel: DataFrame, steps: DataFrame) -> DataFrame:
+    """Customer rows with the serial number of the device that recorded together with their phone.
+
+    The landed number, kept as ``registered_serial``, stays where it fits the
+    row's email (see ``fitting_serials``) or nothing does.  Otherwise the serial
+    with the most shared times replaces it (ties: the smallest).  Repeated
+    customer rows stay; repairing the result again changes nothing.
+    """
+    fits = fitting_serials(accel, steps)
+    best = fits.groupBy("email").agg(F.min(F.struct(-F.col("n_shared"), "serialNumber"))["serialNumber"].alias("_best"))
+    fitting = fits.select("email", "serialNumber", F.lit(True).alias("_fits"))
+    repaired = F.when(F.col("_fits"), F.col("serialNumber")).otherwise(F.coalesce("_best", "serialNumber"))
+    return customers.join(best, "email", "left").join(fitting, ["email", "serialNumber"], "left").select(
+        *[repaired.alias(c) if c == "serialNumber" else c for c in CUSTOMER_COLUMNS],
+        F.col("serialNumber").alias("registered_serial"),
+    )
+
+
+REPAIR_CUSTOMER_SERIALS_SQL = """
+WITH times AS (SELECT DISTINCT user AS email, timeStamp AS t FROM accelerometer_records WHERE timeStamp IS NOT NULL),
+readings AS (SELECT DISTINCT serialNumber, sensorReadingTime AS t FROM step_trainer_records WHERE serialNumber IS NOT NULL),
+totals AS (SELECT email, count(*) AS n FROM times GROUP BY email),
+fits AS (SELECT email, serialNumber, count(*) AS shared
+         FROM times JOIN readings USING (t) JOIN totals USING (email)
+         GROUP BY email, serialNumber, n HAVING 2 * count(*) >= n),
+best AS (SELECT email, first(serialNumber ORDER BY shared DESC, serialNumber) AS serial FROM fits GROUP BY email)
+SELECT c.customerName, c.email, c.phone, c.birthday,
+       CASE WHEN f.email IS NULL AND b.email IS NOT NULL THEN b.serial ELSE c.serialNumber END AS serialNumber,
+       c.registrationDate, c.lastUpdateDate, c.shareWithResearchAsOfDate, c.shareWithPublicAsOfDate,
+       c.shareWithFriendsAsOfDate, c.serialNumber AS registered_serial
+FROM customer_records c LEFT JOIN best b ON c.email = b.email
+LEFT JOIN fits f ON c.email = f.email AND c.serialNumber = f.serialNumber
+"""
