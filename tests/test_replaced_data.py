@@ -136,3 +136,26 @@ def test_purge_equals_promotion_without_the_withdrawn(spark, scratch, monkeypatc
     assert {n: a for n, (_, a) in counts.items()} == {n: sum(rows.values()) for n, rows in zone_rows(spark, clean).items()}
     assert all(promoted[n] >= b >= a for n, (b, a) in counts.items())
     assert all(b == a for b, a in ((r.rows_before, r.rows_after) for r in purge().collect()))
+
+
+def test_zones_do_not_depend_on_how_rows_are_delivered(spark, scratch):
+    """Every part of the rows, repeats included, arrives once; consent may come before or after the readings."""
+    customers, accel, steps = (read_table(spark, data_dir("sf0.001"), f"{n}_records") for n in ("customer", "accelerometer", "step_trainer"))
+    parts = [F.pmod(F.hash("email"), F.lit(2)), F.pmod(F.hash("timeStamp"), F.lit(2)), F.pmod(F.hash("sensorReadingTime", "distanceFromObject"), F.lit(2))]
+
+    def deliver(i):
+        rows = [frame.where(part == i) for frame, part in zip((customers, accel, steps), parts)]
+        return {r.table_name: r.row_count for r in sensor_zones.extend_zones(spark, *rows, scratch, i).collect()}
+
+    first, second = deliver(0), deliver(1)
+    assert (deliver(0), deliver(1)) == (first, second)  # running them again adds nothing
+    trusted = zones.customer_trusted(customers)
+    motion = zones.accelerometer_trusted(accel, trusted)
+    curated = zones.customer_curated(trusted, motion)
+    devices = zones.step_trainer_trusted(steps, curated)
+    whole = [trusted, motion, curated, devices, zones.machine_learning_curated(motion, devices)]
+    for (name, folder), expected in zip(sensor_zones.ZONE_STEPS, whole):
+        got = spark.read.parquet(f"{scratch}/{folder}").select(*expected.columns)
+        columns = ["email", "serialNumber", "registrationDate"] if folder == "customer/curated" else expected.columns
+        assert as_multiset(got.select(*columns).collect()) == as_multiset(expected.select(*columns).collect()), name
+        assert second[name] == expected.count() >= first[name]
