@@ -159,3 +159,5 @@ def test_zones_do_not_depend_on_how_rows_are_delivered(spark, scratch):
         columns = ["email", "serialNumber", "registrationDate"] if folder == "customer/curated" else expected.columns
         assert as_multiset(got.select(*columns).collect()) == as_multiset(expected.select(*columns).collect()), name
         assert second[name] == expected.count() >= first[name]
+    # The schemas are shared by the whole library, so reading batches must not add to them.
+    assert all("batch_id" not in schema.names + [f.name for f in schema.fields] for schema in (CUSTOMER, ACCELEROMETER, STEP_TRAINER))
