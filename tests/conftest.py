@@ -63,6 +63,19 @@ def _norm(v):
     return v
 
 
+def most_join_rows(df) -> int:
+    """The most rows that one join of the collected ``df`` gave."""
+    def walk(plan):
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return walk(plan.executedPlan())
+        below = [plan.plan()] if kind.endswith("QueryStageExec") else [plan.children().apply(i) for i in range(plan.children().size())]
+        own = plan.metrics().apply("numOutputRows").value() if "Join" in kind else 0
+        return max([own, *map(walk, below)])
+
+    return walk(df._jdf.queryExecution().executedPlan())
+
+
 def as_multiset(rows) -> Counter:
     return Counter(tuple(_norm(v) for v in r) for r in rows)
 

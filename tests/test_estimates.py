@@ -7,7 +7,7 @@ import math
 
 import numpy as np
 
-from tests.conftest import data_dir, duck
+from tests.conftest import data_dir, duck, most_join_rows
 from tributary.operators import approx, identity, model
 from tributary.schemas import CUSTOMER
 from tributary.sources.tables import read_table
@@ -123,3 +123,18 @@ def test_reading_cadence_profile_against_exact_intervals(spark):
         n = len(g)
         lo, hi = g[max(0, math.ceil(0.49 * n) - 1)], g[min(n - 1, math.ceil(0.51 * n) - 1)]
         assert lo <= r.median_interval_ms <= hi
+
+
+def test_paired_times_of_a_device_with_many_holders_need_few_rows(spark):
+    """Fifty customers hold one device with 200 readings; made up for the test."""
+    from tributary.operators import zones
+    from tributary.schemas import ACCELEROMETER, CUSTOMER, STEP_TRAINER
+
+    customers = [(f"n{i}", f"u{i}", "1", "1990-01-01", "S", i, i, 1, None, None) for i in range(50)]
+    motion = [(f"u{i}", t, 0.0, 0.0, 0.0) for i in range(50) for t in (i, 1000 + i)]
+    got = zones.reading_cadence_profile(
+        spark.createDataFrame(customers, CUSTOMER), spark.createDataFrame(motion, ACCELEROMETER),
+        spark.createDataFrame([(t, "S", 1) for t in range(200)], STEP_TRAINER),
+    )
+    assert {(r.readings, r.distinct_times, r.paired_times) for r in got.collect()} == {(2, 2, 1)}
+    assert most_join_rows(got) <= 200

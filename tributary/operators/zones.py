@@ -333,14 +333,15 @@ def reading_cadence_profile(
     cadence = gaps.groupBy("user").agg(
         F.percentile_approx("gap", 0.5, accuracy).cast("double").alias("median_interval_ms")
     )
-    owned_times = (
-        customers.where(F.col("email").isNotNull() & F.col("serialNumber").isNotNull())
-        .select(F.col("email").alias("user"), "serialNumber").distinct()
-        .join(steps.select("serialNumber", F.col("sensorReadingTime").alias("t")).distinct(), "serialNumber")
-        .select("user", "t").distinct()
-    )
-    paired = times.join(owned_times, ["user", "t"], "left_semi").groupBy("user").agg(
-        F.count(F.lit(1)).alias("paired_times")
+    # From phone times to the owner's devices: a device that many customers hold would
+    # multiply its readings the other way round.
+    owners = customers.where(F.col("email").isNotNull() & F.col("serialNumber").isNotNull()).select(
+        F.col("email").alias("user"), "serialNumber"
+    ).distinct()
+    readings = steps.select("serialNumber", F.col("sensorReadingTime").alias("t")).distinct()
+    paired = (
+        times.join(owners, "user").join(readings, ["serialNumber", "t"], "left_semi")
+        .select("user", "t").distinct().groupBy("user").agg(F.count(F.lit(1)).alias("paired_times"))
     )
     counts = accel.where(F.col("user").isNotNull()).groupBy("user").agg(
         F.count(F.lit(1)).alias("readings"),
