@@ -5,14 +5,16 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from tests.conftest import as_multiset
 from tributary.plans.star_schema import DAILY_EVENT_FILE, stage_day
 from tributary.schemas import CUSTOMER, EVENT_CSV, STAGING_EVENTS, STAGING_SONGS
-from tributary.sinks.files import compact_zone, read_quoted_csv, write_quoted_csv
+from tributary.sinks.files import compact_zone, read_json_zone, read_quoted_csv, write_json_zone, write_quoted_csv
 from tributary.sinks.tables import load_table, reset_tables
 from tributary.sources import files
 from tributary.streaming.runner import drain_to_files, file_stream
@@ -191,3 +193,11 @@ def test_not_null_stops_an_append_before_the_table_changes(spark, scratch):
     with pytest.raises(Exception, match="NOT NULL violated"):
         load_table(spark.createDataFrame([(2, "a"), (None, "b")], schema), table, not_null=["ts"])
     assert [r.ts for r in spark.table(table).collect()] == [1]
+
+
+def test_repeated_lines_of_a_zone_take_little_room(spark, scratch):
+    readings = spark.range(100).selectExpr("id", "explode(array_repeat('the same reading', 500)) AS text")
+    write_json_zone(readings, f"{scratch}/zone")
+    stored = read_json_zone(spark, f"{scratch}/zone", readings.schema)
+    assert as_multiset(stored.collect()) == as_multiset(readings.collect())
+    assert sum(f.stat().st_size for f in Path(f"{scratch}/zone").glob("part-*")) < 100_000  # 2 MB as plain text
