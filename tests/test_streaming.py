@@ -3,11 +3,13 @@ harmless, and the final tables equal the batch results."""
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, data_dir
 from tributary.operators import star, zones
-from tributary.schemas import ACCELEROMETER_TRUSTED, EVENT_COLUMNS, STEP_TRAINER
+from tributary.schemas import ACCELEROMETER_TRUSTED, CUSTOMER, EVENT_COLUMNS, STEP_TRAINER
 from tributary.session import database_name
 from tributary.sources.tables import read_table
 from tributary.streaming import events as streams
@@ -193,3 +195,13 @@ def test_training_pairs_meet_across_deliveries_and_wait_no_longer_than_allowed(s
     assert deliver(2, [40], [40]) == [1, 3, 5, 40]
     assert deliver(3, [41], [2, 31]) == [1, 3, 5, 40]  # hour 2 is long past the allowed delay
     assert deliver(4, [31, 42], [42]) == [1, 3, 5, 31, 40, 42]
+
+
+def test_repeated_readings_of_a_streamed_zone_take_little_room(spark, scratch):
+    """Two hundred customers hold one device; made up for the test."""
+    customers = [(f"n{i}", f"u{i}", "1", "1990-01-01", "S", i, i, 1, None, None) for i in range(200)]
+    spark.createDataFrame([(t, "S", 1) for t in range(100)], STEP_TRAINER).write.json(f"{scratch}/landing")
+    zone = promotion.promote_step_trainer(
+        spark, f"{scratch}/landing", spark.createDataFrame(customers, CUSTOMER), f"{scratch}/zone", f"{scratch}/checkpoint")
+    assert zone.count() == 20_000
+    assert sum(f.stat().st_size for f in Path(f"{scratch}/zone").glob("part-*")) < 100_000  # 1.2 MB as plain text
