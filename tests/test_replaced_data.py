@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import as_multiset, data_dir
+from tests.conftest import as_multiset, data_dir, most_join_rows
 from tributary.operators import star, zones
 from tributary.operators.quality import DataQualityError
 from tributary.plans import sensor_zones
@@ -161,3 +162,16 @@ def test_zones_do_not_depend_on_how_rows_are_delivered(spark, scratch):
         assert second[name] == expected.count() >= first[name]
     # The schemas are shared by the whole library, so reading batches must not add to them.
     assert all("batch_id" not in schema.names + [f.name for f in schema.fields] for schema in (CUSTOMER, ACCELEROMETER, STEP_TRAINER))
+
+
+def test_promoted_zones_store_repeated_readings_in_little_room(spark, scratch):
+    """Two hundred customers hold one device; made up for the test."""
+    customers = [(f"n{i}", f"u{i}", "1", "1990-01-01", "S", i, i, 1, None, None) for i in range(200)]
+    tables = [(customers, CUSTOMER), ([(f"u{i}", i, 0.0, 0.0, 0.0) for i in range(200)], ACCELEROMETER),
+              ([(t, "S", 1) for t in range(100)], STEP_TRAINER)]
+    paths = [f"{scratch}/{i}" for i in range(3)]
+    for (rows, schema), path in zip(tables, paths):
+        spark.createDataFrame(rows, schema).write.json(path)
+    counts = {r.table_name: r.row_count for r in sensor_zones.sensor_zone_promotion(spark, *paths, f"{scratch}/zones").collect()}
+    assert counts["step_trainer_landing_to_trusted"] == 20_000
+    assert sum(f.stat().st_size for f in Path(f"{scratch}/zones/step_trainer/trusted").glob("part-*")) < 100_000
