@@ -175,3 +175,10 @@ def test_promoted_zones_store_repeated_readings_in_little_room(spark, scratch):
     counts = {r.table_name: r.row_count for r in sensor_zones.sensor_zone_promotion(spark, *paths, f"{scratch}/zones").collect()}
     assert counts["step_trainer_landing_to_trusted"] == 20_000
     assert sum(f.stat().st_size for f in Path(f"{scratch}/zones/step_trainer/trusted").glob("part-*")) < 100_000
+
+
+def test_repeats_are_counted_before_rows_are_joined(spark):
+    rows = spark.createDataFrame([("a", 1)] * 50 + [("b", None)] * 3 + [(None, 2)] * 2, "k string, v int")
+    kept = zones.keep_other_keys(rows, "k", spark.createDataFrame([("a",)], "k string"))
+    assert as_multiset(kept.collect()) == as_multiset([("b", None)] * 3 + [(None, 2)] * 2)
+    assert most_join_rows(kept) == 2
