@@ -182,3 +182,12 @@ def test_repeats_are_counted_before_rows_are_joined(spark):
     kept = zones.keep_other_keys(rows, "k", spark.createDataFrame([("a",)], "k string"))
     assert as_multiset(kept.collect()) == as_multiset([("b", None)] * 3 + [(None, 2)] * 2)
     assert most_join_rows(kept) == 2
+
+
+def test_unseen_rows_are_found_without_a_join(spark):
+    """A join may send the earlier rows, which look small in their files, through Spark's driver."""
+    new = spark.createDataFrame([("a", 1)] * 5 + [("b", None), ("c", 3), ("c", 3)], "k string, v int")
+    earlier = spark.createDataFrame([("a", 1), ("b", None), ("d", 4)], "k string, v int")
+    found = zones.unseen(new, earlier)
+    assert [tuple(r) for r in found.collect()] == [("c", 3)]
+    assert "Join" not in found._jdf.queryExecution().toString()
