@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -11,7 +12,7 @@ import pytest
 
 from tests.test_activity import _events
 from tributary.operators import activity, profiling, zones
-from tributary.operators.suggestions import song_recommendations, songs_heard_together
+from tributary.operators.suggestions import best_partners, song_recommendations, songs_heard_together
 from tributary.schemas import CUSTOMER, STAGING_SONGS
 
 WEEK = 7 * 24 * 3_600_000
@@ -171,3 +172,13 @@ def test_serials_are_repaired_from_shared_reading_times(spark):
     assert Counter(got) == Counter([(*k, v) for k, v in held.items()] + [("a", "S9", "S2")])
     again = zones.repair_customer_serials(repaired, accel, steps).collect()
     assert all(r.registered_serial == r.serialNumber for r in again)
+
+
+def test_songs_are_counted_where_their_lists_lie(spark):
+    """Shuffling every pair of songs would move far more than the plays hold."""
+    heard = spark.createDataFrame([(s, n) for s in range(3) for n in range(4)], "sessionId int, song_number long")
+    partners = best_partners(heard, 2)
+    assert {(r.one, r.two, r.shared_sessions) for r in partners.collect() if r.rank == 1} == {(0, 1, 3), (1, 0, 3), (2, 0, 3), (3, 0, 3)}
+    plan = partners._jdf.queryExecution().toString()
+    assert "hashpartitioning(one#" in plan
+    assert not re.search(r"hashpartitioning\((_groupingexpression|one)#\w+, (_groupingexpression|two)#", plan)
