@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tests.conftest import as_multiset, data_dir
@@ -205,3 +206,9 @@ def test_repeated_readings_of_a_streamed_zone_take_little_room(spark, scratch):
         spark, f"{scratch}/landing", spark.createDataFrame(customers, CUSTOMER), f"{scratch}/zone", f"{scratch}/checkpoint")
     assert zone.count() == 20_000
     assert sum(f.stat().st_size for f in Path(f"{scratch}/zone").glob("part-*")) < 100_000  # 1.2 MB as plain text
+
+
+def test_repeated_readings_leave_before_they_reach_the_state():
+    readings = pa.RecordBatch.from_pydict({"serialNumber": ["S"] * 500 + [None, None], "distanceFromObject": [1] * 500 + [2, 2]})
+    (left,) = promotion._distinct_in_batches(iter([readings]))
+    assert left.to_pylist() == [{"serialNumber": "S", "distanceFromObject": 1}, {"serialNumber": None, "distanceFromObject": 2}]
