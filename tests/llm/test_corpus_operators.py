@@ -316,6 +316,14 @@ def test_templated_texts_are_not_paired_all_with_all(spark, monkeypatch):
     assert sizes["likely-pairs"] < 5 * len(made)
 
 
+def test_long_batches_are_cut_before_shingles_are_found():
+    # Random words, made up for the test: about two megabytes of text.
+    texts = [" ".join(f"w{random.Random(i).random()}" for _ in range(10)) * 50 for i in range(200)]
+    parts = list(shingle_links._pieces([pa.record_batch({"text": texts})]))
+    assert sum(p.num_rows for p in parts) == 200
+    assert max(sum(map(len, p.column("text").to_pylist())) for p in parts) <= 300_000
+
+
 def test_model_scores_beat_word_counts(spark, docs, rows):
     frame = docs.select("doc_id", "text", (F.col("doc_id") % 5 != 0).alias("trained"))
     tokens = {i: [*words_of((t or "").translate(LOWER)), None] for i, t, *_ in rows}

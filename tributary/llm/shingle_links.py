@@ -35,6 +35,8 @@ SHINGLE = 5
 #: Shingle codes have 52 bits, so that 12 bits are left for a text's number.
 CODE_BITS = np.uint64(52)
 TEXTS_AT_ONCE = 1 << 12
+#: Bytes of text whose shingles are found at once.  A Python worker keeps the memory of its largest arrays.
+BYTES_AT_ONCE = 1 << 18
 #: At most so many of the corpus's most common shingles are known to every task.
 COMMON_SHINGLES = 50_000
 #: Sets of at most this size are matched whole, less one shingle.
@@ -65,7 +67,7 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for part in slices(batch):
+        for part in slices(batch, size=BYTES_AT_ONCE):
             for low in range(0, part.num_rows, TEXTS_AT_ONCE):
                 yield part.slice(low, TEXTS_AT_ONCE)
 
