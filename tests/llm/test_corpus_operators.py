@@ -324,6 +324,20 @@ def test_long_batches_are_cut_before_shingles_are_found():
     assert max(sum(map(len, p.column("text").to_pylist())) for p in parts) <= 300_000
 
 
+def test_unlike_sets_of_one_mark_are_not_paired():
+    # 200 random texts and a near copy of the first, made up for the test, all on one mark.
+    rng = random.Random(3)
+    made = [[f"w{rng.randrange(5000)}" for _ in range(100)] for _ in range(200)]
+    made.append([*made[0][:99], "other"])
+    codes, counts = shingle_links.shingle_sets(pa.array([" ".join(words) for words in made]))
+    rows = pa.record_batch({
+        "mark": np.zeros(201, np.int64), "n": counts, "set": np.arange(201), "component": np.arange(201),
+        "sketch": pa.array(shingle_links.parity_sketches(codes, counts), pa.binary()),
+    }).sort_by("n")
+    pairs = [tuple(p.values()) for found in shingle_links.pair_components([rows]) for p in found.to_pylist()]
+    assert pairs == [(0, 200)]
+
+
 def test_model_scores_beat_word_counts(spark, docs, rows):
     frame = docs.select("doc_id", "text", (F.col("doc_id") % 5 != 0).alias("trained"))
     tokens = {i: [*words_of((t or "").translate(LOWER)), None] for i, t, *_ in rows}

@@ -87,8 +87,10 @@ def set_codes(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def parity_sketches(codes: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """A bit for each of 2**k hash values, odd or even by the set's shingles there; 4 to 8 bits a shingle."""
-    bits = np.maximum(64, 4 << np.frexp(np.maximum(counts, 1) - 0.5)[1].astype(np.int64))
+    """A bit for each of 2**k hash values, odd or even by the set's shingles there; 1 to 2 bits a shingle.
+
+    Unrelated sets then differ in nearly half of the bits, and similar ones in a quarter at most of them all."""
+    bits = np.maximum(64, 1 << np.frexp(np.maximum(counts, 1) - 0.5)[1].astype(np.int64))
     first = np.cumsum(bits) - bits
     at = np.repeat(first, counts) + (mix(codes) & np.repeat(bits - 1, counts).astype(np.uint64)).astype(np.int64)
     packed = np.packbits(np.bincount(at, minlength=int(bits.sum())) & 1, bitorder="little").tobytes()
@@ -265,15 +267,17 @@ def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def pair_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """All pairs (a, b) of sets that share a mark but no component, from rows sorted by mark and size."""
-    held: list[tuple[int, ...]] = []
+    """The pairs (a, b) of sets that share a mark but no component and that their sketches do not
+    rule out, from rows sorted by mark and size."""
+    held: list[tuple] = []
     for batch in batches:
         found: list[tuple[int, int]] = []
-        for row in zip(*(batch.column(c).to_numpy().tolist() for c in ("mark", "n", "set", "component"))):
+        columns = [batch.column(c).to_pylist() for c in ("mark", "n", "set", "component")]
+        for row in zip(*columns, _sketched(batch.column("n"), batch.column("sketch"))):
             if held and held[0][0] != row[0]:
                 held = []
             held = [h for h in held if 4 * h[1] >= 3 * row[1]] if held and 4 * held[0][1] < 3 * row[1] else held
-            found += [(h[2], row[2]) for h in held if h[3] != row[3]]
+            found += [(h[2], row[2]) for h in held if h[3] != row[3] and may_be_similar(h[4], row[4])]
             held.append(row)
         pairs = np.unique(np.sort(np.array(found, np.int64).reshape(-1, 2), axis=1), axis=0)
         yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
@@ -371,6 +375,8 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     one_of_each = sets.where("n > 0").groupBy("set").agg(
         F.min(F.struct("doc_id", "row", "n", "sketch")).alias("of")
     ).select("set", "of.*")
+    # Stored, so that each later join reads and shuffles only the columns it needs.
+    one_of_each = staged(spark, one_of_each, "different-sets")
 
     def texts_of(names: DataFrame) -> DataFrame:
         wanted = staged(spark, names.distinct().join(one_of_each.drop("n", "sketch"), "set"), "wanted-texts")
@@ -390,15 +396,13 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     sketches = one_of_each.select("set", "n", "sketch")
 
-    def linked(pairs: DataFrame) -> DataFrame:
-        likely = (
-            pairs.join(sketches.withColumnRenamed("set", "a"), "a")
-            .join(sketches.toDF("b", "other_n", "other_sketch"), "b")
-            .mapInArrow(likely_pairs, "a long, b long")
-        )
-        return verified(staged(spark, likely, "likely-pairs"))
-
-    links = linked(found.where("mark is null").select("a", "b").distinct())
+    likely = (
+        found.where("mark is null").select("a", "b").distinct()
+        .join(sketches.withColumnRenamed("set", "a"), "a")
+        .join(sketches.toDF("b", "other_n", "other_sketch"), "b")
+        .mapInArrow(likely_pairs, "a long, b long")
+    )
+    links = verified(staged(spark, likely, "likely-pairs"))
     components = connected_components(spark, links)
     crowds = found.where("mark is not null").select(F.col("a").alias("set"), F.col("b").alias("n"), "mark")
     labelled = crowds.join(components.withColumnRenamed("node", "set"), "set", "left").withColumn(
@@ -410,11 +414,12 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
     ).where("low < high")
     torn = staged(spark, torn.select("mark", "size", "members"), "torn-marks")
     left = (
-        labelled.join(torn.where(F.col("size") <= CROWD).select("mark"), "mark").select("mark", "n", "set", "component")
+        labelled.join(torn.where(F.col("size") <= CROWD).select("mark"), "mark")
+        .join(sketches.select("set", "sketch"), "set").select("mark", "n", "set", "component", "sketch")
         .repartition("mark").sortWithinPartitions("mark", "n", "set")
         .mapInArrow(pair_components, "a long, b long").distinct()
     )
-    more = linked(left)
+    more = verified(staged(spark, left, "likely-pairs"))
     # Marks that the same sets share are one crowd.
     crowded = torn.where(F.col("size") > CROWD).groupBy("size", "members").agg(F.min("mark").alias("mark"))
     if not crowded.isEmpty():
