@@ -338,6 +338,25 @@ def test_unlike_sets_of_one_mark_are_not_paired():
     assert pairs == [(0, 200)]
 
 
+def test_marks_of_the_same_sets_are_compared_once(spark, monkeypatch):
+    # Six texts, made up for the test, around one long passage; only the last is much like another.
+    passage = [f"w{i}" for i in range(100)]
+    made = [(i, " ".join([*passage, *(f"own{i}x{j}" for j in range(36))])) for i in range(5)]
+    made.append((5, made[3][1] + " more"))
+    marks = []
+
+    def kept(spark, frame, label):
+        rows = staged(spark, frame, label)
+        if label == "torn-marks":
+            marks.extend((r["size"], r["members"]) for r in rows.collect())
+        return rows
+
+    monkeypatch.setattr(shingle_links, "staged", kept)
+    found = link_similar_texts(spark, spark.createDataFrame(made, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: 3 if i == 5 else i for i in range(6)}
+    assert marks and len(marks) == len(set(marks))
+
+
 def test_model_scores_beat_word_counts(spark, docs, rows):
     frame = docs.select("doc_id", "text", (F.col("doc_id") % 5 != 0).alias("trained"))
     tokens = {i: [*words_of((t or "").translate(LOWER)), None] for i, t, *_ in rows}

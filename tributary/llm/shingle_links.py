@@ -49,6 +49,8 @@ CROWD = 256
 TEXTS_COPIED = 64
 #: About so many sets are in one block.
 BLOCK_SETS = 1 << 11
+#: Marks have 48 bits.  They are most of what is shuffled, and a pair that meets by chance is ruled out later.
+MARK_SHIFT = np.uint64(16)
 
 
 def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -87,10 +89,12 @@ def set_codes(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def parity_sketches(codes: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """A bit for each of 2**k hash values, odd or even by the set's shingles there; 1 to 2 bits a shingle.
+    """A bit for each of 2**k hash values, odd or even by the set's shingles there; 0.8 to 1.6 bits a shingle.
 
-    Unrelated sets then differ in nearly half of the bits, and similar ones in a quarter at most of them all."""
-    bits = np.maximum(64, 1 << np.frexp(np.maximum(counts, 1) - 0.5)[1].astype(np.int64))
+    Unrelated sets then differ in nearly half of the bits, and similar ones in far fewer.  Sets of up to
+    256 shingles have at least a bit for each, since chance weighs more in short sketches."""
+    least = np.where(counts > 256, 0.8 * counts, np.maximum(counts, 1) - 0.5)
+    bits = np.maximum(64, 1 << np.frexp(least)[1].astype(np.int64))
     first = np.cumsum(bits) - bits
     at = np.repeat(first, counts) + (mix(codes) & np.repeat(bits - 1, counts).astype(np.uint64)).astype(np.int64)
     packed = np.packbits(np.bincount(at, minlength=int(bits.sum())) & 1, bitorder="little").tobytes()
@@ -200,7 +204,7 @@ def mark_sets(batches: Iterator[pa.RecordBatch], common: np.ndarray, cost_of: np
             ]
             mark, of = map(np.concatenate, zip(*found))
             yield pa.record_batch(
-                [mark.view(np.int64), pa.array(counts[of], pa.int32()), names[of]], ["mark", "n", "set"]
+                [(mark >> MARK_SHIFT).view(np.int64), pa.array(counts[of], pa.int32()), names[of]], ["mark", "n", "set"]
             )
 
 
@@ -261,7 +265,7 @@ def _paired(table: np.ndarray) -> pa.RecordBatch:
 def likely_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs (a, b) that their sizes and sketches do not rule out."""
     for batch in batches:
-        left = _sketched(batch.column("n"), batch.column("sketch"))
+        left = _sketched(batch.column("one_n"), batch.column("one_sketch"))
         right = _sketched(batch.column("other_n"), batch.column("other_sketch"))
         yield batch.select(["a", "b"]).filter(pa.array(map(may_be_similar, left, right), pa.bool_()))
 
@@ -398,7 +402,7 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     likely = (
         found.where("mark is null").select("a", "b").distinct()
-        .join(sketches.withColumnRenamed("set", "a"), "a")
+        .join(sketches.toDF("a", "one_n", "one_sketch"), "a")  # renamed alike, both sides share one shuffle
         .join(sketches.toDF("b", "other_n", "other_sketch"), "b")
         .mapInArrow(likely_pairs, "a long, b long")
     )
@@ -412,7 +416,8 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
         F.sum(F.xxhash64("set").cast("decimal(20,0)")).alias("members"),
     ).where("low < high")
-    torn = staged(spark, torn.select("mark", "size", "members"), "torn-marks")
+    # Sets that share one passage share many marks, of which one is enough.
+    torn = staged(spark, torn.groupBy("size", "members").agg(F.min("mark").alias("mark")), "torn-marks")
     left = (
         labelled.join(torn.where(F.col("size") <= CROWD).select("mark"), "mark")
         .join(sketches.select("set", "sketch"), "set").select("mark", "n", "set", "component", "sketch")
@@ -420,8 +425,7 @@ def link_similar_texts(spark: SparkSession, docs: DataFrame) -> DataFrame:
         .mapInArrow(pair_components, "a long, b long").distinct()
     )
     more = verified(staged(spark, left, "likely-pairs"))
-    # Marks that the same sets share are one crowd.
-    crowded = torn.where(F.col("size") > CROWD).groupBy("size", "members").agg(F.min("mark").alias("mark"))
+    crowded = torn.where(F.col("size") > CROWD)
     if not crowded.isEmpty():
         blocks = F.ceil(F.col("size") / BLOCK_SETS)
         placed = labelled.join(crowded, "mark").select(
