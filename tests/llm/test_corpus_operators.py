@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 from zlib import crc32
 
@@ -28,6 +29,7 @@ from tributary.llm.shingle_links import keep_one_of_each, link_similar_texts
 from tributary.llm.source_mixing import copies_taken, mix_sources
 from tributary.llm.text import staged
 from tributary.llm.token_files import read_token_files, write_token_files
+from tributary.llm.words import mix
 from tributary.session import run_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, size int"
@@ -392,3 +394,16 @@ def test_damaged_blocks_are_reported():
 
 def test_vocabulary_comes_from_the_environment():
     assert vocabulary().startswith(os.environ["TOKENIZER_DIR"])
+
+
+def test_sketches_of_a_large_block_take_less_memory_than_its_codes():
+    counts = np.full(2048, 900)
+    codes = np.random.default_rng(4).integers(0, 1 << 52, counts.sum()).astype(np.uint64)
+    tracemalloc.start()
+    sketches = shingle_links._wide_sketches(codes, counts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most - sketches.nbytes < codes.nbytes
+    bits = sketches.shape[1] * 64
+    odd = np.bincount((mix(codes[-900:]) % np.uint64(bits)).astype(np.int64), minlength=bits) % 2
+    assert sketches[-1].tobytes() == np.packbits(odd, bitorder="little").tobytes()

@@ -288,14 +288,19 @@ def pair_components(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _wide_sketches(codes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Parity sketches of one width for all sets, a row of 64-bit words each."""
+    """Parity sketches of one width for all sets, a row of 64-bit words each.
+
+    They are found for a few sets at a time, as the steps need several times the memory of the codes."""
     bits = min(1 << 14, 16 << int(counts.max()).bit_length())
-    cells = np.repeat(np.arange(len(counts)) * bits, counts) + (mix(codes) & np.uint64(bits - 1)).astype(np.int64)
-    cells, times = np.unique(cells, return_counts=True)
-    odd = np.zeros(len(counts) * bits // 8, np.uint8)
-    cells = cells[times % 2 == 1]
-    np.bitwise_or.at(odd, cells // 8, (1 << cells % 8).astype(np.uint8))
-    return odd.view(np.uint64).reshape(len(counts), -1)
+    odd = np.zeros((len(counts), bits // 8), np.uint8)
+    ends = np.cumsum(counts)
+    for low in range(0, len(counts), TEXTS_COPIED):
+        some = counts[low : low + TEXTS_COPIED]
+        own = codes[ends[low] - counts[low] : ends[low + len(some) - 1]]
+        cells = np.repeat(np.arange(len(some)) * bits, some) + (mix(own) & np.uint64(bits - 1)).astype(np.int64)
+        flips = np.bincount(cells, minlength=len(some) * bits).astype(np.uint8) & 1
+        odd[low : low + len(some)] = np.packbits(flips, bitorder="little").reshape(len(some), -1)
+    return odd.view(np.uint64)
 
 
 def join_blocks(rows: pa.Table) -> pa.Table:
